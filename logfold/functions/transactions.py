@@ -55,12 +55,13 @@ def lenient_amount(amount: Column) -> Column:
     """The amount as a 64-bit integer by the lenient rules of the module docstring."""
     kind = variant_type(amount)
     text = F.try_variant_get(amount, "$", "string")
-    return (
-        F.when(kind == "STRING", F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint")).otherwise(0))
+    read = (
+        F.when(kind == "STRING", F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint")))
         .when(kind.isin("VOID") | kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.lit(0))
-        .otherwise(F.coalesce(F.try_variant_get(amount, "$", "bigint"), F.lit(0)))
-        .cast("bigint")
+        .otherwise(F.try_variant_get(amount, "$", "bigint"))
     )
+    # Values beyond 64 bits cannot be represented and count as 0.
+    return F.coalesce(read.cast("bigint"), F.lit(0))
 
 
 def strict_instant(time: Column) -> Column:
@@ -75,10 +76,13 @@ def string_field(v: Column) -> Column:
     return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def reject_reason(value: Column, parsed: Column, amount: Column, event_time: Column) -> Column:
-    """Why a non-null record cannot be applied, or null when it is valid."""
+def reject_reason(value: Column, parsed: Column, amount_field: Column, event_time: Column) -> Column:
+    """Why a non-null record cannot be applied, or null when it is valid.
+
+    ``amount_field`` is the amount as VARIANT (SQL null only when the field is missing).
+    """
     return (
         F.when(~is_object(value, parsed), F.lit(BAD_JSON))
-        .when(amount.isNull(), F.lit(NO_AMOUNT))
+        .when(amount_field.isNull(), F.lit(NO_AMOUNT))
         .when(event_time.isNull(), F.lit(BAD_TIME))
     )

@@ -30,7 +30,6 @@ from logfold.sources.logs import TXN_LOG, midpoint_cut, read_named_log
 
 TXNS_PER_RANGE = 1_000_000
 SESSION_GAP_MS = 30 * 60 * 1000
-EPOCH = F.timestamp_millis(F.lit(0))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,19 +48,24 @@ def parsed(log: DataFrame) -> DataFrame:
     base = records(log.where(F.col("key").isNotNull() & F.col("value").isNotNull())).select(
         "seq", "produced_at", "key", "value", p.alias("_p")
     )
-    amount = tx.field(F.col("_p"), "amount")
     with_fields = base.select(
         "seq",
         "key",
         "value",
         "_p",
-        F.when(amount.isNotNull(), tx.lenient_amount(amount)).alias("amount"),
+        tx.field(F.col("_p"), "amount").alias("_amount"),
         tx.strict_instant(tx.field(F.col("_p"), "time")).alias("event_time"),
         tx.string_field(tx.field(F.col("_p"), "name")).alias("name"),
     )
     return with_fields.select(
-        "*", tx.reject_reason(F.col("value"), F.col("_p"), F.col("amount"), F.col("event_time")).alias("reason")
-    ).drop("_p")
+        "seq",
+        "key",
+        "value",
+        tx.lenient_amount(F.col("_amount")).alias("amount"),
+        "event_time",
+        "name",
+        tx.reject_reason(F.col("value"), F.col("_p"), F.col("_amount"), F.col("event_time")).alias("reason"),
+    )
 
 
 def valid(log: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def rejected(log: DataFrame) -> DataFrame:
 
 
 def not_before_epoch(ts: Column) -> Column:
-    return F.greatest(ts, EPOCH)
+    return F.greatest(ts, F.timestamp_millis(F.lit(0)))
 
 
 def balance_table(txns: DataFrame) -> DataFrame:
@@ -304,7 +308,8 @@ def txn_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fields = objects.select(
         F.explode(F.col("_p").try_cast("map<string,variant>")).alias("field", "_v"),
-        F.from_json("value", "map<string,string>").alias("_raw"),
+        # Field text as written; rebuilding the map keeps the last of repeated fields.
+        F.map_from_entries(F.map_entries(F.from_json("value", "map<string,string>"))).alias("_raw"),
     )
     kind = tx.variant_type(F.col("_v"))
     raw = F.col("_raw").getItem(F.col("field"))
@@ -365,3 +370,156 @@ def publish_balances(spark: SparkSession, txn_log_path: str, out_dir: str) -> No
     balance_records(spark.read.parquet(f"{out_dir}/balances")).write.mode("overwrite").parquet(
         f"{out_dir}/account-balances"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# DuckDB's JSON lookup returns the first of repeated fields, so fields are
+# listed with json_each and the last occurrence of each name is kept. Casting
+# a double to an integer rounds in DuckDB, so decimals are truncated first.
+
+TXN_PARSE_SQL = r"""
+records AS (SELECT DISTINCT seq, produced_at, key, value FROM txn_log),
+nonnull AS (SELECT * FROM records WHERE key IS NOT NULL AND value IS NOT NULL),
+objects AS (
+    SELECT seq, key, value, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
+    FROM nonnull
+),
+-- The CASE keeps json_each away from text that is not a JSON object.
+valid_objects AS (SELECT seq, CASE WHEN is_object THEN value ELSE '{}' END AS value FROM objects WHERE is_object),
+entries AS (
+    SELECT o.seq, e.key AS field, e.value AS raw, e.type AS jtype,
+           row_number() OVER (PARTITION BY o.seq, e.key ORDER BY e.id DESC) AS rn
+    FROM valid_objects o, json_each(o.value) e
+),
+last_entries AS (SELECT seq, field, raw, jtype FROM entries WHERE rn = 1),
+fields AS (
+    SELECT seq,
+           max(CASE WHEN field = 'amount' THEN jtype END) AS amount_type,
+           max(CASE WHEN field = 'amount' THEN raw END) AS amount_raw,
+           max(CASE WHEN field = 'time' THEN jtype END) AS time_type,
+           max(CASE WHEN field = 'time' AND jtype = 'VARCHAR' THEN raw ->> '$' END) AS time_text,
+           max(CASE WHEN field = 'name' AND jtype = 'VARCHAR' THEN raw ->> '$' END) AS name
+    FROM last_entries GROUP BY seq
+),
+typed AS (
+    SELECT o.seq, o.key, o.value, o.is_object, f.amount_type, f.name,
+           CASE WHEN f.amount_type = 'VARCHAR' THEN coalesce(
+                    CASE WHEN regexp_full_match(f.amount_raw ->> '$', '[+-]?[0-9]+')
+                         THEN TRY_CAST(f.amount_raw ->> '$' AS BIGINT) END, 0)
+                WHEN f.amount_type = 'BOOLEAN' THEN CASE WHEN f.amount_raw = 'true' THEN 1 ELSE 0 END
+                WHEN f.amount_type IN ('UBIGINT', 'BIGINT') THEN coalesce(TRY_CAST(f.amount_raw AS BIGINT), 0)
+                WHEN f.amount_type = 'DOUBLE' THEN coalesce(TRY_CAST(trunc(TRY_CAST(f.amount_raw AS DOUBLE)) AS BIGINT), 0)
+                ELSE 0 END AS amount,
+           CASE WHEN regexp_full_match(f.time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z')
+                     AND substr(f.time_text, 12, 2) < '24'
+                THEN TRY_CAST(substr(f.time_text, 1, 19) AS TIMESTAMP)
+                     + to_milliseconds(CAST(substr(rpad(regexp_extract(f.time_text, '\.([0-9]+)', 1), 3, '0'), 1, 3) AS INTEGER))
+           END AS event_time
+    FROM objects o LEFT JOIN fields f ON f.seq = o.seq
+),
+parsed AS (
+    SELECT *, CASE WHEN NOT is_object THEN 'bad_json'
+                   WHEN amount_type IS NULL THEN 'no_amount'
+                   WHEN event_time IS NULL THEN 'bad_time' END AS reason
+    FROM typed
+),
+valid AS (SELECT seq, key AS account, CAST(amount AS BIGINT) AS amount, event_time, name FROM parsed WHERE reason IS NULL)"""
+
+_BALANCES_SELECT = """
+SELECT account, CAST(count(*) AS BIGINT) AS transaction_count, CAST(sum(amount) AS BIGINT) AS balance,
+       greatest(max(event_time), TIMESTAMP '1970-01-01 00:00:00') AS last_updated
+FROM valid GROUP BY account"""
+
+INGEST_TRANSACTIONS_SQL = f"WITH {TXN_PARSE_SQL} SELECT seq, account, amount, event_time, name FROM valid"
+
+TRANSACTION_REJECTS_SQL = f"WITH {TXN_PARSE_SQL} SELECT seq, key, value, reason FROM parsed WHERE reason IS NOT NULL"
+
+ACCOUNT_BALANCES_SQL = f"WITH {TXN_PARSE_SQL} {_BALANCES_SELECT}"
+
+ACCOUNT_BALANCE_UPDATES_SQL = f"""WITH {TXN_PARSE_SQL}
+SELECT seq, account,
+       CAST(count(*) OVER w AS BIGINT) AS transaction_count,
+       CAST(sum(amount) OVER w AS BIGINT) AS balance,
+       greatest(max(event_time) OVER w, TIMESTAMP '1970-01-01 00:00:00') AS last_updated
+FROM valid WINDOW w AS (PARTITION BY account ORDER BY seq ROWS UNBOUNDED PRECEDING)"""
+
+BALANCES_AS_OF_SQL = f"""WITH cut AS (SELECT min(seq) + (max(seq) - min(seq)) // 2 AS s FROM txn_log),
+{TXN_PARSE_SQL.replace("FROM txn_log", "FROM txn_log WHERE seq <= (SELECT s FROM cut)")} {_BALANCES_SELECT}"""
+
+DAILY_BALANCES_SQL = f"""WITH {TXN_PARSE_SQL},
+days AS (
+    SELECT account, CAST(event_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS transactions,
+           CAST(sum(amount) AS BIGINT) AS amount_sum
+    FROM valid GROUP BY ALL
+)
+SELECT account, day, transactions, amount_sum,
+       CAST(sum(amount_sum) OVER (PARTITION BY account ORDER BY day ROWS UNBOUNDED PRECEDING) AS BIGINT) AS closing_balance
+FROM days"""
+
+LATE_TRANSACTIONS_SQL = f"""WITH {TXN_PARSE_SQL},
+prior AS (
+    SELECT *, max(event_time) OVER (PARTITION BY account ORDER BY seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM valid
+)
+SELECT seq, account, event_time, prior_max, epoch_ms(prior_max) - epoch_ms(event_time) AS lag_ms
+FROM prior WHERE event_time < prior_max"""
+
+PRODUCER_DUPLICATE_TRANSACTIONS_SQL = f"""WITH {TXN_PARSE_SQL}
+SELECT key AS account, value, timezone('UTC', produced_at) AS produced_at,
+       CAST(count(*) AS BIGINT) AS copies, min(seq) AS first_seq
+FROM nonnull GROUP BY key, value, produced_at HAVING count(*) >= 2"""
+
+NAME_MISMATCH_ACCOUNTS_SQL = f"""WITH {TXN_PARSE_SQL}
+SELECT account, list_sort(list(DISTINCT name)) AS names, CAST(count(*) AS BIGINT) AS named
+FROM valid WHERE name IS NOT NULL GROUP BY account HAVING count(DISTINCT name) >= 2"""
+
+EXPORT_BALANCES_SQL = f"""WITH {TXN_PARSE_SQL}, balances AS ({_BALANCES_SELECT})
+SELECT account AS key,
+       '{{"transactionCount":' || transaction_count || ',"balance":' || balance || ',"lastUpdated":"'
+       || strftime(last_updated, '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_ms(last_updated) % 1000 = 0 THEN ''
+               ELSE '.' || lpad(CAST(epoch_ms(last_updated) % 1000 AS VARCHAR), 3, '0') END
+       || 'Z"}}' AS value
+FROM balances"""
+
+TRANSACTION_SESSIONS_SQL = f"""WITH {TXN_PARSE_SQL},
+gaps AS (
+    SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                     OR epoch_ms(event_time) - epoch_ms(lag(event_time) OVER w) > 1800000 THEN 1 ELSE 0 END AS starts
+    FROM valid WINDOW w AS (PARTITION BY account ORDER BY event_time, seq)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY account ORDER BY event_time, seq ROWS UNBOUNDED PRECEDING) AS session
+    FROM gaps
+)
+SELECT account, min(event_time) AS session_start, max(event_time) AS session_end,
+       CAST(count(*) AS BIGINT) AS transactions, CAST(sum(amount) AS BIGINT) AS amount_sum
+FROM numbered GROUP BY account, session"""
+
+TOP_ACCOUNTS_SQL = f"""WITH {TXN_PARSE_SQL}, balances AS ({_BALANCES_SELECT})
+SELECT CAST(row_number() OVER (ORDER BY transaction_count DESC, account) AS INTEGER) AS rank,
+       account, transaction_count, balance
+FROM balances ORDER BY transaction_count DESC, account LIMIT 10"""
+
+TXN_FIELD_PROFILE_SQL = f"""WITH {TXN_PARSE_SQL}
+SELECT field,
+       CASE WHEN jtype = 'VARCHAR' THEN 'string' WHEN jtype = 'BOOLEAN' THEN 'boolean'
+            WHEN jtype = 'NULL' THEN 'null' WHEN jtype = 'ARRAY' THEN 'array' WHEN jtype = 'OBJECT' THEN 'object'
+            WHEN regexp_full_match(raw, '-?[0-9]+') THEN 'integer' ELSE 'decimal' END AS type,
+       CAST(count(*) AS BIGINT) AS records
+FROM last_entries GROUP BY ALL"""
+
+REPLAYED_TXN_ROWS_SQL = """
+SELECT seq, key, value, CAST(count(*) AS BIGINT) AS copies
+FROM txn_log GROUP BY seq, key, value HAVING count(*) > 1"""
+
+DAILY_ACTIVE_ACCOUNTS_SQL = f"""WITH {TXN_PARSE_SQL}
+SELECT CAST(event_time AS DATE) AS day, CAST(count(DISTINCT account) AS BIGINT) AS accounts
+FROM valid GROUP BY ALL"""
+
+HOURLY_TRANSACTION_VOLUME_SQL = f"""WITH {TXN_PARSE_SQL}
+SELECT date_trunc('hour', event_time) AS window_start, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(amount) AS BIGINT) AS amount_sum, CAST(count(DISTINCT account) AS BIGINT) AS accounts
+FROM valid GROUP BY ALL"""

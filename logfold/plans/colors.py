@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logfold.functions.records import long_be_bytes
 from logfold.functions.votes import MISSING_FIELD, NULL_VALUE, vote_color, vote_reason, vote_user
 from logfold.operators.ordered import plan_buckets, neighbour_value, running_folds
+from logfold.plans.words import fold_case_sql
 from logfold.session import configure
 from logfold.sources.logs import VOTE_LOG, midpoint_cut, read_named_log
 
@@ -158,3 +159,67 @@ def publish_color_counts(spark: SparkSession, vote_log_path: str, out_dir: str)
     count_records(spark.read.parquet(f"{out_dir}/color_counts")).write.mode("overwrite").parquet(
         f"{out_dir}/favorite-color-output"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FOLD_USER = fold_case_sql("split_part(body, ',', 1)")
+_FOLD_COLOR = fold_case_sql("split_part(body, ',', 2)")
+
+_CLASSIFIED_SQL = f"""
+trimmed AS (SELECT seq, value, rtrim(value, ',') AS body FROM vote_log),
+classified AS (
+    SELECT seq, value, {_FOLD_USER} AS "user", {_FOLD_COLOR} AS color,
+           CASE WHEN value IS NULL THEN 'null_value'
+                WHEN NOT contains(value, ',') THEN 'no_comma'
+                WHEN NOT contains(body, ',') THEN 'missing_field'
+                WHEN {_FOLD_COLOR} NOT IN ('green', 'blue', 'red') THEN 'color_not_allowed' END AS reason
+    FROM trimmed
+),
+staged AS (SELECT seq, "user", color FROM classified WHERE reason IS NULL)"""
+
+_CURRENT_SQL = """
+ranked AS (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY seq DESC) AS rn FROM staged),
+current AS (SELECT "user", color, seq FROM ranked WHERE rn = 1),
+counts AS (
+    SELECT c.color, CAST(count(cur."user") AS BIGINT) AS count
+    FROM (SELECT DISTINCT color FROM staged) c LEFT JOIN current cur ON cur.color = c.color
+    GROUP BY c.color
+)"""
+
+_DELTAS_SQL = """
+prev AS (SELECT seq, color, lag(color) OVER (PARTITION BY "user" ORDER BY seq) AS prev_color,
+                row_number() OVER (PARTITION BY "user" ORDER BY seq) AS nth FROM staged),
+deltas AS (
+    SELECT seq, 0 AS sub, prev_color AS color, -1 AS delta FROM prev WHERE nth > 1
+    UNION ALL
+    SELECT seq, 1 AS sub, color, 1 AS delta FROM prev
+)"""
+
+STAGED_VOTES_SQL = f'WITH {_CLASSIFIED_SQL} SELECT seq, "user", color FROM staged'
+
+VOTE_REJECTS_SQL = f"""WITH {_CLASSIFIED_SQL}
+SELECT seq, value, reason FROM classified WHERE reason IN ('null_value', 'missing_field')"""
+
+CURRENT_VOTES_SQL = f'WITH {_CLASSIFIED_SQL}, {_CURRENT_SQL} SELECT "user", color, seq FROM current'
+
+COLOR_COUNTS_SQL = f"WITH {_CLASSIFIED_SQL}, {_CURRENT_SQL} SELECT color, count FROM counts"
+
+COLOR_COUNTS_AS_OF_SQL = f"""WITH cut AS (SELECT min(seq) + (max(seq) - min(seq)) // 2 AS s FROM vote_log),
+{_CLASSIFIED_SQL.replace("FROM vote_log", "FROM vote_log WHERE seq <= (SELECT s FROM cut)")}, {_CURRENT_SQL}
+SELECT color, count FROM counts"""
+
+VOTE_DELTAS_SQL = f"""WITH {_CLASSIFIED_SQL}, {_DELTAS_SQL}
+SELECT seq, CAST(sub AS INTEGER) AS sub, color, CAST(delta AS INTEGER) AS delta FROM deltas"""
+
+COLOR_COUNT_UPDATES_SQL = f"""WITH {_CLASSIFIED_SQL}, {_DELTAS_SQL}
+SELECT seq, CAST(sub AS INTEGER) AS sub, color,
+       CAST(sum(delta) OVER (PARTITION BY color ORDER BY seq, sub ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
+FROM deltas"""
+
+VOTE_TRANSITIONS_SQL = f"""WITH {_CLASSIFIED_SQL}, {_DELTAS_SQL}
+SELECT prev_color AS from_color, color AS to_color, CAST(count(*) AS BIGINT) AS switches
+FROM prev WHERE nth > 1 GROUP BY ALL"""
+
+EXPORT_COLOR_COUNTS_SQL = f"""WITH {_CLASSIFIED_SQL}, {_CURRENT_SQL}
+SELECT color AS key, unhex(lpad(hex(count), 16, '0')) AS value FROM counts"""

@@ -139,3 +139,60 @@ def publish_enrichment(spark: SparkSession, purchase_log_path: str, profile_log_
     written.where(F.col("_matched")).select("seq", "key", F.col("enriched").alias("value")).write.mode(
         "append"
     ).parquet(f"{out_dir}/user-purchases-join")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The point-in-time lookup is DuckDB's ASOF join: for each purchase, the profile
+# record of the same key with the greatest seq strictly below the purchase's.
+
+_ASOF_SQL = """
+pur AS (SELECT seq, key, value FROM purchase_log WHERE key IS NOT NULL AND value IS NOT NULL),
+prof AS (SELECT seq, key, value FROM profile_log WHERE key IS NOT NULL),
+at_arrival AS (
+    SELECT u.seq, u.key, u.value AS purchase, p.seq AS profile_seq, p.value AS profile
+    FROM pur u ASOF LEFT JOIN prof p ON u.key = p.key AND u.seq > p.seq
+),
+enriched AS (
+    SELECT seq, key, profile_seq IS NOT NULL AND profile IS NOT NULL AS matched,
+           CASE WHEN profile_seq IS NOT NULL AND profile IS NOT NULL
+                THEN 'Purchase=' || purchase || ',UserInfo=[' || profile || ']'
+                ELSE 'Purchase=' || purchase || ',UserInfo=null' END AS enriched
+    FROM at_arrival
+),
+live AS (
+    SELECT key, value AS profile FROM (
+        SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM prof
+    ) WHERE rn = 1 AND value IS NOT NULL
+)"""
+
+ENRICHED_PURCHASES_LEFT_SQL = f"WITH {_ASOF_SQL} SELECT seq, key, enriched FROM enriched"
+
+ENRICHED_PURCHASES_INNER_SQL = f"WITH {_ASOF_SQL} SELECT seq, key, enriched FROM enriched WHERE matched"
+
+ENRICHMENT_OUTCOMES_SQL = f"""WITH {_ASOF_SQL}
+SELECT seq, key,
+       CASE WHEN profile_seq IS NOT NULL AND profile IS NOT NULL THEN 'matched'
+            WHEN profile_seq IS NOT NULL THEN 'deleted'
+            WHEN key IN (SELECT key FROM prof) THEN 'not_yet'
+            ELSE 'unknown' END AS outcome
+FROM at_arrival"""
+
+CURRENT_PROFILE_JOIN_SQL = f"""WITH {_ASOF_SQL}
+SELECT u.seq, u.key, 'Purchase=' || u.value || ',UserInfo=[' || l.profile || ']' AS enriched
+FROM pur u JOIN live l ON l.key = u.key"""
+
+CURRENT_PROFILE_LEFT_JOIN_SQL = f"""WITH {_ASOF_SQL}
+SELECT u.seq, u.key,
+       CASE WHEN l.key IS NOT NULL THEN 'Purchase=' || u.value || ',UserInfo=[' || l.profile || ']'
+            ELSE 'Purchase=' || u.value || ',UserInfo=null' END AS enriched
+FROM pur u LEFT JOIN live l ON l.key = u.key"""
+
+STALE_ENRICHMENTS_SQL = f"""WITH {_ASOF_SQL}
+SELECT a.seq, a.key, a.profile AS asof_profile, l.profile AS current_profile
+FROM at_arrival a LEFT JOIN live l ON l.key = a.key
+WHERE a.profile IS DISTINCT FROM l.profile"""
+
+PURCHASE_COUNTS_BY_USER_SQL = f"""WITH {_ASOF_SQL}
+SELECT u.key AS "user", CAST(count(*) AS BIGINT) AS purchases, any_value(l.profile) AS current_profile
+FROM pur u LEFT JOIN live l ON l.key = u.key GROUP BY u.key"""

@@ -145,3 +145,56 @@ def purchase_retries(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select(F.col("key").alias("user"), "value", "produced_at", "copies", "first_seq")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# DuckDB's arg_max skips null values and would miss deletes, so the latest
+# record per key is taken with row_number().
+
+_PROFILES_SQL = """
+prof AS (SELECT seq, produced_at, key, value FROM profile_log WHERE key IS NOT NULL),
+latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM prof) WHERE rn = 1
+)"""
+
+_DELTAS_SQL = """
+paired AS (SELECT seq, key, lag(value) OVER (PARTITION BY key ORDER BY seq) AS old_value, value AS new_value FROM prof),
+deltas AS (
+    SELECT seq, key AS "user", old_value, new_value,
+           CASE WHEN old_value IS NULL AND new_value IS NOT NULL THEN 'insert'
+                WHEN old_value IS NOT NULL AND new_value IS NOT NULL THEN 'update'
+                WHEN old_value IS NOT NULL AND new_value IS NULL THEN 'delete'
+                ELSE 'none' END AS kind
+    FROM paired
+)"""
+
+LIVE_PROFILES_SQL = f'WITH {_PROFILES_SQL} SELECT key AS "user", value AS profile, seq FROM latest WHERE value IS NOT NULL'
+
+PROFILES_AS_OF_SQL = f"""WITH cut AS (SELECT min(seq) + (max(seq) - min(seq)) // 2 AS s FROM profile_log),
+{_PROFILES_SQL.replace("WHERE key IS NOT NULL", "WHERE key IS NOT NULL AND seq <= (SELECT s FROM cut)")}
+SELECT key AS "user", value AS profile, seq FROM latest WHERE value IS NOT NULL"""
+
+COMPACT_PROFILES_SQL = f"""WITH {_PROFILES_SQL}
+SELECT seq, timezone('UTC', produced_at) AS produced_at, key, value FROM latest"""
+
+PROFILE_HISTORY_SQL = f"""WITH {_PROFILES_SQL},
+versions AS (SELECT key, value, seq, lead(seq) OVER (PARTITION BY key ORDER BY seq) AS next_seq FROM prof)
+SELECT key AS "user", value AS profile, seq AS valid_from, next_seq AS valid_to FROM versions WHERE value IS NOT NULL"""
+
+PROFILE_DELTAS_SQL = f'WITH {_PROFILES_SQL}, {_DELTAS_SQL} SELECT seq, "user", old_value, new_value, kind FROM deltas'
+
+PROFILE_CHURN_SQL = f"""WITH {_PROFILES_SQL}, {_DELTAS_SQL}
+SELECT "user",
+       CAST(count(*) FILTER (WHERE kind = 'insert') AS BIGINT) AS inserts,
+       CAST(count(*) FILTER (WHERE kind = 'update') AS BIGINT) AS updates,
+       CAST(count(*) FILTER (WHERE kind = 'delete') AS BIGINT) AS deletes,
+       min(seq) AS first_seq, max(seq) AS last_seq,
+       arg_max(new_value IS NOT NULL, seq) AS live
+FROM deltas GROUP BY "user\""""
+
+PURCHASE_RETRIES_SQL = """
+SELECT key AS "user", value, timezone('UTC', produced_at) AS produced_at,
+       CAST(count(*) AS BIGINT) AS copies, min(seq) AS first_seq
+FROM purchase_log WHERE key IS NOT NULL AND value IS NOT NULL
+GROUP BY key, value, produced_at HAVING count(*) >= 2"""

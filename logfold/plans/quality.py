@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from logfold.functions.transactions import NULL_KEY, NULL_VALUE
 from logfold.functions.votes import vote_reason
 from logfold.plans import balances
+from logfold.plans.balances import TXN_PARSE_SQL
+from logfold.plans.words import fold_case_sql
 from logfold.session import configure
 from logfold.sources.logs import LINE_LOG, PROFILE_LOG, PURCHASE_LOG, TXN_LOG, VOTE_LOG, read_named_log
 
@@ -58,3 +60,33 @@ def dropped_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_VOTE_REASONS_SQL = f"""
+trimmed AS (SELECT value, rtrim(value, ',') AS body FROM vote_log),
+vote_reasons AS (
+    SELECT CASE WHEN value IS NULL THEN 'null_value'
+                WHEN NOT contains(value, ',') THEN 'no_comma'
+                WHEN NOT contains(body, ',') THEN 'missing_field'
+                WHEN {fold_case_sql("split_part(body, ',', 2)")} NOT IN ('green', 'blue', 'red')
+                THEN 'color_not_allowed' END AS reason
+    FROM trimmed
+)"""
+
+DROPPED_RECORD_SUMMARY_SQL = f"""WITH {TXN_PARSE_SQL}, {_VOTE_REASONS_SQL}
+SELECT 'line_log' AS log, 'null_value' AS reason, CAST(count(*) AS BIGINT) AS records
+FROM line_log WHERE value IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'vote_log', reason, CAST(count(*) AS BIGINT) FROM vote_reasons WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'txn_log', CASE WHEN key IS NULL THEN 'null_key' ELSE 'null_value' END, CAST(count(*) AS BIGINT)
+FROM records WHERE key IS NULL OR value IS NULL GROUP BY 2
+UNION ALL
+SELECT 'txn_log', reason, CAST(count(*) AS BIGINT) FROM parsed WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'profile_log', 'null_key', CAST(count(*) AS BIGINT) FROM profile_log WHERE key IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'purchase_log', CASE WHEN key IS NULL THEN 'null_key' ELSE 'null_value' END, CAST(count(*) AS BIGINT)
+FROM purchase_log WHERE key IS NULL OR value IS NULL GROUP BY 2"""

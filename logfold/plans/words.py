@@ -158,3 +158,69 @@ def publish_word_counts(spark: SparkSession, line_log_path: str, out_dir: str) -
     count_records(spark.read.parquet(f"{out_dir}/word_counts")).write.mode("overwrite").parquet(
         f"{out_dir}/word-count-output"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The same results stated in DuckDB SQL over the log tables, used to test the
+# jobs. DuckDB's lower() applies simple case mapping only, so the final-sigma
+# and dotted-capital-I rules of the Unicode default full mapping are applied
+# first: a capital sigma after a letter (skipping case-ignorable characters)
+# and not before one becomes a final sigma, and a dotted capital I becomes
+# i plus a combining dot.
+
+# Case-ignorable characters that may sit between a final sigma and its letters.
+_CASE_IGNORABLE = (
+    r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:"
+    r"\x{00AD}\x{00B7}\x{0387}\x{05F4}\x{2018}\x{2019}\x{2024}\x{2027}\x{FE13}\x{FE52}\x{FE55}\x{FF07}\x{FF0E}\x{FF1A}"
+)
+
+
+def fold_case_sql(text: str) -> str:
+    """DuckDB expression lower-casing ``text`` by the Unicode default full mapping."""
+    c = _CASE_IGNORABLE
+    return (
+        f"lower(regexp_replace(replace({text}, 'İ', 'i̇'), "
+        f"'(\\p{{L}}[{c}]*)Σ([{c}]*(?:[^\\p{{L}}{c}]|$))', '\\1ς\\2', 'g'))"
+    )
+
+
+_TOKENS_SQL = f"""
+folded AS (
+    SELECT seq, produced_at, {fold_case_sql('value')} AS line
+    FROM line_log WHERE value IS NOT NULL
+),
+split AS (
+    SELECT seq, produced_at,
+           CASE WHEN line = '' THEN ['']
+                WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(line, ' '), ' ') END AS words
+    FROM folded
+),
+tokens AS (
+    SELECT seq, produced_at, unnest(words) AS word, CAST(generate_subscripts(words, 1) - 1 AS INTEGER) AS pos
+    FROM split
+)"""
+
+LINE_TOKENS_SQL = f"WITH {_TOKENS_SQL} SELECT seq, pos, word FROM tokens"
+
+WORD_COUNT_SQL = f"WITH {_TOKENS_SQL} SELECT word, CAST(count(*) AS BIGINT) AS count FROM tokens GROUP BY word"
+
+WORD_COUNT_UPDATES_SQL = f"""WITH {_TOKENS_SQL}
+SELECT seq, pos, word, CAST(row_number() OVER (PARTITION BY word ORDER BY seq, pos) AS BIGINT) AS count
+FROM tokens"""
+
+TOP_WORDS_SQL = f"""WITH {_TOKENS_SQL},
+counts AS (SELECT word, CAST(count(*) AS BIGINT) AS count FROM tokens GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM counts ORDER BY count DESC, word LIMIT 100"""
+
+WORD_COUNTS_BY_DAY_SQL = f"""WITH {_TOKENS_SQL}
+SELECT CAST(timezone('UTC', produced_at) AS DATE) AS day, word, CAST(count(*) AS BIGINT) AS count
+FROM tokens GROUP BY ALL"""
+
+EXPORT_WORD_COUNTS_SQL = f"""WITH {_TOKENS_SQL},
+counts AS (SELECT word, count(*) AS n FROM tokens GROUP BY word)
+SELECT word AS key, unhex(lpad(hex(n), 16, '0')) AS value FROM counts"""
+
+DISTINCT_WORDS_SQL = f"WITH {_TOKENS_SQL} SELECT CAST(count(DISTINCT word) AS BIGINT) AS distinct_words FROM tokens"
