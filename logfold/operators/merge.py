@@ -48,6 +48,7 @@ def create(table: DataFrame, path: str, keys: Sequence[str], through: int, parti
     (
         table.withColumn(PART, partition_of(keys, partitions))
         .withColumn(THROUGH, F.lit(through).cast("bigint"))
+        .repartition(PART)
         .write.mode("overwrite")
         .partitionBy(PART)
         .parquet(_data(path))
@@ -89,7 +90,8 @@ def merge(
     columns plus change columns). ``combine(old, change)`` gives the value
     columns of the merged row; ``old(name)`` is a column of the stored row (null
     for a new key) and ``change(name)`` a column of the change row (null for an
-    untouched key of a rewritten partition). Returns the number of change rows applied (0 when nothing new).
+    untouched key of a rewritten partition). Returns the largest position merged,
+    or 0 when there was nothing new to merge.
     """
     last = merged_through(spark, path)
     fresh = records if last is None else records.where(F.col(seq) > F.lit(last))
@@ -118,8 +120,8 @@ def merge(
         F.lit(high).cast("bigint").alias(THROUGH),
     )
     # The rewrite replaces partitions this plan reads: cut the lineage first.
-    merged = merged.checkpoint(eager=True)
-    applied_rows = merged.count()
+    # One writer per partition folder keeps the files few and large.
+    merged = merged.repartition(PART).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -127,7 +129,7 @@ def merge(
         .parquet(_data(path))
     )
     _commit(spark, path, high)
-    return applied_rows
+    return high
 
 
 def new_store(spark: SparkSession, purpose: str) -> str:

@@ -25,7 +25,7 @@ from logfold.operators import merge as store
 from logfold.operators.ordered import neighbour_value, plan_buckets, running_folds
 from logfold.operators.sketches import distinct_estimate, quantiles
 from logfold.plans.words import ranked
-from logfold.session import configure
+from logfold.session import configure, storage_root
 from logfold.sources.logs import TXN_LOG, midpoint_cut, read_named_log
 
 TXNS_PER_RANGE = 1_000_000
@@ -43,29 +43,28 @@ def records(log: DataFrame) -> DataFrame:
 
 
 def parsed(log: DataFrame) -> DataFrame:
-    """Non-null records with their parsed fields and ``reason`` (null when valid)."""
+    """Non-null records with their parsed fields and ``reason`` (null when valid).
+
+    The JSON is parsed once per record. The parsed fields leave through a
+    one-row ``inline``: a filter on them (``reason``) cannot be pushed below it,
+    so the optimizer does not copy the parse into the filter condition.
+    """
     p = tx.parse_variant(F.col("value"))
     base = records(log.where(F.col("key").isNotNull() & F.col("value").isNotNull())).select(
-        "seq", "produced_at", "key", "value", p.alias("_p")
+        "seq", "key", "value", p.alias("_p")
     )
-    with_fields = base.select(
-        "seq",
-        "key",
-        "value",
-        "_p",
-        tx.field(F.col("_p"), "amount").alias("_amount"),
-        tx.strict_instant(tx.field(F.col("_p"), "time")).alias("event_time"),
+    amount = tx.field(F.col("_p"), "amount")
+    event_time = tx.strict_instant(tx.field(F.col("_p"), "time"))
+    fields = F.struct(
+        F.col("seq"),
+        F.col("key"),
+        F.col("value"),
+        tx.lenient_amount(amount).alias("amount"),
+        event_time.alias("event_time"),
         tx.string_field(tx.field(F.col("_p"), "name")).alias("name"),
+        tx.reject_reason(F.col("value"), F.col("_p"), amount, event_time).alias("reason"),
     )
-    return with_fields.select(
-        "seq",
-        "key",
-        "value",
-        tx.lenient_amount(F.col("_amount")).alias("amount"),
-        "event_time",
-        "name",
-        tx.reject_reason(F.col("value"), F.col("_p"), F.col("_amount"), F.col("event_time")).alias("reason"),
-    )
+    return base.select(F.inline(F.array(fields)))
 
 
 def valid(log: DataFrame) -> DataFrame:
@@ -253,9 +252,22 @@ def merge_balances(spark: SparkSession, path: str, log: DataFrame) -> int:
 
 
 def transaction_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity sessions per account by transaction time, split by gaps over 30 minutes."""
-    txns = ingest_transactions(spark, data_dir).withColumn("_t", F.unix_millis("event_time"))
-    ranges = plan_buckets(txns, "_t", rows_per_bucket=TXNS_PER_RANGE)
+    """Activity sessions per account by transaction time, split by gaps over 30 minutes.
+
+    Two ordered passes (previous time, then session start) read the typed
+    transactions four times, so they are parsed once and checkpointed to the
+    shared storage folder. Time ranges are sized from the producer clock, a
+    cheap stand-in for the range of transaction times (outliers only make
+    the first and last ranges larger).
+    """
+    storage_root(spark)
+    log = read_transactions(spark, data_dir)
+    ranges = plan_buckets(log, F.unix_millis("produced_at"), rows_per_bucket=TXNS_PER_RANGE)
+    txns = (
+        valid(log)
+        .select("seq", "account", "amount", "event_time", F.unix_millis("event_time").alias("_t"))
+        .checkpoint(eager=True)
+    )
     order = ["_t", "seq"]
     with_prev = neighbour_value(
         txns,
