@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from logfold.sources.logs import LOG_SCHEMA
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -32,8 +35,18 @@ def write_log_files(spark, folder: str, rows, files: int) -> list[str]:
         if not chunk:
             break
         path = os.path.join(folder, f"part-{n:04d}.parquet")
-        full = [(r[0], START + dt.timedelta(seconds=i), r[1], r[2]) for i, r in enumerate(chunk)]
-        spark.createDataFrame(full, LOG_SCHEMA).toPandas().to_parquet(path, index=False)
+        table = pa.table(
+            {
+                "seq": pa.array([r[0] for r in chunk], pa.int64()),
+                "produced_at": pa.array(
+                    [r[3] if len(r) > 3 else START + dt.timedelta(seconds=n * size + i) for i, r in enumerate(chunk)],
+                    pa.timestamp("us", tz="UTC"),
+                ),
+                "key": pa.array([r[1] for r in chunk], pa.string()),
+                "value": pa.array([r[2] for r in chunk], pa.string()),
+            }
+        )
+        pq.write_table(table, path)
         paths.append(path)
     return paths
 
