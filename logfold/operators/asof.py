@@ -54,18 +54,31 @@ def asof_lookup(
     )
     both = ev.unionByName(ch).withColumn(BUCKET, buckets.of("_s"))
 
-    # One row per (key, range): the last change inside it, if any.
-    summary = both.groupBy("_k", BUCKET).agg(
-        F.max_by("_c", F.when(F.col("_side") == 0, F.col("_s"))).alias("_last"),
-        F.max(F.col("_side") == 0).alias("_has_change"),
+    # One row per (key, range) holding a change: the last change inside it.
+    # Only the changelog side carries text through this aggregate; the event
+    # side contributes its (key, range) pairs, a hash aggregate.
+    change_ranges = (
+        ch.withColumn(BUCKET, buckets.of("_s"))
+        .groupBy("_k", BUCKET)
+        .agg(F.max_by("_c", F.col("_s")).alias("_last"))
+        .withColumn("_has_change", F.lit(True))
+    )
+    event_ranges = (
+        ev.select("_k", buckets.of("_s").alias(BUCKET))
+        .distinct()
+        .select("_k", BUCKET, F.lit(None).cast("struct<v:string,s:bigint>").alias("_last"), F.lit(False).alias("_has_change"))
     )
     per_key = Window.partitionBy("_k")
-    earlier = per_key.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        "_k",
-        BUCKET,
-        F.last("_last", ignorenulls=True).over(earlier).alias("_carry"),
-        F.max("_has_change").over(per_key).alias("_key_known"),
+    earlier = per_key.orderBy(BUCKET).rangeBetween(Window.unboundedPreceding, -1)
+    carried = (
+        change_ranges.unionByName(event_ranges)
+        .select(
+            "_k",
+            BUCKET,
+            F.last("_last", ignorenulls=True).over(earlier).alias("_carry"),
+            F.max("_has_change").over(per_key).alias("_key_known"),
+        )
+        .dropDuplicates(["_k", BUCKET])
     )
 
     # Within a range, events come before a change at an equal position: only

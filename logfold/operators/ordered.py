@@ -106,8 +106,9 @@ def running_folds(
     null.
     """
     part = [*keys, BUCKET]
-    # One shuffle by (key, range): the range summary and the window both read it.
-    data = df.withColumn(BUCKET, buckets.of(bucket_on)).repartition(*part)
+    # The range summary aggregates partially before its (small) shuffle; the rows
+    # themselves are shuffled once, by (key, range), for the window.
+    data = df.withColumn(BUCKET, buckets.of(bucket_on))
     totals = data.groupBy(*part).agg(
         *[_fold(kind, value).alias(f"_t_{name}") for name, (kind, value) in folds.items()]
     )
@@ -149,11 +150,7 @@ def neighbour_value(
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     part = [*keys, BUCKET]
-    data = (
-        df.withColumn(BUCKET, buckets.of(bucket_on))
-        .withColumn("_v", F.struct(value.alias("v")))
-        .repartition(*part)
-    )
+    data = df.withColumn(BUCKET, buckets.of(bucket_on)).withColumn("_v", F.struct(value.alias("v")))
     pick = F.max_by if direction == "previous" else F.min_by
     totals = data.groupBy(*part).agg(pick("_v", order_key).alias("_edge"))
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.records import long_be_bytes
-from logfold.functions.votes import MISSING_FIELD, NULL_VALUE, vote_color, vote_reason, vote_user
+from logfold.functions.votes import ALLOWED_COLORS, MISSING_FIELD, NULL_VALUE, vote_color, vote_reason, vote_user
 from logfold.operators.ordered import plan_buckets, neighbour_value, running_folds
 from logfold.plans.words import fold_case_sql
 from logfold.session import configure
@@ -47,9 +47,16 @@ def rejected(votes: DataFrame) -> DataFrame:
 
 
 def current(staged: DataFrame) -> DataFrame:
-    """Each user's latest accepted vote (the accepted log read as a table)."""
-    latest = staged.groupBy("user").agg(F.max_by(F.struct("color", "seq"), F.col("seq")).alias("_v"))
-    return latest.select("user", F.col("_v.color").alias("color"), F.col("_v.seq").alias("seq"))
+    """Each user's latest accepted vote (the accepted log read as a table).
+
+    Colors come from the allow-list, so the aggregate carries the color's
+    position in it: a fixed-width buffer that Spark aggregates by hashing,
+    partially before the shuffle.
+    """
+    allowed = F.array(*[F.lit(c) for c in ALLOWED_COLORS])
+    code = F.array_position(allowed, F.col("color")).cast("int")
+    latest = staged.groupBy("user").agg(F.max_by(code, F.col("seq")).alias("_code"), F.max("seq").alias("seq"))
+    return latest.select("user", F.element_at(allowed, F.col("_code")).alias("color"), "seq")
 
 
 def color_table(staged: DataFrame) -> DataFrame:
