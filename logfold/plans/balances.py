@@ -42,17 +42,17 @@ def records(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
-def parsed(log: DataFrame) -> DataFrame:
+def parsed(log: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Non-null records with their parsed fields and ``reason`` (null when valid).
 
-    The JSON is parsed once per record. The parsed fields leave through a
-    one-row ``inline``: a filter on them (``reason``) cannot be pushed below it,
-    so the optimizer does not copy the parse into the filter condition.
+    Same-seq copies are collapsed first unless the caller already did
+    (``deduplicated``). The JSON is parsed once per record. The parsed fields
+    leave through a one-row ``inline``: a filter on them (``reason``) cannot be
+    pushed below it, so the optimizer does not copy the parse into the filter.
     """
     p = tx.parse_variant(F.col("value"))
-    base = records(log.where(F.col("key").isNotNull() & F.col("value").isNotNull())).select(
-        "seq", "key", "value", p.alias("_p")
-    )
+    non_null = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    base = (non_null if deduplicated else records(non_null)).select("seq", "key", "value", p.alias("_p"))
     amount = tx.field(F.col("_p"), "amount")
     event_time = tx.strict_instant(tx.field(F.col("_p"), "time"))
     fields = F.struct(
@@ -67,18 +67,18 @@ def parsed(log: DataFrame) -> DataFrame:
     return base.select(F.inline(F.array(fields)))
 
 
-def valid(log: DataFrame) -> DataFrame:
+def valid(log: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Typed valid transactions: ``seq``, ``account``, ``amount``, ``event_time``, ``name``."""
     return (
-        parsed(log)
+        parsed(log, deduplicated)
         .where(F.col("reason").isNull())
         .select("seq", F.col("key").alias("account"), "amount", "event_time", "name")
     )
 
 
-def rejected(log: DataFrame) -> DataFrame:
+def rejected(log: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Non-null records that cannot be applied: ``seq``, ``key``, ``value``, ``reason``."""
-    return parsed(log).where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
+    return parsed(log, deduplicated).where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
 
 
 def not_before_epoch(ts: Column) -> Column:

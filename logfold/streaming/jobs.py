@@ -175,7 +175,7 @@ def _color_update_writer(output: str):
 
 def _valid_stream(log: DataFrame) -> DataFrame:
     """Valid transactions of a stream; a record stored twice under one seq applies once."""
-    return balances.valid(log.dropDuplicates(["seq"]))
+    return balances.valid(log.dropDuplicates(["seq"]), deduplicated=True)
 
 
 def run_account_balance_stream(
@@ -193,7 +193,8 @@ def run_account_balance_stream(
     return [
         _start(published, "update", sinks.batch_writer(f"{output}/account-balances"), checkpoint, "balances", once),
         _start(
-            balances.rejected(log.dropDuplicates(["seq"])), "append", sinks.batch_writer(f"{output}/rejects"),
+            balances.rejected(log.dropDuplicates(["seq"]), deduplicated=True), "append",
+            sinks.batch_writer(f"{output}/rejects"),
             checkpoint, "rejects", once,
         ),
     ]
