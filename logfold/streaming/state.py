@@ -2,7 +2,7 @@
 
 Spark hands each function one key's new rows of a micro-batch (in chunks, in no
 particular order) and the key's stored state. Each function sorts the rows by
-their log position, folds them into the state with vectorized pandas, emits one
+their log position, folds them into the state with numpy, emits one
 row per input row, and stores the new state. Rows at or below the position the
 state has already applied are skipped, so a record never overrides a newer one.
 """
@@ -27,20 +27,29 @@ WORD_STATE = "count long, last_seq long, last_pos int"
 WORD_OUT = "seq long, pos int, word string, count long"
 
 
+def _after(seq: np.ndarray, sub: np.ndarray, last_seq, last_sub) -> np.ndarray:
+    """Rows strictly after position (last_seq, last_sub); all rows when nothing was applied."""
+    if last_seq is None:
+        return np.ones(len(seq), dtype=bool)
+    return (seq > last_seq) | ((seq == last_seq) & (sub > last_sub))
+
+
 def running_word_counts(key, chunks, state):
     rows = _collect(chunks)
     if rows.empty:
         return
     count, last_seq, last_pos = state.get if state.exists else (0, None, None)
-    rows = rows.sort_values(["seq", "pos"], kind="stable")
-    if last_seq is not None:
-        newer = (rows["seq"] > last_seq) | ((rows["seq"] == last_seq) & (rows["pos"] > last_pos))
-        rows = rows[newer]
-    if rows.empty:
+    seq = rows["seq"].to_numpy(dtype="int64")
+    pos = rows["pos"].to_numpy(dtype="int32")
+    order = np.lexsort((pos, seq))
+    seq, pos = seq[order], pos[order]
+    keep = _after(seq, pos, last_seq, last_pos)
+    seq, pos = seq[keep], pos[keep]
+    if len(seq) == 0:
         return
-    counts = count + np.arange(1, len(rows) + 1, dtype="int64")
-    state.update((int(counts[-1]), int(rows["seq"].iloc[-1]), int(rows["pos"].iloc[-1])))
-    yield pd.DataFrame({"seq": rows["seq"].values, "pos": rows["pos"].values.astype("int32"), "word": key[0], "count": counts})
+    counts = count + np.arange(1, len(seq) + 1, dtype="int64")
+    state.update((int(counts[-1]), int(seq[-1]), int(pos[-1])))
+    yield pd.DataFrame({"seq": seq, "pos": pos, "word": key[0], "count": counts})
 
 
 # Votes: state (color, last_seq); rows (seq, user, color) -> deltas.
@@ -53,24 +62,26 @@ def vote_changes(key, chunks, state):
     if rows.empty:
         return
     color, last_seq = state.get if state.exists else (None, None)
-    rows = rows.sort_values("seq", kind="stable")
+    seq = rows["seq"].to_numpy(dtype="int64")
+    order = np.argsort(seq, kind="stable")
+    seq = seq[order]
+    new = rows["color"].to_numpy(dtype=object)[order]
     if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    if rows.empty:
+        keep = seq > last_seq
+        seq, new = seq[keep], new[keep]
+    if len(seq) == 0:
         return
-    new = rows["color"].to_numpy(dtype=object)
     previous = np.concatenate([np.array([color], dtype=object), new[:-1]])
-    seqs = rows["seq"].to_numpy()
-    has_prev = np.array([p is not None for p in previous])
-    out = pd.concat(
-        [
-            pd.DataFrame({"seq": seqs[has_prev], "sub": 0, "color": previous[has_prev], "delta": -1}),
-            pd.DataFrame({"seq": seqs, "sub": 1, "color": new, "delta": 1}),
-        ],
-        ignore_index=True,
+    retract = np.flatnonzero(np.array([p is not None for p in previous]))
+    state.update((str(new[-1]), int(seq[-1])))
+    yield pd.DataFrame(
+        {
+            "seq": np.concatenate([seq[retract], seq]),
+            "sub": np.concatenate([np.zeros(len(retract), "int32"), np.ones(len(seq), "int32")]),
+            "color": np.concatenate([previous[retract], new]),
+            "delta": np.concatenate([np.full(len(retract), -1, "int32"), np.ones(len(seq), "int32")]),
+        }
     )
-    state.update((str(new[-1]), int(seqs[-1])))
-    yield out.astype({"sub": "int32", "delta": "int32"})
 
 
 # Color counts: state (count, last_seq, last_sub); rows are deltas.
@@ -83,14 +94,18 @@ def running_color_counts(key, chunks, state):
     if rows.empty:
         return
     count, last_seq, last_sub = state.get if state.exists else (0, None, None)
-    rows = rows.sort_values(["seq", "sub"], kind="stable")
-    if last_seq is not None:
-        rows = rows[(rows["seq"] > last_seq) | ((rows["seq"] == last_seq) & (rows["sub"] > last_sub))]
-    if rows.empty:
+    seq = rows["seq"].to_numpy(dtype="int64")
+    sub = rows["sub"].to_numpy(dtype="int32")
+    delta = rows["delta"].to_numpy(dtype="int64")
+    order = np.lexsort((sub, seq))
+    seq, sub, delta = seq[order], sub[order], delta[order]
+    keep = _after(seq, sub, last_seq, last_sub)
+    seq, sub, delta = seq[keep], sub[keep], delta[keep]
+    if len(seq) == 0:
         return
-    counts = count + rows["delta"].astype("int64").cumsum().to_numpy()
-    state.update((int(counts[-1]), int(rows["seq"].iloc[-1]), int(rows["sub"].iloc[-1])))
-    yield pd.DataFrame({"seq": rows["seq"].values, "sub": rows["sub"].values.astype("int32"), "color": key[0], "count": counts})
+    counts = count + np.cumsum(delta)
+    state.update((int(counts[-1]), int(seq[-1]), int(sub[-1])))
+    yield pd.DataFrame({"seq": seq, "sub": sub, "color": key[0], "count": counts})
 
 
 # Balances: state (count, balance, latest_ms, last_seq); rows (seq, account, amount, event_ms).
@@ -103,18 +118,23 @@ def running_balances(key, chunks, state):
     if rows.empty:
         return
     count, balance, latest, last_seq = state.get if state.exists else (0, 0, 0, None)
-    rows = rows.sort_values("seq", kind="stable")
+    seq = rows["seq"].to_numpy(dtype="int64")
+    order = np.argsort(seq, kind="stable")
+    seq = seq[order]
+    amount = rows["amount"].to_numpy(dtype="int64")[order]
+    event_ms = rows["event_ms"].to_numpy(dtype="int64")[order]
     if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    if rows.empty:
+        keep = seq > last_seq
+        seq, amount, event_ms = seq[keep], amount[keep], event_ms[keep]
+    if len(seq) == 0:
         return
-    counts = count + np.arange(1, len(rows) + 1, dtype="int64")
-    balances = balance + rows["amount"].astype("int64").cumsum().to_numpy()
+    counts = count + np.arange(1, len(seq) + 1, dtype="int64")
+    balances = balance + np.cumsum(amount)
     # The state starts at the epoch, so the latest time is never before it.
-    latests = np.maximum.accumulate(np.maximum(rows["event_ms"].astype("int64").to_numpy(), latest))
-    state.update((int(counts[-1]), int(balances[-1]), int(latests[-1]), int(rows["seq"].iloc[-1])))
+    latests = np.maximum.accumulate(np.maximum(event_ms, latest))
+    state.update((int(counts[-1]), int(balances[-1]), int(latests[-1]), int(seq[-1])))
     yield pd.DataFrame(
-        {"seq": rows["seq"].values, "account": key[0], "transaction_count": counts, "balance": balances, "last_updated_ms": latests}
+        {"seq": seq, "account": key[0], "transaction_count": counts, "balance": balances, "last_updated_ms": latests}
     )
 
 
