@@ -68,17 +68,37 @@ def parsed(log: DataFrame, deduplicated: bool = False) -> DataFrame:
 
 
 def valid(log: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """Typed valid transactions: ``seq``, ``account``, ``amount``, ``event_time``, ``name``."""
-    return (
-        parsed(log, deduplicated)
+    """Typed valid transactions: ``seq``, ``account``, ``amount``, ``event_time``, ``name``.
+
+    Copies stored under one seq are identical, and so are their parsed fields:
+    records are parsed where they are read and the copies are collapsed on the
+    narrow typed rows, so the raw JSON text never crosses a shuffle.
+    """
+    typed = (
+        parsed(log, deduplicated=True)
         .where(F.col("reason").isNull())
         .select("seq", F.col("key").alias("account"), "amount", "event_time", "name")
     )
+    return typed if deduplicated else typed.distinct()
 
 
 def rejected(log: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """Non-null records that cannot be applied: ``seq``, ``key``, ``value``, ``reason``."""
-    return parsed(log, deduplicated).where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
+    """Non-null records that cannot be applied: ``seq``, ``key``, ``value``, ``reason``.
+
+    Only the rejected records are collapsed by seq, so only they are shuffled.
+    """
+    out = parsed(log, deduplicated=True).where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
+    return out if deduplicated else out.distinct()
+
+
+def null_records(log: DataFrame) -> DataFrame:
+    """Records dropped before parsing, with ``null_key`` or ``null_value``; copies once."""
+    key, value = F.col("key"), F.col("value")
+    return (
+        log.where(key.isNull() | value.isNull())
+        .distinct()
+        .select("seq", F.when(key.isNull(), F.lit(tx.NULL_KEY)).otherwise(F.lit(tx.NULL_VALUE)).alias("reason"))
+    )
 
 
 def not_before_epoch(ts: Column) -> Column:

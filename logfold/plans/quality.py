@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.transactions import NULL_KEY, NULL_VALUE
 from logfold.functions.votes import vote_reason
 from logfold.plans import balances
 from logfold.plans.balances import TXN_PARSE_SQL
@@ -38,10 +37,7 @@ def dropped_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = read_named_log(spark, data_dir, PROFILE_LOG)
     purchases = read_named_log(spark, data_dir, PURCHASE_LOG)
 
-    txn_records = balances.records(txns)
-    txn_nulls = _counted(
-        TXN_LOG, txn_records, F.when(key.isNull(), F.lit(NULL_KEY)).when(value.isNull(), F.lit(NULL_VALUE))
-    )
+    txn_nulls = _counted(TXN_LOG, balances.null_records(txns), F.col("reason"))
     txn_rejects = (
         balances.rejected(txns).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
         .select(F.lit(TXN_LOG).alias("log"), "reason", "records")
