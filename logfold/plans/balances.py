@@ -331,14 +331,19 @@ def balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def txn_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields and JSON value types found in transaction objects, with the number of records."""
+    """Fields and JSON value types found in transaction objects, with the number of records.
+
+    Records are parsed where they are read; copies stored under one seq are
+    collapsed on the narrow (seq, field, type) rows.
+    """
     log = read_transactions(spark, data_dir)
     objects = (
-        records(log.where(F.col("key").isNotNull() & F.col("value").isNotNull()))
-        .select("value", tx.parse_variant(F.col("value")).alias("_p"))
+        log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        .select("seq", "value", tx.parse_variant(F.col("value")).alias("_p"))
         .where(tx.is_object(F.col("value"), F.col("_p")))
     )
     fields = objects.select(
+        "seq",
         F.explode(F.col("_p").try_cast("map<string,variant>")).alias("field", "_v"),
         # Field text as written; rebuilding the map keeps the last of repeated fields.
         F.map_from_entries(F.map_entries(F.from_json("value", "map<string,string>"))).alias("_raw"),
@@ -354,7 +359,8 @@ def txn_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(raw.rlike(r"^-?[0-9]+\z"), F.lit("integer"))
         .otherwise(F.lit("decimal"))
     )
-    return fields.groupBy("field", json_type.alias("type")).agg(F.count(F.lit(1)).alias("records"))
+    per_record = fields.select("seq", "field", json_type.alias("type")).distinct()
+    return per_record.groupBy("field", "type").agg(F.count(F.lit(1)).alias("records"))
 
 
 def replayed_txn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
