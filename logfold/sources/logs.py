@@ -43,23 +43,33 @@ def read_named_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_log(spark, log_path(data_dir, name))
 
 
+# Input bytes per micro-batch unless a file count is given: bounds the rows one
+# key's state function sees at once, however large a backlog is.
+DEFAULT_TRIGGER_BYTES = 512 * 1024 * 1024
+
+
 def stream_log(
     spark: SparkSession,
     folder: str,
     name: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = DEFAULT_TRIGGER_BYTES,
 ) -> DataFrame:
     """Read a keyed log as a stream of Parquet files arriving in ``folder``.
 
     ``name`` restricts the stream to files called ``<name>.parquet`` (a data set
     folder holds several logs side by side); without it every Parquet file in the
-    folder belongs to the log.
+    folder belongs to the log. Files are taken in modification-time order; each
+    micro-batch takes ``max_files_per_trigger`` files, or else files up to
+    ``max_bytes_per_trigger`` bytes (at least one).
     """
     reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
     if name is not None:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(folder)
 
 
