@@ -9,10 +9,16 @@ state has already applied are skipped, so a record never overrides a newer one.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# Ship these functions to Python workers by value: the workers then need only
+# numpy and pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _collect(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
