@@ -349,7 +349,7 @@ def txn_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.map_from_entries(F.map_entries(F.from_json("value", "map<string,string>"))).alias("_raw"),
     )
     kind = tx.variant_type(F.col("_v"))
-    raw = F.col("_raw").getItem(F.col("field"))
+    raw = F.try_element_at(F.col("_raw"), F.col("field"))
     json_type = (
         F.when(kind == "STRING", F.lit("string"))
         .when(kind == "BOOLEAN", F.lit("boolean"))
