@@ -17,14 +17,13 @@ repeated or retried merge changes nothing.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.session import storage_root
+from logfold.session import fresh_folder
 
 PART = "_part"
 THROUGH = "_through"
@@ -134,4 +133,4 @@ def merge(
 
 def new_store(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for a stored table under the shared storage root."""
-    return f"{storage_root(spark)}/logfold/{purpose}/{uuid.uuid4().hex}"
+    return fresh_folder(spark, purpose)
