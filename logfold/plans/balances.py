@@ -52,11 +52,14 @@ def parsed(log: DataFrame, deduplicated: bool = False) -> DataFrame:
     """
     p = tx.parse_variant(F.col("value"))
     non_null = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    base = (non_null if deduplicated else records(non_null)).select("seq", "key", "value", p.alias("_p"))
+    base = (non_null if deduplicated else records(non_null)).select(
+        "seq", "produced_at", "key", "value", p.alias("_p")
+    )
     amount = tx.field(F.col("_p"), "amount")
     event_time = tx.strict_instant(tx.field(F.col("_p"), "time"))
     fields = F.struct(
         F.col("seq"),
+        F.col("produced_at"),
         F.col("key"),
         F.col("value"),
         tx.lenient_amount(amount).alias("amount"),
@@ -97,7 +100,21 @@ def null_records(log: DataFrame) -> DataFrame:
     return (
         log.where(key.isNull() | value.isNull())
         .distinct()
-        .select("seq", F.when(key.isNull(), F.lit(tx.NULL_KEY)).otherwise(F.lit(tx.NULL_VALUE)).alias("reason"))
+        .select(
+            "seq",
+            "produced_at",
+            F.when(key.isNull(), F.lit(tx.NULL_KEY)).otherwise(F.lit(tx.NULL_VALUE)).alias("reason"),
+        )
+    )
+
+
+def rejected_times(log: DataFrame) -> DataFrame:
+    """Rejected records with their producer time and reason; copies once."""
+    return (
+        parsed(log, deduplicated=True)
+        .where(F.col("reason").isNotNull())
+        .select("seq", "produced_at", "reason")
+        .distinct()
     )
 
 
@@ -420,7 +437,8 @@ TXN_PARSE_SQL = r"""
 records AS (SELECT DISTINCT seq, produced_at, key, value FROM txn_log),
 nonnull AS (SELECT * FROM records WHERE key IS NOT NULL AND value IS NOT NULL),
 objects AS (
-    SELECT seq, key, value, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
+    SELECT seq, produced_at, key, value,
+           CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
     FROM nonnull
 ),
 -- The CASE keeps json_each away from text that is not a JSON object.
@@ -441,7 +459,7 @@ fields AS (
     FROM last_entries GROUP BY seq
 ),
 typed AS (
-    SELECT o.seq, o.key, o.value, o.is_object, f.amount_type, f.name,
+    SELECT o.seq, o.produced_at, o.key, o.value, o.is_object, f.amount_type, f.name,
            CASE WHEN f.amount_type = 'VARCHAR' THEN coalesce(
                     CASE WHEN regexp_full_match(f.amount_raw ->> '$', '[+-]?[0-9]+')
                          THEN TRY_CAST(f.amount_raw ->> '$' AS BIGINT) END, 0)

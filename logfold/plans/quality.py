@@ -17,18 +17,8 @@ from logfold.session import configure
 from logfold.sources.logs import LINE_LOG, PROFILE_LOG, PURCHASE_LOG, TXN_LOG, VOTE_LOG, read_named_log
 
 
-def _counted(log_name: str, records: DataFrame, reason: Column) -> DataFrame:
-    return (
-        records.select(reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("records"))
-        .select(F.lit(log_name).alias("log"), "reason", "records")
-    )
-
-
-def dropped_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records dropped, filtered or quarantined, per log and reason."""
+def dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per dropped, filtered or quarantined record: ``log``, ``reason``, ``produced_at``."""
     configure(spark)
     key, value = F.col("key"), F.col("value")
     lines = read_named_log(spark, data_dir, LINE_LOG)
@@ -37,20 +27,18 @@ def dropped_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = read_named_log(spark, data_dir, PROFILE_LOG)
     purchases = read_named_log(spark, data_dir, PURCHASE_LOG)
 
-    txn_nulls = _counted(TXN_LOG, balances.null_records(txns), F.col("reason"))
-    txn_rejects = (
-        balances.rejected(txns).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
-        .select(F.lit(TXN_LOG).alias("log"), "reason", "records")
-    )
+    def tagged(log_name: str, records: DataFrame, reason: Column) -> DataFrame:
+        return records.select(F.lit(log_name).alias("log"), reason.alias("reason"), "produced_at").where(
+            F.col("reason").isNotNull()
+        )
+
     parts = [
-        _counted(LINE_LOG, lines, F.when(value.isNull(), F.lit("null_value"))),
-        _counted(VOTE_LOG, votes, vote_reason(value)),
-        txn_nulls,
-        txn_rejects,
-        _counted(PROFILE_LOG, profiles, F.when(key.isNull(), F.lit("null_key"))),
-        _counted(
-            PURCHASE_LOG, purchases, F.when(key.isNull(), F.lit("null_key")).when(value.isNull(), F.lit("null_value"))
-        ),
+        tagged(LINE_LOG, lines, F.when(value.isNull(), F.lit("null_value"))),
+        tagged(VOTE_LOG, votes, vote_reason(value)),
+        tagged(TXN_LOG, balances.null_records(txns), F.col("reason")),
+        tagged(TXN_LOG, balances.rejected_times(txns), F.col("reason")),
+        tagged(PROFILE_LOG, profiles, F.when(key.isNull(), F.lit("null_key"))),
+        tagged(PURCHASE_LOG, purchases, F.when(key.isNull(), F.lit("null_key")).when(value.isNull(), F.lit("null_value"))),
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -58,12 +46,30 @@ def dropped_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def dropped_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records dropped, filtered or quarantined, per log and reason."""
+    return dropped_records(spark, data_dir).groupBy("log", "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+def dropped_records_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropped, filtered or quarantined records per log, UTC hour of producer time and reason.
+
+    The hourly view of ``dropped_record_summary``: it shows when bad records
+    arrive, so a producer fault shows up as a spike in one hour and one reason.
+    """
+    return (
+        dropped_records(spark, data_dir)
+        .groupBy("log", F.date_trunc("hour", "produced_at").alias("hour"), "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _VOTE_REASONS_SQL = f"""
-trimmed AS (SELECT value, rtrim(value, ',') AS body FROM vote_log),
+trimmed AS (SELECT value, produced_at, rtrim(value, ',') AS body FROM vote_log),
 vote_reasons AS (
-    SELECT CASE WHEN value IS NULL THEN 'null_value'
+    SELECT produced_at, CASE WHEN value IS NULL THEN 'null_value'
                 WHEN NOT contains(value, ',') THEN 'no_comma'
                 WHEN NOT contains(body, ',') THEN 'missing_field'
                 WHEN {fold_case_sql("split_part(body, ',', 2)")} NOT IN ('green', 'blue', 'red')
@@ -71,18 +77,26 @@ vote_reasons AS (
     FROM trimmed
 )"""
 
-DROPPED_RECORD_SUMMARY_SQL = f"""WITH {TXN_PARSE_SQL}, {_VOTE_REASONS_SQL}
-SELECT 'line_log' AS log, 'null_value' AS reason, CAST(count(*) AS BIGINT) AS records
-FROM line_log WHERE value IS NULL HAVING count(*) > 0
-UNION ALL
-SELECT 'vote_log', reason, CAST(count(*) AS BIGINT) FROM vote_reasons WHERE reason IS NOT NULL GROUP BY reason
-UNION ALL
-SELECT 'txn_log', CASE WHEN key IS NULL THEN 'null_key' ELSE 'null_value' END, CAST(count(*) AS BIGINT)
-FROM records WHERE key IS NULL OR value IS NULL GROUP BY 2
-UNION ALL
-SELECT 'txn_log', reason, CAST(count(*) AS BIGINT) FROM parsed WHERE reason IS NOT NULL GROUP BY reason
-UNION ALL
-SELECT 'profile_log', 'null_key', CAST(count(*) AS BIGINT) FROM profile_log WHERE key IS NULL HAVING count(*) > 0
-UNION ALL
-SELECT 'purchase_log', CASE WHEN key IS NULL THEN 'null_key' ELSE 'null_value' END, CAST(count(*) AS BIGINT)
-FROM purchase_log WHERE key IS NULL OR value IS NULL GROUP BY 2"""
+_DROPPED_SQL = f"""WITH {TXN_PARSE_SQL}, {_VOTE_REASONS_SQL},
+dropped AS (
+    SELECT 'line_log' AS log, 'null_value' AS reason, produced_at FROM line_log WHERE value IS NULL
+    UNION ALL
+    SELECT 'vote_log', reason, produced_at FROM vote_reasons WHERE reason IS NOT NULL
+    UNION ALL
+    SELECT 'txn_log', CASE WHEN key IS NULL THEN 'null_key' ELSE 'null_value' END, produced_at
+    FROM records WHERE key IS NULL OR value IS NULL
+    UNION ALL
+    SELECT 'txn_log', reason, produced_at FROM parsed WHERE reason IS NOT NULL
+    UNION ALL
+    SELECT 'profile_log', 'null_key', produced_at FROM profile_log WHERE key IS NULL
+    UNION ALL
+    SELECT 'purchase_log', CASE WHEN key IS NULL THEN 'null_key' ELSE 'null_value' END, produced_at
+    FROM purchase_log WHERE key IS NULL OR value IS NULL
+)"""
+
+DROPPED_RECORD_SUMMARY_SQL = f"""{_DROPPED_SQL}
+SELECT log, reason, CAST(count(*) AS BIGINT) AS records FROM dropped GROUP BY log, reason"""
+
+DROPPED_RECORDS_BY_HOUR_SQL = f"""{_DROPPED_SQL}
+SELECT log, date_trunc('hour', timezone('UTC', produced_at)) AS hour, reason, CAST(count(*) AS BIGINT) AS records
+FROM dropped GROUP BY ALL"""

@@ -72,6 +72,7 @@ CASES = {
     "purchase_counts_by_user": (enrichment.purchase_counts_by_user, enrichment.PURCHASE_COUNTS_BY_USER_SQL),
     "enrichment_stream": (streaming.enrichment_stream, enrichment.ENRICHED_PURCHASES_LEFT_SQL),
     "dropped_record_summary": (quality.dropped_record_summary, quality.DROPPED_RECORD_SUMMARY_SQL),
+    "dropped_records_by_hour": (quality.dropped_records_by_hour, quality.DROPPED_RECORDS_BY_HOUR_SQL),
 }
 
 
