@@ -26,7 +26,7 @@ from logfold.operators.ordered import neighbour_value, plan_buckets, running_fol
 from logfold.operators.sketches import distinct_estimate, quantiles
 from logfold.plans.words import ranked
 from logfold.session import configure, storage_root
-from logfold.sources.logs import TXN_LOG, midpoint_cut, read_named_log
+from logfold.sources.logs import TXN_LOG, midpoint_cut, read_log, read_named_log
 
 TXNS_PER_RANGE = 1_000_000
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -413,8 +413,6 @@ def hourly_volume(txns: DataFrame) -> DataFrame:
 
 def publish_balances(spark: SparkSession, txn_log_path: str, out_dir: str) -> None:
     """Batch job: quarantine rejects, write typed transactions, the balance table and the output log."""
-    from logfold.sources.logs import read_log
-
     configure(spark)
     log = read_log(spark, txn_log_path)
     rejected(log).write.mode("overwrite").parquet(f"{out_dir}/rejects")

@@ -20,7 +20,7 @@ from logfold.functions.votes import ALLOWED_COLORS, MISSING_FIELD, NULL_VALUE, v
 from logfold.operators.ordered import plan_buckets, neighbour_value, running_folds
 from logfold.plans.words import fold_case_sql
 from logfold.session import configure
-from logfold.sources.logs import VOTE_LOG, midpoint_cut, read_named_log
+from logfold.sources.logs import VOTE_LOG, midpoint_cut, read_log, read_named_log
 
 VOTES_PER_RANGE = 1_000_000
 
@@ -155,8 +155,6 @@ def export_color_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_color_counts(spark: SparkSession, vote_log_path: str, out_dir: str) -> None:
     """Batch job: quarantine bad votes, write the accepted-vote log, the color table and the output log."""
-    from logfold.sources.logs import read_log
-
     configure(spark)
     votes = read_log(spark, vote_log_path)
     rejected(votes).write.mode("overwrite").parquet(f"{out_dir}/rejects")

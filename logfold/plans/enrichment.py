@@ -21,7 +21,7 @@ from logfold.operators.asof import asof_lookup
 from logfold.operators.ordered import plan_buckets
 from logfold.plans.profiles import lookup_table
 from logfold.session import configure
-from logfold.sources.logs import PROFILE_LOG, PURCHASE_LOG, read_named_log
+from logfold.sources.logs import PROFILE_LOG, PURCHASE_LOG, read_log, read_named_log
 
 EVENTS_PER_RANGE = 1_000_000
 
@@ -125,8 +125,6 @@ def purchase_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_enrichment(spark: SparkSession, purchase_log_path: str, profile_log_path: str, out_dir: str) -> None:
     """Batch job: append the inner join to user-purchases-join and the left join to user-purchases-left-join."""
-    from logfold.sources.logs import read_log
-
     configure(spark)
     purchases = read_log(spark, purchase_log_path).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     profiles = read_log(spark, profile_log_path).where(F.col("key").isNotNull())

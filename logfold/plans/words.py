@@ -20,7 +20,7 @@ from logfold.operators import merge as store
 from logfold.operators.ordered import plan_buckets, running_folds
 from logfold.operators.sketches import distinct_estimate, heavy_hitters
 from logfold.session import configure
-from logfold.sources.logs import LINE_LOG, midpoint_cut, read_named_log
+from logfold.sources.logs import LINE_LOG, midpoint_cut, read_log, read_named_log
 
 # Lines per range of the per-token update scan (a line has a few dozen words).
 LINES_PER_RANGE = 40_000
@@ -148,8 +148,6 @@ def merge_word_counts(spark: SparkSession, path: str, lines: DataFrame) -> int:
 
 def publish_word_counts(spark: SparkSession, line_log_path: str, out_dir: str) -> None:
     """Batch job: quarantine null lines, write the word table and the word-count output log."""
-    from logfold.sources.logs import read_log
-
     configure(spark)
     lines = read_log(spark, line_log_path)
     rejected_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
