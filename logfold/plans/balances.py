@@ -23,7 +23,7 @@ from logfold.functions import transactions as tx
 from logfold.functions.records import balance_json
 from logfold.operators import merge as store
 from logfold.operators.ordered import neighbour_value, plan_buckets, running_folds
-from logfold.operators.sketches import distinct_estimate, quantiles
+from logfold.operators.sketches import distinct_counts, quantiles
 from logfold.plans.words import ranked
 from logfold.session import configure, storage_root
 from logfold.sources.logs import TXN_LOG, midpoint_cut, read_log, read_named_log
@@ -393,10 +393,8 @@ def replayed_txn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_accounts_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accounts with a valid transaction per UTC day of transaction time."""
-    txns = ingest_transactions(spark, data_dir)
-    return txns.groupBy(F.to_date("event_time").alias("day")).agg(
-        F.round(distinct_estimate(F.col("account"))).cast("bigint").alias("accounts")
-    )
+    txns = ingest_transactions(spark, data_dir).withColumn("day", F.to_date("event_time"))
+    return distinct_counts(txns, "account", by=["day"]).select("day", F.col("estimate").alias("accounts"))
 
 
 def hourly_volume(txns: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from logfold.functions.records import long_be_bytes
 from logfold.functions.text import line_words
 from logfold.operators import merge as store
 from logfold.operators.ordered import plan_buckets, running_folds
-from logfold.operators.sketches import distinct_estimate, heavy_hitters
+from logfold.operators.sketches import distinct_counts, heavy_hitters
 from logfold.session import configure
 from logfold.sources.logs import LINE_LOG, midpoint_cut, read_log, read_named_log
 
@@ -105,7 +105,7 @@ def export_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_words_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct words, from a mergeable sketch (exact for small vocabularies)."""
     words = tokens(read_lines(spark, data_dir))
-    return words.agg(F.round(distinct_estimate(F.col("word"))).cast("bigint").alias("distinct_words"))
+    return distinct_counts(words, "word").select(F.col("estimate").alias("distinct_words"))
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
