@@ -35,8 +35,17 @@ def log_path(data_dir: str, name: str) -> str:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a keyed log with the declared schema (no inference)."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    """Read a keyed log with the declared schema (no inference).
+
+    A log stored in fewer splits than the session has cores (a small log in one
+    file) is spread over the cores first, so parsing and splitting run in
+    parallel; a large log already has more splits than cores and is read as is.
+    """
+    log = spark.read.schema(LOG_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        log = log.repartition(cores)
+    return log
 
 
 def read_named_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
