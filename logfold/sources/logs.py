@@ -42,10 +42,13 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     parallel; a large log already has more splits than cores and is read as is.
     """
     log = spark.read.schema(LOG_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        log = log.repartition(cores)
-    return log
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = log.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) read the log as stored.
+        return log
+    return log.repartition(cores) if splits < cores else log
 
 
 def read_named_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
