@@ -69,9 +69,9 @@ def test_profile_changelog_views(spark, scratch):
     kinds = {r.seq: r.kind for r in profiles.profile_deltas(spark, d).collect()}
     assert kinds == {1: "insert", 4: "update", 7: "insert", 9: "delete", 10: "insert", 11: "delete"}
     history = sorted((r.user, r.valid_from, r.valid_to) for r in profiles.profile_history(spark, d).collect())
-    assert history == [("dee", 10, 11), ("ann", 1, 4), ("ann", 4, None), ("cid", 7, 9)]
+    assert history == [("ann", 1, 4), ("ann", 4, None), ("cid", 7, 9), ("dee", 10, 11)]
     compacted = sorted((r.key, r.seq) for r in profiles.compact_profiles(spark, d).collect())
-    assert compacted == [("dee", 11), ("ann", 4), ("cid", 9)]
+    assert compacted == [("ann", 4), ("cid", 9), ("dee", 11)]
     churn = {r.user: (r.inserts, r.updates, r.deletes, r.live) for r in profiles.profile_churn(spark, d).collect()}
     assert churn == {"ann": (1, 1, 0, True), "cid": (1, 0, 1, False), "dee": (1, 0, 1, False)}
 
