@@ -5,7 +5,8 @@ A stored table lives in one folder:
 - ``data/``: the rows, hash-partitioned on the key into a fixed number of
   folders (``_part=N``). Every row carries ``_through``: the largest log
   position already applied to its partition.
-- ``commits/``: one row per merge with the largest position it applied.
+- ``commits/``: one row per merge with the largest position it applied, and the
+  table's number of hash partitions (fixed when the table is created).
 
 A merge reads only log records after the last commit, aggregates them per key,
 and rewrites only the partitions that received changes (dynamic partition
@@ -27,7 +28,6 @@ from logfold.session import fresh_folder
 
 PART = "_part"
 THROUGH = "_through"
-DEFAULT_PARTITIONS = 64
 
 
 def _data(path: str) -> str:
@@ -42,8 +42,16 @@ def partition_of(keys: Sequence[str], partitions: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(partitions)).cast("int")
 
 
-def create(table: DataFrame, path: str, keys: Sequence[str], through: int, partitions: int = DEFAULT_PARTITIONS) -> None:
-    """Store ``table`` (one row per key) as of log position ``through``."""
+def create(table: DataFrame, path: str, keys: Sequence[str], through: int, partitions: int | None = None) -> None:
+    """Store ``table`` (one row per key) as of log position ``through``.
+
+    ``partitions`` (default: the session's shuffle partitions) is the number of
+    hash partitions a merge can rewrite one by one; it is recorded with the
+    table and used by every later merge.
+    """
+    spark = table.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         table.withColumn(PART, partition_of(keys, partitions))
         .withColumn(THROUGH, F.lit(through).cast("bigint"))
@@ -52,19 +60,26 @@ def create(table: DataFrame, path: str, keys: Sequence[str], through: int, parti
         .partitionBy(PART)
         .parquet(_data(path))
     )
-    _commit(table.sparkSession, path, through)
+    _commit(spark, path, through, partitions)
 
 
-def _commit(spark: SparkSession, path: str, through: int) -> None:
-    spark.createDataFrame([(through,)], "through bigint").write.mode("append").parquet(_commits(path))
+def _commit(spark: SparkSession, path: str, through: int, partitions: int) -> None:
+    spark.createDataFrame([(through, partitions)], "through bigint, partitions int").write.mode("append").parquet(
+        _commits(path)
+    )
 
 
 def merged_through(spark: SparkSession, path: str) -> int | None:
     """Largest log position applied by a committed merge, or None for no table."""
+    return _state(spark, path)[0]
+
+
+def _state(spark: SparkSession, path: str) -> tuple[int | None, int | None]:
     try:
-        return spark.read.parquet(_commits(path)).agg(F.max("through")).first()[0]
+        row = spark.read.parquet(_commits(path)).agg(F.max("through"), F.max("partitions")).first()
     except AnalysisException:
-        return None
+        return None, None
+    return row[0], row[1]
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +95,6 @@ def merge(
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[Callable[[str], Column], Callable[[str], Column]], list[Column]],
     seq: str = "seq",
-    partitions: int = DEFAULT_PARTITIONS,
 ) -> int:
     """Apply the ``records`` after the last commit to the stored table.
 
@@ -92,7 +106,9 @@ def merge(
     untouched key of a rewritten partition). Returns the largest position merged,
     or 0 when there was nothing new to merge.
     """
-    last = merged_through(spark, path)
+    last, partitions = _state(spark, path)
+    if partitions is None:
+        raise ValueError(f"no stored table at {path}")
     fresh = records if last is None else records.where(F.col(seq) > F.lit(last))
     high = fresh.agg(F.max(seq)).first()[0]
     if high is None:
@@ -127,7 +143,7 @@ def merge(
         .partitionBy(PART)
         .parquet(_data(path))
     )
-    _commit(spark, path, high)
+    _commit(spark, path, high, partitions)
     return high
 
 

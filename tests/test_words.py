@@ -1,5 +1,7 @@
 """Word counting: golden update sequences, tokenizer edge cases and laws."""
 
+import os
+
 import pytest
 
 from logfold.plans import words
@@ -104,3 +106,25 @@ def test_upsert_equals_full_count_and_repeat_changes_nothing(spark, scratch):
     assert words.merge_word_counts(spark, path, lines) == 0
     assert sorted(tuple(r) for r in store.read(spark, path).collect()) == first
     assert first == sorted(tuple(r) for r in words.word_count(spark, d).collect())
+
+
+def test_merge_keeps_the_partition_count_of_the_stored_table(spark, scratch):
+    import glob
+
+    from logfold.operators import merge as store
+
+    d = lines_dir(spark, scratch, ["a b", "b c", "c d d", "e f g h"])
+    path = store.new_store(spark, "test_word_store_layout")
+    lines = spark.read.parquet(f"{d}/line_log.parquet")
+    store.create(words.word_table(words.tokens(lines.where("seq <= 1"))), path, ["word"], through=1, partitions=5)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        words.merge_word_counts(spark, path, lines)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    folders = {os.path.basename(p) for p in glob.glob(f"{path}/data/_part=*")}
+    assert folders <= {f"_part={i}" for i in range(5)}
+    assert sorted(tuple(r) for r in store.read(spark, path).collect()) == sorted(
+        tuple(r) for r in words.word_count(spark, d).collect()
+    )
