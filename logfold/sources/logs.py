@@ -69,15 +69,17 @@ def stream_log(
 ) -> DataFrame:
     """Read a keyed log as a stream of Parquet files arriving in ``folder``.
 
-    ``name`` restricts the stream to files called ``<name>.parquet`` (a data set
-    folder holds several logs side by side); without it every Parquet file in the
-    folder belongs to the log. Files are taken in modification-time order; each
+    ``name`` restricts the stream to files whose names start with it and end in
+    ``.parquet`` (``<name>.parquet`` in a data set folder, or ``<name>-0001.parquet``
+    and so on as files arrive), since one folder may hold several logs side by
+    side; it may be a glob alternation such as ``{a,b}``. Without it every Parquet
+    file in the folder belongs to the log. Files are taken in modification-time order; each
     micro-batch takes ``max_files_per_trigger`` files, or else files up to
     ``max_bytes_per_trigger`` bytes (at least one).
     """
     reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     elif max_bytes_per_trigger is not None:

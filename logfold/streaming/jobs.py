@@ -258,21 +258,30 @@ def run_enrichment_stream(
 ) -> list[StreamingQuery]:
     """Purchases enriched from the live profile changelog, to the inner and left join logs.
 
-    Both logs are read as one stream tagged by side; each user's current profile
-    is kept in state and removed by a delete. Records of both logs are applied in
-    ``seq`` order within a micro-batch, so results match the batch join when
-    micro-batches cut both logs at the same position.
+    Both logs feed one stream tagged by side; each user's current profile is
+    kept in state and removed by a delete, and records are applied in ``seq``
+    order within a micro-batch. When both logs live in one folder they are read
+    by a single file source, so every micro-batch is a prefix of both logs in
+    file arrival order and results match the batch join for any batch size.
+    Logs in two folders (``profile_source``) are read by two sources, which cut
+    their micro-batches independently.
     """
     _prepare(spark)
-    purchases = stream_log(spark, source, purchase_name, max_files_per_trigger).where(
-        F.col("key").isNotNull() & F.col("value").isNotNull()
-    )
-    profiles = stream_log(spark, profile_source or source, profile_name, max_files_per_trigger).where(
-        F.col("key").isNotNull()
-    )
-    both = purchases.select("seq", F.lit(1).alias("side"), "key", "value").unionByName(
-        profiles.select("seq", F.lit(0).alias("side"), "key", "value")
-    )
+    if profile_source is None and purchase_name and profile_name:
+        records = stream_log(spark, source, f"{{{purchase_name},{profile_name}}}", max_files_per_trigger)
+        side = F.when(F.col("_metadata.file_name").startswith(profile_name), 0).otherwise(1)
+        tagged = records.select("seq", side.alias("side"), "key", "value")
+        both = tagged.where(F.col("key").isNotNull() & ((F.col("side") == 0) | F.col("value").isNotNull()))
+    else:
+        purchases = stream_log(spark, source, purchase_name, max_files_per_trigger).where(
+            F.col("key").isNotNull() & F.col("value").isNotNull()
+        )
+        profiles = stream_log(spark, profile_source or source, profile_name, max_files_per_trigger).where(
+            F.col("key").isNotNull()
+        )
+        both = purchases.select("seq", F.lit(1).alias("side"), "key", "value").unionByName(
+            profiles.select("seq", F.lit(0).alias("side"), "key", "value")
+        )
     enriched = _stateful(both, ["key"], state.enrich_purchases, state.ENRICH_OUT, state.PROFILE_STATE)
     matched = F.col("found") & F.col("profile").isNotNull()
     out = enriched.select(

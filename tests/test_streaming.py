@@ -160,3 +160,24 @@ def test_enrichment_stream_matches_batch_when_batches_follow_seq(spark, scratch)
     assert left == LEFT
     inner = sorted(map(tuple, sinks.read_output(spark, f"{out}/user-purchases-join").drop(sinks.BATCH).collect()))
     assert inner == [r for r in LEFT if not r[2].endswith("UserInfo=null")]
+
+
+def test_enrichment_stream_over_one_folder_in_many_batches(spark, scratch):
+    from test_enrichment import EVENTS, LEFT
+
+    from logs import write_log_files
+
+    # Each file holds one record; purchases and profile changes alternate in seq order.
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    for n, (s, side, k, v) in enumerate(EVENTS):
+        name = "profile_log" if side == "user" else "purchase_log"
+        (path,) = write_log_files(spark, os.path.join(scratch, f"f{n}"), [(s, k, v)], 1)
+        target = shutil.copy(path, os.path.join(folder, f"{name}-{n:02d}.parquet"))
+        os.utime(target, (1_700_000_000 + n, 1_700_000_000 + n))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run(jobs.run_enrichment_stream(spark, folder, out, ckpt, max_files_per_trigger=2))
+    left = sorted(map(tuple, sinks.read_output(spark, f"{out}/user-purchases-left-join").drop(sinks.BATCH).collect()))
+    assert left == LEFT
+    batches = sinks.read_output(spark, f"{out}/user-purchases-left-join").select(sinks.BATCH).distinct().count()
+    assert batches > 1
