@@ -4,11 +4,13 @@ Examples::
 
     python -m logfold publish-word-counts --input logs/line_log --output out/words
     python -m logfold word-count-stream --input logs/lines/ --output out/words --checkpoint ckpt/words
-    python -m logfold enrichment-stream --input logs/purchases/ --profiles logs/users/ \\
-        --output out/enriched --checkpoint ckpt/enriched --continuous
+    python -m logfold enrichment-stream --input logs/ --output out/enriched \\
+        --checkpoint ckpt/enriched --continuous
 
 Streaming jobs read every Parquet file that appears in ``--input`` (one log per
-folder). By default they process what is there and stop (``availableNow``);
+folder); the enrichment job reads ``purchase_log*.parquet`` and
+``profile_log*.parquet`` from one folder, or purchases from ``--input`` and
+profiles from ``--profiles``. By default they process what is there and stop (``availableNow``);
 with ``--continuous`` they keep running. Restarting with the same
 ``--checkpoint`` resumes where the job stopped.
 """
@@ -61,7 +63,13 @@ def main(argv: list[str] | None = None) -> None:
     if not args.checkpoint:
         parser.error("streaming jobs need --checkpoint")
     once = not args.continuous
-    if args.job == "enrichment-stream":
+    if args.job == "enrichment-stream" and args.profiles is None:
+        # Both logs in one folder, as purchase_log*.parquet and profile_log*.parquet.
+        queries = jobs.run_enrichment_stream(
+            spark, args.input, args.output, args.checkpoint,
+            max_files_per_trigger=args.max_files_per_trigger, once=once,
+        )
+    elif args.job == "enrichment-stream":
         queries = jobs.run_enrichment_stream(
             spark, args.input, args.output, args.checkpoint,
             purchase_name=None, profile_name=None, profile_source=args.profiles,
