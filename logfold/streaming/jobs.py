@@ -147,8 +147,10 @@ def _color_update_writer(output: str):
         spark = deltas.sparkSession
         deltas.persist()
         try:
-            stored = sinks.read_output(spark, counts_path, "color string, count bigint")
-            before = sinks.latest_per_key(stored.where(F.col(sinks.BATCH) < batch_id), ["color"])
+            # Every executed batch writes all colors' counts, and a failed batch is
+            # re-run under its id before the next one starts: the counts before
+            # this batch are exactly those written by the previous batch id.
+            before = sinks.read_batch(spark, counts_path, batch_id - 1, "color string, count bigint")
             before = before.select("color", F.col("count").alias("_before"))
             ranges = plan_buckets(deltas, "seq")
             running = running_folds(

@@ -56,6 +56,15 @@ def read_output(spark: SparkSession, log_path: str, schema: str | None = None) -
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
 
 
+def read_batch(spark: SparkSession, log_path: str, batch_id: int, schema: str) -> DataFrame:
+    """What one micro-batch wrote to an output log; empty when that batch wrote nothing."""
+    path = f"{log_path}/{BATCH}={batch_id}"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
 def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Reduce an update log to a table: each key's row from its latest batch."""
     cols = [c for c in updates.columns if c not in (*keys, BATCH)]
