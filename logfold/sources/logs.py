@@ -34,12 +34,20 @@ def log_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# A log stored in at most this many splits is small: re-spreading it over the
+# cores costs a shuffle of a few files at most. Larger logs are read as stored.
+SMALL_LOG_SPLITS = 16
+# A small log is spread to at most this many partitions per stored split.
+SPREAD_FACTOR = 16
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a keyed log with the declared schema (no inference).
 
-    A log stored in fewer splits than the session has cores (a small log in one
-    file) is spread over the cores first, so parsing and splitting run in
-    parallel; a large log already has more splits than cores and is read as is.
+    A small log (a handful of splits, fewer than the session has cores) is
+    spread over more partitions first, so CPU-heavy parsing and splitting run in
+    parallel instead of in one task per file. A large log already has enough
+    splits and is read as stored: no extra shuffle.
     """
     log = spark.read.schema(LOG_SCHEMA).parquet(path)
     try:
@@ -48,7 +56,9 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     except Exception:
         # Sessions without an RDD view (Spark Connect) read the log as stored.
         return log
-    return log.repartition(cores) if splits < cores else log
+    if splits <= SMALL_LOG_SPLITS and splits < cores:
+        return log.repartition(min(cores, splits * SPREAD_FACTOR))
+    return log
 
 
 def read_named_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
