@@ -48,3 +48,14 @@ def test_command_line_runs_a_stream(spark, scratch):
 
     assert sorted(map(tuple, final_word_counts(spark, f"{scratch}/out").collect())) == [("x", 2), ("y", 1)]
     assert os.path.isdir(f"{scratch}/ck/counts")
+
+
+def test_command_line_enrichment_from_one_folder(spark, scratch):
+    from logfold.__main__ import main
+    from logfold.streaming import sinks
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    main(["enrichment-stream", "--input", d, "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/ck"])
+    got = sinks.read_output(spark, f"{scratch}/out/user-purchases-left-join").drop(sinks.BATCH)
+    want = enrichment.enriched_purchases_left(spark, d)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
