@@ -4,3 +4,10 @@ Each module holds one operator on a table of documents (``doc_id``, ``text`` and
 needed, ``source`` or ``lang``) and a function of ``(spark, data_dir)`` that applies it to
 the whole ``documents`` table of a folder.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Executors need not have this package installed: its functions travel with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
