@@ -128,6 +128,14 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.3) -> D
     return df.drop("_words", "_lines", "_full_lines")
 
 
+def cleaned_documents(docs: DataFrame) -> DataFrame:
+    """The documents that ``clean_lines`` keeps, with their ``text`` cleaned and all other columns as they were."""
+    judged = clean_lines(docs.select("text", F.struct(*docs.columns).alias("document")))
+    # A filter on the verdict would be pushed below the columns it is made of, and compute them all again.
+    kept = judged.select("document", F.explode(F.when(F.col("kept"), F.array("cleaned"))).alias("cleaned"))
+    return kept.select(*[F.col("cleaned").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-first quality figures and the verdict for every document."""
     return clean_lines(documents(spark, data_dir, "doc_id", "text")).select(
