@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logfold.llm.decontamination import without_leaks
 from logfold.llm.mixing import mix
-from logfold.llm.quality_rules import clean_lines
+from logfold.llm.quality_rules import cleaned_documents
 from logfold.llm.secret_scan import redacted
 from logfold.llm.simhash import without_near_duplicates
 from logfold.llm.tables import stored
@@ -26,8 +26,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove bad lines, and documents that are bad as a whole."""
-    judged = clean_lines(docs.select("text", F.struct(*docs.columns).alias("document"))).where("kept")
-    return _recounted(judged.select(F.col("document").withField("text", F.col("cleaned")).alias("document")).select("document.*"))
+    return _recounted(cleaned_documents(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
