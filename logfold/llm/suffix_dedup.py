@@ -69,6 +69,7 @@ def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 _ASKED = "bucket bigint, known boolean, docs binary, triggers binary, phrases binary"
+_ANSWERS = "part bigint, docs binary, phrases binary, open binary"
 _TOLD = "doc_id bigint, removed binary, open binary"
 
 
@@ -110,8 +111,12 @@ def _held(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], buckets: i
         yield from _questions(*map(np.concatenate, zip(*held)), buckets)
 
 
-def _answers(asked: pa.Table) -> pa.Table:
-    """What each document loses or has to look into more closely, from one bucket of the dictionary."""
+def _answers(asked: pa.Table, buckets: int) -> pa.Table:
+    """What documents lose or have to look into more closely, from one bucket of the dictionary.
+
+    Answers are packed by parts of the documents, so that their number of rows does not
+    grow with documents times buckets.
+    """
 
     def joined(column: str, kind: type, known: bool) -> np.ndarray:
         rows = asked.filter(pa.array([k == known for k in asked["known"].to_pylist()]))
@@ -134,11 +139,27 @@ def _answers(asked: pa.Table) -> pa.Table:
     keys = np.concatenate([phrase[lost], joined("phrases", np.uint64, True), phrase[open_]])
     kind = np.zeros(len(docs), bool)
     kind[len(docs) - len(open_) :] = True
+    part = docs % buckets
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(buckets + 1))
+    parts = np.flatnonzero(np.diff(cuts))
+    chosen = [order[cuts[p] : cuts[p + 1]] for p in parts]
+    packed = [pa.array([column[c].tobytes() for c in chosen], pa.binary()) for column in (docs, keys, kind)]
+    return pa.table([pa.array(parts, pa.int64()), *packed], names=["part", "docs", "phrases", "open"])
+
+
+def _per_document(answers: pa.Table) -> pa.Table:
+    """The answers to one part of the documents, as packed phrase hashes of each document."""
+    docs, keys, kind = (
+        np.frombuffer(b"".join(answers[column].to_pylist()), dtype)
+        for column, dtype in (("docs", np.int64), ("phrases", np.uint64), ("open", np.bool_))
+    )
     order = np.lexsort((kind, docs))
     docs, keys, kind = docs[order], keys[order], kind[order]
-    cuts = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1)) if len(docs) else np.zeros(0, np.int64)
-    ends = np.append(cuts[1:], len(docs)) if len(docs) else cuts
-    split = ends - np.concatenate([[0], np.cumsum(kind)])[ends] + np.concatenate([[0], np.cumsum(kind)])[cuts]
+    cuts = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
+    ends = np.append(cuts[1:], len(docs))
+    opened = np.concatenate([[0], np.cumsum(kind)])
+    split = ends - opened[ends] + opened[cuts]
     return pa.table(
         {
             "doc_id": pa.array(docs[cuts], pa.int64()),
@@ -148,16 +169,16 @@ def _answers(asked: pa.Table) -> pa.Table:
     )
 
 
-def _told(asked: DataFrame) -> DataFrame:
-    """Answers gathered per document, as lists of packed phrase hashes."""
-    told = asked.groupBy("bucket").applyInArrow(_answers, _TOLD)
-    return told.groupBy("doc_id").agg(F.collect_list("removed").alias("removed"), F.collect_list("open").alias("open"))
+def _told(asked: DataFrame, buckets: int) -> DataFrame:
+    """Answers gathered per document."""
+    answers = asked.groupBy("bucket").applyInArrow(lambda table: _answers(table, buckets), _ANSWERS)
+    return answers.groupBy("part").applyInArrow(_per_document, _TOLD)
 
 
 def _marked(text: np.ndarray, keys: np.ndarray, lists: pa.Array, row: int) -> np.ndarray:
     """Which of ``keys`` stand in the packed list of their text; ``row`` is the first text's row in ``lists``."""
     texts = int(text[-1]) + 1 if len(text) else 0
-    packed = [b"".join(x or ()) for x in lists.slice(row, texts).to_pylist()]
+    packed = [x or b"" for x in lists.slice(row, texts).to_pylist()]
     of = np.repeat(np.arange(len(packed)), [len(x) // 8 for x in packed]).astype(np.uint64)
     listed = np.frombuffer(b"".join(packed), np.uint64)
     salt = np.uint64(0x9E3779B97F4A7C15)
@@ -227,9 +248,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=names)
 
-    marks = stored(_told(docs.where("doc_id is not null").mapInArrow(ask_phrases, _ASKED)), "repeats")
-    open_docs = docs.join(marks.where(F.exists("open", lambda x: F.octet_length(x) > 0)), "doc_id")
-    windows = _told(open_docs.mapInArrow(ask_windows, _ASKED)).select("doc_id", F.col("removed").alias("windows"))
+    marks = stored(_told(docs.where("doc_id is not null").mapInArrow(ask_phrases, _ASKED), buckets), "repeats")
+    open_docs = docs.join(marks.where(F.octet_length("open") > 0), "doc_id")
+    windows = _told(open_docs.mapInArrow(ask_windows, _ASKED), buckets).select("doc_id", F.col("removed").alias("windows"))
     told = stored(marks.join(windows, "doc_id", "left"), "repeats")
     return docs.join(told, "doc_id", "left").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
