@@ -33,7 +33,15 @@ NULL_VALUE = "null_value"
 
 
 def parse_variant(value: Column) -> Column:
-    return F.try_parse_json(value)
+    """``value`` as a VARIANT, or null if it is not one complete JSON value.
+
+    The parser stops after the first value and ignores what follows. So the text is parsed
+    as the first element of an array that ends with the text's own hash: with anything
+    after the value, the hash is not the second element.
+    """
+    mark = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark, F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.variant_get(pair, "$[0]", "variant"))
 
 
 def is_object(value: Column, parsed: Column) -> Column:

@@ -18,11 +18,13 @@ repeated or retried merge changes nothing.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from logfold.session import fresh_folder
 
@@ -60,13 +62,19 @@ def create(table: DataFrame, path: str, keys: Sequence[str], through: int, parti
         .partitionBy(PART)
         .parquet(_data(path))
     )
-    _commit(spark, path, through, partitions)
+    schema = StructType([*table.schema.fields, StructField(THROUGH, LongType()), StructField(PART, IntegerType())])
+    _commit(spark, path, through, partitions, schema.json())
 
 
-def _commit(spark: SparkSession, path: str, through: int, partitions: int) -> None:
-    spark.createDataFrame([(through, partitions)], "through bigint, partitions int").write.mode("append").parquet(
-        _commits(path)
-    )
+def _commit(spark: SparkSession, path: str, through: int, partitions: int, schema: str) -> None:
+    row = spark.createDataFrame([(through, partitions, schema)], "through bigint, partitions int, schema string")
+    row.write.mode("append").parquet(_commits(path))
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows by the schema recorded with the table, which may hold no row yet."""
+    schema = spark.read.parquet(_commits(path)).select("schema").first()[0]
+    return spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(_data(path))
 
 
 def merged_through(spark: SparkSession, path: str) -> int | None:
@@ -84,7 +92,7 @@ def _state(spark: SparkSession, path: str) -> tuple[int | None, int | None]:
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows, without the bookkeeping columns."""
-    return spark.read.parquet(_data(path)).drop(PART, THROUGH)
+    return _stored(spark, path).drop(PART, THROUGH)
 
 
 def merge(
@@ -114,7 +122,7 @@ def merge(
     if high is None:
         return 0
 
-    stored = spark.read.parquet(_data(path))
+    stored = _stored(spark, path)
     # At most ``partitions`` rows: a proven bound, so it is broadcast.
     applied = stored.groupBy(PART).agg(F.max(THROUGH).alias("_applied"))
     fresh = (
@@ -143,7 +151,7 @@ def merge(
         .partitionBy(PART)
         .parquet(_data(path))
     )
-    _commit(spark, path, high, partitions)
+    _commit(spark, path, high, partitions, StructType(stored.schema.fields).json())
     return high
 
 

@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Disjoint item groups per sketch aggregate: the number of reducers that merge.
-DEFAULT_SALTS = 1024
+# Disjoint item groups per sketch aggregate: the number of reducers that merge. Tasks hash
+# these aggregates up to 128 groups and sort their rows beyond that.
+DEFAULT_SALTS = 64
 
 # Theta sketch size (log2 of nominal entries). A theta sketch is exact while it
 # holds fewer distinct values than its nominal size (16,384 here) and has a

@@ -193,6 +193,11 @@ def balances_as_of(spark: SparkSession, data_dir: str, cut: int | None = None) -
     return balance_table(valid(log.where(F.col("seq") <= F.lit(cut))))
 
 
+def balance_at_time(spark: SparkSession, data_dir: str, at: str = "2026-03-16T00:00:00Z") -> DataFrame:
+    """Balances at an instant of transaction time; late records count at their own time."""
+    return balance_table(ingest_transactions(spark, data_dir).where(F.col("event_time") <= F.lit(at).cast("timestamp")))
+
+
 def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statement by transaction time: day totals and the closing balance of each day."""
     days = (

@@ -12,7 +12,7 @@ the new color gains one (addition, ``sub`` 1); the update log carries both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.functions.records import long_be_bytes
@@ -130,6 +130,23 @@ def vote_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return deltas(accepted(votes), votes)
 
 
+def color_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per color at the end of each UTC day of arrival, colors that fell to zero kept.
+
+    Vote changes are summed per day first; only one row per day and color is then added up.
+    """
+    days = spark.read.parquet(f"{data_dir}/arrival_days.parquet").groupBy("day").agg(F.max("seq").alias("cut"))
+    ends = [(row["cut"], row["day"]) for row in days.orderBy("cut").collect()]
+    if not ends:
+        return spark.createDataFrame([], "day date, color string, count bigint")
+    passed = F.size(F.filter(F.array(*[F.lit(cut).cast("bigint") for cut, _ in ends]), lambda cut: cut < F.col("seq")))
+    changes = vote_deltas(spark, data_dir).groupBy("color", passed.alias("n")).agg(F.sum("delta").alias("delta"))
+    calendar = spark.createDataFrame([(n, day) for n, (_, day) in enumerate(ends)], "n int, day date")
+    grid = changes.groupBy("color").agg(F.min("n").alias("first")).join(calendar, F.col("first") <= F.col("n"))
+    total = F.sum(F.coalesce("delta", F.lit(0))).over(Window.partitionBy("color").orderBy("n"))
+    return grid.join(changes, ["color", "n"], "left").select("day", "color", total.cast("bigint").alias("count"))
+
+
 def color_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each color's count after every retraction and addition, in vote order."""
     votes = read_votes(spark, data_dir)

@@ -20,7 +20,7 @@ from logfold.functions.records import enriched_text
 from logfold.operators.asof import asof_lookup
 from logfold.operators.ordered import plan_buckets
 from logfold.plans.profiles import lookup_table
-from logfold.session import configure
+from logfold.session import configure, fresh_folder
 from logfold.sources.logs import PROFILE_LOG, PURCHASE_LOG, read_log, read_named_log
 
 EVENTS_PER_RANGE = 1_000_000
@@ -123,14 +123,25 @@ def purchase_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(table, on="user", how="left")
 
 
+def enrichment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival positions between the profile version that each purchase used and the purchase."""
+    purchases, profiles = read_inputs(spark, data_dir)
+    versions = profiles.withColumn("value", F.when(F.col("value").isNotNull(), F.col("seq").cast("string")))
+    used = F.when(F.col("found"), F.col("current").cast("bigint"))
+    looked_up = point_in_time(purchases, versions).select("seq", "key", used.alias("profile_seq"))
+    return looked_up.withColumn("lag", F.col("seq") - F.col("profile_seq"))
+
+
 def publish_enrichment(spark: SparkSession, purchase_log_path: str, profile_log_path: str, out_dir: str) -> None:
     """Batch job: append the inner join to user-purchases-join and the left join to user-purchases-left-join."""
     configure(spark)
     purchases = read_log(spark, purchase_log_path).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     profiles = read_log(spark, profile_log_path).where(F.col("key").isNotNull())
     left = left_enriched(point_in_time(purchases, profiles))
-    left.write.mode("append").parquet(f"{out_dir}/_enriched")
-    written = spark.read.parquet(f"{out_dir}/_enriched")
+    # A folder of its own per run: both outputs take this run's rows and no earlier ones.
+    run = fresh_folder(spark, "enriched")
+    left.write.parquet(run)
+    written = spark.read.schema(left.schema).parquet(run)
     written.drop("_matched").select("seq", "key", F.col("enriched").alias("value")).write.mode("append").parquet(
         f"{out_dir}/user-purchases-left-join"
     )
@@ -194,3 +205,12 @@ WHERE a.profile IS DISTINCT FROM l.profile"""
 PURCHASE_COUNTS_BY_USER_SQL = f"""WITH {_ASOF_SQL}
 SELECT u.key AS "user", CAST(count(*) AS BIGINT) AS purchases, any_value(l.profile) AS current_profile
 FROM pur u LEFT JOIN live l ON l.key = u.key GROUP BY u.key"""
+
+ENRICHMENT_LAG_SQL = """
+WITH pur AS (SELECT seq, key FROM purchase_log WHERE key IS NOT NULL AND value IS NOT NULL),
+prof AS (SELECT seq, key, value FROM profile_log WHERE key IS NOT NULL)
+SELECT pur.seq, pur.key,
+       CASE WHEN prof.value IS NOT NULL THEN prof.seq END AS profile_seq,
+       CASE WHEN prof.value IS NOT NULL THEN pur.seq - prof.seq END AS lag
+FROM pur ASOF LEFT JOIN prof ON pur.key = prof.key AND pur.seq > prof.seq
+"""

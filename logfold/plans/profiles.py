@@ -59,6 +59,20 @@ def profiles_as_of(spark: SparkSession, data_dir: str, cut: int | None = None) -
     return lookup_table(profiles.where(F.col("seq") <= F.lit(cut)))
 
 
+def profile_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per field and value shape (pair, no_value, bare, empty) found in profile text."""
+    part = F.col("part")
+    name = F.rtrim(F.substring_index(part, "=", 1))
+    shape = (
+        F.when(part == "", "empty").when(~part.contains("="), "bare").when(part.endswith("=") & (F.instr(part, "=") == F.length(part)), "no_value").otherwise("pair")
+    )
+    found = F.transform(F.split("value", ","), lambda p: F.trim(p))
+    parts = read_profiles(spark, data_dir).where("key is not null and value is not null")
+    parts = parts.select(F.explode(F.array_distinct(found)).alias("part"), "seq")
+    fields = parts.select("seq", F.when(shape.isin("empty", "bare"), "").otherwise(name).alias("field"), shape.alias("shape"))
+    return fields.distinct().groupBy("field", "shape").agg(F.count("*").alias("records"))
+
+
 def live_profiles_merge(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
     """Apply profile changes after ``cut`` (deletes included) to a stored table built as of ``cut``.
 

@@ -97,6 +97,17 @@ def word_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.groupBy(F.to_date("produced_at").alias("day"), "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def trending_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words of each UTC day whose use rose most against the day before; ties by word."""
+    counts = word_counts_by_day(spark, data_dir)
+    before = counts.select(F.date_add("day", 1).alias("day"), "word", F.col("count").alias("before"))
+    rises = counts.join(before, ["day", "word"], "left").join(before.select("day").distinct(), "day", "left_semi")
+    rises = rises.withColumn("rise", F.col("count") - F.coalesce("before", F.lit(0))).where("rise > 0")
+    order = Window.partitionBy("day").orderBy(F.desc("rise"), "word")
+    ranked_rises = rises.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked_rises.select("day", "rank", "word", "count", "rise")
+
+
 def export_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final word counts in the shape of the word-count output log."""
     return count_records(word_count(spark, data_dir))

@@ -34,31 +34,9 @@ def log_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# A log stored in at most this many splits is small: re-spreading it over the
-# cores costs a shuffle of a few files at most. Larger logs are read as stored.
-SMALL_LOG_SPLITS = 16
-# A small log is spread to at most this many partitions per stored split.
-SPREAD_FACTOR = 16
-
-
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a keyed log with the declared schema (no inference).
-
-    A small log (a handful of splits, fewer than the session has cores) is
-    spread over more partitions first, so CPU-heavy parsing and splitting run in
-    parallel instead of in one task per file. A large log already has enough
-    splits and is read as stored: no extra shuffle.
-    """
-    log = spark.read.schema(LOG_SCHEMA).parquet(path)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = log.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) read the log as stored.
-        return log
-    if splits <= SMALL_LOG_SPLITS and splits < cores:
-        return log.repartition(min(cores, splits * SPREAD_FACTOR))
-    return log
+    """Read a keyed log as stored, with the declared schema (no inference)."""
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
 def read_named_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,13 +66,11 @@ def stream_log(
     ``max_bytes_per_trigger`` bytes (at least one).
     """
     reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     elif max_bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    return reader.load(folder)
+    return reader.load(folder if name is None else f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def seq_range(log: DataFrame, seq: str = "seq") -> tuple[int | None, int | None, int]:

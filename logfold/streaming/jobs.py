@@ -145,6 +145,7 @@ def _color_update_writer(output: str):
 
     def write(deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
+        deltas = deltas.where("delta <> 0")
         deltas.persist()
         try:
             # Every executed batch writes all colors' counts, and a failed batch is
@@ -271,7 +272,7 @@ def run_enrichment_stream(
     _prepare(spark)
     if profile_source is None and purchase_name and profile_name:
         records = stream_log(spark, source, f"{{{purchase_name},{profile_name}}}", max_files_per_trigger)
-        side = F.when(F.col("_metadata.file_name").startswith(profile_name), 0).otherwise(1)
+        side = F.when(F.col("_metadata.file_path").rlike(rf"/{profile_name}[^/]*\.parquet(/[^/]*)?$"), 0).otherwise(1)
         tagged = records.select("seq", side.alias("side"), "key", "value")
         both = tagged.where(F.col("key").isNotNull() & ((F.col("side") == 0) | F.col("value").isNotNull()))
     else:

@@ -28,33 +28,22 @@ def _collect(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
 
 
-# Word counts: state (count, last_seq, last_pos); rows (seq, pos, word).
-WORD_STATE = "count long, last_seq long, last_pos int"
+# Word counts: state (count); rows (seq, pos, word). Rows that arrive late count on from the state.
+WORD_STATE = "count long"
 WORD_OUT = "seq long, pos int, word string, count long"
 
 
-def _after(seq: np.ndarray, sub: np.ndarray, last_seq, last_sub) -> np.ndarray:
-    """Rows strictly after position (last_seq, last_sub); all rows when nothing was applied."""
-    if last_seq is None:
-        return np.ones(len(seq), dtype=bool)
-    return (seq > last_seq) | ((seq == last_seq) & (sub > last_sub))
-
-
 def running_word_counts(key, chunks, state):
     rows = _collect(chunks)
     if rows.empty:
         return
-    count, last_seq, last_pos = state.get if state.exists else (0, None, None)
+    count = state.get[0] if state.exists else 0
     seq = rows["seq"].to_numpy(dtype="int64")
     pos = rows["pos"].to_numpy(dtype="int32")
     order = np.lexsort((pos, seq))
     seq, pos = seq[order], pos[order]
-    keep = _after(seq, pos, last_seq, last_pos)
-    seq, pos = seq[keep], pos[keep]
-    if len(seq) == 0:
-        return
     counts = count + np.arange(1, len(seq) + 1, dtype="int64")
-    state.update((int(counts[-1]), int(seq[-1]), int(pos[-1])))
+    state.update((int(counts[-1]),))
     yield pd.DataFrame({"seq": seq, "pos": pos, "word": key[0], "count": counts})
 
 
@@ -73,8 +62,11 @@ def vote_changes(key, chunks, state):
     seq = seq[order]
     new = rows["color"].to_numpy(dtype=object)[order]
     if last_seq is not None:
-        keep = seq > last_seq
-        seq, new = seq[keep], new[keep]
+        # A late vote changes no count, but its color has received a vote and needs a row.
+        late = seq <= last_seq
+        if late.any():
+            yield pd.DataFrame({"seq": seq[late], "sub": np.int32(1), "color": new[late], "delta": np.int32(0)})
+        seq, new = seq[~late], new[~late]
     if len(seq) == 0:
         return
     previous = np.concatenate([np.array([color], dtype=object), new[:-1]])
@@ -90,32 +82,8 @@ def vote_changes(key, chunks, state):
     )
 
 
-# Color counts: state (count, last_seq, last_sub); rows are deltas.
-COLOR_STATE = "count long, last_seq long, last_sub int"
-COLOR_OUT = "seq long, sub int, color string, count long"
-
-
-def running_color_counts(key, chunks, state):
-    rows = _collect(chunks)
-    if rows.empty:
-        return
-    count, last_seq, last_sub = state.get if state.exists else (0, None, None)
-    seq = rows["seq"].to_numpy(dtype="int64")
-    sub = rows["sub"].to_numpy(dtype="int32")
-    delta = rows["delta"].to_numpy(dtype="int64")
-    order = np.lexsort((sub, seq))
-    seq, sub, delta = seq[order], sub[order], delta[order]
-    keep = _after(seq, sub, last_seq, last_sub)
-    seq, sub, delta = seq[keep], sub[keep], delta[keep]
-    if len(seq) == 0:
-        return
-    counts = count + np.cumsum(delta)
-    state.update((int(counts[-1]), int(seq[-1]), int(sub[-1])))
-    yield pd.DataFrame({"seq": seq, "sub": sub, "color": key[0], "count": counts})
-
-
-# Balances: state (count, balance, latest_ms, last_seq); rows (seq, account, amount, event_ms).
-BALANCE_STATE = "count long, balance long, latest_ms long, last_seq long"
+# Balances: state (count, balance, latest_ms), which late rows add to; rows (seq, account, amount, event_ms).
+BALANCE_STATE = "count long, balance long, latest_ms long"
 BALANCE_OUT = "seq long, account string, transaction_count long, balance long, last_updated_ms long"
 
 
@@ -123,22 +91,17 @@ def running_balances(key, chunks, state):
     rows = _collect(chunks)
     if rows.empty:
         return
-    count, balance, latest, last_seq = state.get if state.exists else (0, 0, 0, None)
+    count, balance, latest = state.get if state.exists else (0, 0, 0)
     seq = rows["seq"].to_numpy(dtype="int64")
     order = np.argsort(seq, kind="stable")
     seq = seq[order]
     amount = rows["amount"].to_numpy(dtype="int64")[order]
     event_ms = rows["event_ms"].to_numpy(dtype="int64")[order]
-    if last_seq is not None:
-        keep = seq > last_seq
-        seq, amount, event_ms = seq[keep], amount[keep], event_ms[keep]
-    if len(seq) == 0:
-        return
     counts = count + np.arange(1, len(seq) + 1, dtype="int64")
     balances = balance + np.cumsum(amount)
     # The state starts at the epoch, so the latest time is never before it.
     latests = np.maximum.accumulate(np.maximum(event_ms, latest))
-    state.update((int(counts[-1]), int(balances[-1]), int(latests[-1]), int(seq[-1])))
+    state.update((int(counts[-1]), int(balances[-1]), int(latests[-1])))
     yield pd.DataFrame(
         {"seq": seq, "account": key[0], "transaction_count": counts, "balance": balances, "last_updated_ms": latests}
     )

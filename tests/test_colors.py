@@ -66,3 +66,13 @@ def test_counts_sum_to_users_and_deltas_sum_to_counts(spark):
     assert sums == counts
     switches = sum(r.switches for r in colors.vote_transitions(spark, d).collect())
     assert switches == colors.staged_votes(spark, d).count() - users
+
+
+def test_counts_by_day_keep_colors_at_zero(spark, scratch):
+    import datetime as dt
+
+    write_log(spark, scratch, "vote_log", [(2, None, "ann,red"), (5, None, "ann,blue"), (6, None, "bo,blue")])
+    days = [(1, dt.date(2026, 3, 1)), (3, dt.date(2026, 3, 2)), (4, dt.date(2026, 3, 3)), (7, dt.date(2026, 3, 4))]
+    spark.createDataFrame(days, "seq bigint, day date").write.parquet(f"{scratch}/arrival_days.parquet")
+    got = sorted((r.day.day, r.color, r["count"]) for r in colors.color_counts_by_day(spark, scratch).collect())
+    assert got == [(2, "red", 1), (3, "red", 1), (4, "blue", 2), (4, "red", 0)]

@@ -62,3 +62,13 @@ def test_hourly_drops_sum_to_the_summary(spark):
         hourly[(r.log, r.reason)] = hourly.get((r.log, r.reason), 0) + r.records
     assert hourly == summary
     assert isinstance(next(iter(quality.dropped_records_by_hour(spark, d).collect())).hour, dt.datetime)
+
+
+def test_text_after_a_json_value_is_rejected(spark):
+    from pyspark.sql import functions as F
+
+    from logfold.functions.transactions import parse_variant
+
+    texts = ['{"a": 1}', ' {"a": 1} ', "{}", '{"a": 1} xyz', '{"a": 1}}', '{"a": 1}{"b": 2}', '{"a": 1}], [2', "{", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_variant(F.col("t")).isNotNull().alias("ok"))
+    assert {r.t for r in rows.collect() if r.ok} == set(texts[:3])

@@ -14,11 +14,12 @@ def lines_dir(spark, scratch, values):
 
 
 def test_updates_carry_across_lines(spark, scratch):
-    d = lines_dir(spark, scratch, ["testing Event Logs", "testing Event again"])
+    d = lines_dir(spark, scratch, ["Rain rain, go", "", "go home Rain"])
     got = [tuple(r) for r in words.word_count_updates(spark, d).orderBy("seq", "pos").collect()]
     assert got == [
-        (1, 0, "testing", 1), (1, 1, "event", 1), (1, 2, "logs", 1),
-        (2, 0, "testing", 2), (2, 1, "event", 2), (2, 2, "again", 1),
+        (1, 0, "rain", 1), (1, 1, "rain,", 1), (1, 2, "go", 1),
+        (2, 0, "", 1),
+        (3, 0, "go", 2), (3, 1, "home", 1), (3, 2, "rain", 2),
     ]
 
 
