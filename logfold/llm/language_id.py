@@ -40,7 +40,7 @@ def subword_counts(text: str, rows: int = ROWS) -> np.ndarray:
 
 
 def train(
-    shares: np.ndarray, labels: np.ndarray, classes: int, epochs: int = 60, rate: float = 20.0, seed: int = 7
+    shares: np.ndarray, labels: np.ndarray, classes: int, rate: float = 20.0, seed: int = 7
 ) -> tuple[np.ndarray, np.ndarray]:
     """(scores per subword row, bias) of a softmax over averaged embeddings, by stochastic gradient descent.
 
@@ -52,6 +52,7 @@ def train(
     weights = random.normal(0, 0.1, (WIDTH, classes)).astype(np.float32)
     bias = np.zeros(classes, np.float32)
     wanted = np.eye(classes, dtype=np.float32)[labels]
+    epochs = max(60, 40_000 // len(labels))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for part in np.array_split(random.permutation(len(labels)), max(1, len(labels) // 32)):
