@@ -112,14 +112,16 @@ def solve(sums: np.ndarray) -> np.ndarray:
 
 
 def isotonic(good: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Non-decreasing share of ``good`` per bin, by pooling neighbours that fall; empty bins take the one below."""
+    """Non-decreasing share of ``good`` per bin, by pooling neighbours that fall; empty bins lie between their neighbours."""
+    seen = np.flatnonzero(total)
     pools: list[list[float]] = []
-    for g, n in zip(good, total):
+    for g, n in zip(good[seen], total[seen]):
         pools.append([g, n, 1])
-        while len(pools) > 1 and (not pools[-1][1] or pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]):
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
-    return np.concatenate([np.full(int(k), g / n if n else 0.5) for g, n, k in pools])
+    shares = np.concatenate([np.full(int(k), g / n) for g, n, k in pools])
+    return np.interp(np.arange(len(total)), seen, shares)
 
 
 def _binned(scores: np.ndarray) -> np.ndarray:
