@@ -12,6 +12,7 @@ however large the collection is.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,6 +85,15 @@ def _pairs(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (before * ENTRIES + flat)[inside], sizes
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """64-bit ``counts`` compressed, all their low bytes first: most counts are small."""
+    return zlib.compress(counts.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row of counts per first token, and the group of tasks this one belongs to."""
     counts = np.zeros(ENTRIES * ENTRIES, np.int64)
@@ -93,14 +103,14 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = counts.reshape(ENTRIES, ENTRIES)
     rows = np.flatnonzero(counts.any(1))
     group = pa.array(np.full(len(rows), TaskContext.get().partitionId() // 64, np.int64))
-    packed = pa.array([counts[row].tobytes() for row in rows], pa.binary())
-    yield pa.RecordBatch.from_arrays([pa.array(rows), group, packed], names=["row", "tasks", "counts"])
+    sent = pa.array([packed(counts[row]) for row in rows], pa.binary())
+    yield pa.RecordBatch.from_arrays([pa.array(rows), group, sent], names=["row", "tasks", "counts"])
 
 
 def _summed(group: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(c, np.int64) for c in group["counts"]], axis=0, dtype=np.int64)
+    total = np.sum([unpacked(c) for c in group["counts"]], axis=0, dtype=np.int64)
     first = group.iloc[:1].copy()
-    first["counts"] = [total.tobytes()]
+    first["counts"] = [packed(total)]
     return first
 
 
@@ -111,7 +121,7 @@ def bigram_counts(tokens: DataFrame) -> np.ndarray:
     counts = counts.groupBy("row", "tasks").applyInPandas(_summed, schema)
     table = np.zeros((ENTRIES, ENTRIES))
     for row in counts.groupBy("row").applyInPandas(_summed, schema).toLocalIterator():
-        table[row["row"]] = np.frombuffer(row["counts"], np.int64)
+        table[row["row"]] = unpacked(row["counts"])
     return table
 
 

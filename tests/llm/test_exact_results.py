@@ -129,3 +129,9 @@ def test_languages_and_quality_are_learned(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id bigint, quality int")
     scores = quality_model.score_quality(documents(spark, texts), labels).where("doc_id >= 120").collect()
     assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in scores)
+
+
+def test_packed_counts_come_back_unchanged():
+    counts = np.random.default_rng(3).poisson(0.3, 2048)
+    counts[[0, 7]] = 1 << 40, 255
+    assert (cross_entropy.unpacked(cross_entropy.packed(counts)) == counts).all()
