@@ -7,7 +7,9 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
-from logfold.llm import disclosure, language_id, mixing, quality_model, quality_rules, secret_scan, simhash, suffix_dedup
+from logfold.llm import (
+    cross_entropy, disclosure, language_id, mixing, quality_model, quality_rules, secret_scan, simhash, suffix_dedup,
+)
 from logfold.llm.components import components
 from texts import documents, prose
 
