@@ -20,7 +20,7 @@ storage root, and return its final output as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from logfold.functions.records import balance_json, long_be_bytes
 from logfold.plans import balances, colors, words
 from logfold.operators.ordered import plan_buckets, running_folds
-from logfold.plans.enrichment import MATCHED
+from logfold.plans.enrichment import left_enriched, point_in_time
 from logfold.session import configure, fresh_folder
 from logfold.sources.logs import LINE_LOG, PROFILE_LOG, PURCHASE_LOG, TXN_LOG, VOTE_LOG, stream_log
 from logfold.streaming import sinks, state
@@ -261,13 +261,10 @@ def run_enrichment_stream(
 ) -> list[StreamingQuery]:
     """Purchases enriched from the live profile changelog, to the inner and left join logs.
 
-    Both logs feed one stream tagged by side; each user's current profile is
-    kept in state and removed by a delete, and records are applied in ``seq``
-    order within a micro-batch. When both logs live in one folder they are read
-    by a single file source, so every micro-batch is a prefix of both logs in
-    file arrival order and results match the batch join for any batch size.
-    Logs in two folders (``profile_source``) are read by two sources, which cut
-    their micro-batches independently.
+    Purchases and profile records may arrive in any order and in any micro-batches. Each
+    batch is added to the records kept so far; then its purchases are looked up among
+    them, and so are earlier purchases that one of its profile records comes before. A
+    purchase looked up again is written again: ``final_enrichment`` reads its last row.
     """
     _prepare(spark)
     if profile_source is None and purchase_name and profile_name:
@@ -285,24 +282,43 @@ def run_enrichment_stream(
         both = purchases.select("seq", F.lit(1).alias("side"), "key", "value").unionByName(
             profiles.select("seq", F.lit(0).alias("side"), "key", "value")
         )
-    enriched = _stateful(both, ["key"], state.enrich_purchases, state.ENRICH_OUT, state.PROFILE_STATE)
-    matched = F.col("found") & F.col("profile").isNotNull()
-    out = enriched.select(
-        "seq", "key",
-        F.when(matched, F.concat(F.lit("Purchase="), "purchase", F.lit(",UserInfo=["), "profile", F.lit("]")))
-        .otherwise(F.concat(F.lit("Purchase="), "purchase", F.lit(",UserInfo=null")))
-        .alias("enriched"),
-        F.when(matched, F.lit(MATCHED)).alias("_matched"),
-    )
-    writer = sinks.fan_out_writer(
+    return [_start(both, "append", _enrichment_writer(output), checkpoint, "enrichment", once)]
+
+
+def _enrichment_writer(output: str):
+    records_path = f"{output}/_records"
+    write_outputs = sinks.fan_out_writer(
         {
-            f"{output}/user-purchases-left-join": lambda df: df.select("seq", "key", "enriched"),
-            f"{output}/user-purchases-join": lambda df: df.where(F.col("_matched").isNotNull()).select(
-                "seq", "key", "enriched"
+            f"{output}/user-purchases-left-join": lambda df: df.drop("_matched"),
+            # A null text takes back what an earlier batch may have written for the purchase.
+            f"{output}/user-purchases-join": lambda df: df.select(
+                "seq", "key", F.when(F.col("_matched"), F.col("enriched")).alias("enriched")
             ),
         }
     )
-    return [_start(out, "append", writer, checkpoint, "enrichment", once)]
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(records, records_path, batch_id)
+        kept = sinks.read_output(records.sparkSession, records_path, "seq bigint, side int, key string, value string")
+        purchases, profiles = kept.where("side = 1"), kept.where("side = 0")
+        arrived = F.col(sinks.BATCH) == batch_id
+        changed = profiles.where(arrived).groupBy("key").agg(F.min("seq").alias("_since"))
+        due = purchases.join(changed, "key").where("seq > _since").select("key", "seq")
+        due = due.unionByName(purchases.where(arrived).select("key", "seq")).distinct()
+        purchases = purchases.join(due, ["key", "seq"], "left_semi")
+        profiles = profiles.join(due, "key", "left_semi")
+        write_outputs(left_enriched(point_in_time(purchases, profiles)), batch_id)
+
+    return write
+
+
+def final_enrichment(spark: SparkSession, log_path: str) -> DataFrame:
+    """The enriched purchases of one output log: of each purchase, what the last batch that looked it up wrote."""
+    updates = sinks.read_output(spark, log_path, "seq bigint, key string, enriched string")
+    last = F.max(sinks.BATCH).over(Window.partitionBy("seq"))
+    return updates.withColumn("_last", last).where(
+        (F.col(sinks.BATCH) == F.col("_last")) & F.col("enriched").isNotNull()
+    ).drop("_last", sinks.BATCH)
 
 
 # ---------------------------------------------------------------- runs over one data set
@@ -359,6 +375,4 @@ def hourly_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases enriched from the live profile changelog by a streaming job; the left output."""
     out = _run_once(spark, run_enrichment_stream, data_dir, "enrichment_stream")
-    return sinks.read_output(spark, f"{out}/user-purchases-left-join", "seq bigint, key string, enriched string").drop(
-        sinks.BATCH
-    )
+    return final_enrichment(spark, f"{out}/user-purchases-left-join")

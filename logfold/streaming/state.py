@@ -105,44 +105,3 @@ def running_balances(key, chunks, state):
     yield pd.DataFrame(
         {"seq": seq, "account": key[0], "transaction_count": counts, "balance": balances, "last_updated_ms": latests}
     )
-
-
-# Enrichment: state (present, profile, last_seq); rows (seq, side, key, value) with side 0 = profile, 1 = purchase.
-PROFILE_STATE = "present boolean, profile string, last_seq long"
-ENRICH_OUT = "seq long, key string, purchase string, found boolean, profile string"
-
-
-def enrich_purchases(key, chunks, state):
-    rows = _collect(chunks)
-    if rows.empty:
-        return
-    present, profile, last_seq = state.get if state.exists else (False, None, None)
-    # At an equal position the purchase comes first: only earlier profile records apply.
-    rows = rows.sort_values(["seq", "side"], ascending=[True, False], kind="stable")
-    is_change = (rows["side"] == 0).to_numpy()
-    if last_seq is not None:
-        stale = is_change & (rows["seq"].to_numpy() <= last_seq)
-        rows, is_change = rows[~stale], is_change[~stale]
-    if rows.empty:
-        return
-    idx = np.where(is_change, np.arange(len(rows)), -1)
-    last_change = np.maximum.accumulate(idx)
-    values = rows["value"].to_numpy(dtype=object)
-    purchases = ~is_change
-    source = last_change[purchases]
-    found = np.where(source >= 0, True, bool(present))
-    current = np.where(source >= 0, values[np.maximum(source, 0)], profile)
-    current = np.array([None if not f else c for f, c in zip(found, current)], dtype=object)
-    if is_change.any():
-        last = int(np.flatnonzero(is_change)[-1])
-        state.update((True, values[last], int(rows["seq"].iloc[last])))
-    if purchases.any():
-        yield pd.DataFrame(
-            {
-                "seq": rows["seq"].to_numpy()[purchases],
-                "key": key[0],
-                "purchase": values[purchases],
-                "found": found,
-                "profile": current,
-            }
-        )

@@ -156,9 +156,9 @@ def test_enrichment_stream_matches_batch_when_batches_follow_seq(spark, scratch)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run(jobs.run_enrichment_stream(spark, pdir, out, ckpt, purchase_name=None, profile_name=None, profile_source=udir))
     run(jobs.run_enrichment_stream(spark, pdir, out, ckpt, purchase_name=None, profile_name=None, profile_source=udir))
-    left = sorted(map(tuple, sinks.read_output(spark, f"{out}/user-purchases-left-join").drop(sinks.BATCH).collect()))
+    left = sorted(map(tuple, jobs.final_enrichment(spark, f"{out}/user-purchases-left-join").collect()))
     assert left == LEFT
-    inner = sorted(map(tuple, sinks.read_output(spark, f"{out}/user-purchases-join").drop(sinks.BATCH).collect()))
+    inner = sorted(map(tuple, jobs.final_enrichment(spark, f"{out}/user-purchases-join").collect()))
     assert inner == [r for r in LEFT if not r[2].endswith("UserInfo=null")]
 
 
@@ -177,7 +177,28 @@ def test_enrichment_stream_over_one_folder_in_many_batches(spark, scratch):
         os.utime(target, (1_700_000_000 + n, 1_700_000_000 + n))
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run(jobs.run_enrichment_stream(spark, folder, out, ckpt, max_files_per_trigger=2))
-    left = sorted(map(tuple, sinks.read_output(spark, f"{out}/user-purchases-left-join").drop(sinks.BATCH).collect()))
+    left = sorted(map(tuple, jobs.final_enrichment(spark, f"{out}/user-purchases-left-join").collect()))
     assert left == LEFT
     batches = sinks.read_output(spark, f"{out}/user-purchases-left-join").select(sinks.BATCH).distinct().count()
     assert batches > 1
+
+
+def test_enrichment_stream_in_any_order_of_arrival(spark, scratch):
+    from test_enrichment import EVENTS, LEFT
+
+    # Purchases arrive first; their users' profiles follow, the latest before the earlier ones.
+    purchases = [e for e in EVENTS if e[1] != "user"]
+    changes = sorted((e for e in EVENTS if e[1] == "user"), reverse=True)
+    half = len(changes) // 2
+    folder, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(folder)
+    for n, (name, events) in enumerate(
+        [("purchase_log", purchases), ("profile_log", changes[:half]), ("profile_log", changes[half:])]
+    ):
+        (path,) = write_log_files(spark, os.path.join(scratch, f"f{n}"), [(s, k, v) for s, _, k, v in events], 1)
+        shutil.copy(path, os.path.join(folder, f"{name}-{n}.parquet"))
+        run(jobs.run_enrichment_stream(spark, folder, out, ckpt))
+    left = sorted(map(tuple, jobs.final_enrichment(spark, f"{out}/user-purchases-left-join").collect()))
+    assert left == LEFT
+    inner = sorted(map(tuple, jobs.final_enrichment(spark, f"{out}/user-purchases-join").collect()))
+    assert inner == [r for r in LEFT if not r[2].endswith("UserInfo=null")]
