@@ -3,8 +3,7 @@
 Spark hands each function one key's new rows of a micro-batch (in chunks, in no
 particular order) and the key's stored state. Each function sorts the rows by
 their log position, folds them into the state with numpy, emits one
-row per input row, and stores the new state. Rows at or below the position the
-state has already applied are skipped, so a record never overrides a newer one.
+row per input row, and stores the new state.
 """
 
 from __future__ import annotations
