@@ -21,7 +21,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from logfold.plans import balances, colors, enrichment, words
+from logfold.plans import balances, colors, enrichment, profiles, words
 from logfold.session import configure
 from logfold.streaming import jobs
 
@@ -39,6 +39,10 @@ PUBLISHERS = {
     "publish-word-counts": words.publish_word_counts,
     "publish-color-counts": colors.publish_color_counts,
     "publish-balances": balances.publish_balances,
+    "publish-word-count-updates": words.publish_word_count_updates,
+    "publish-color-count-updates": colors.publish_color_count_updates,
+    "publish-balance-updates": balances.publish_balance_updates,
+    "publish-profiles": profiles.publish_profiles,
 }
 
 

@@ -1,43 +1,51 @@
-"""Keyed tables stored as Parquet and updated in place by incremental merges.
+"""Keyed tables stored as Parquet and updated by incremental merges.
 
 A stored table lives in one folder:
 
-- ``data/``: the rows, hash-partitioned on the key into a fixed number of
-  folders (``_part=N``). Every row carries ``_through``: the largest log
-  position already applied to its partition.
-- ``commits/``: one row per merge with the largest position it applied, and the
-  table's number of hash partitions (fixed when the table is created).
-
-A merge reads only log records after the last commit, aggregates them per key,
-and rewrites only the partitions that received changes (dynamic partition
-overwrite); unchanged partitions are not touched. Each partition's ``_through``
-guards against a merge that failed between rewriting partitions and writing
-its commit: re-running it skips records a partition has already applied, so a
-repeated or retried merge changes nothing.
+- ``data/_version=V/_part=N/``: the rows of hash partition ``N`` as version ``V`` wrote them.
+- ``commits/``: one row per version with the largest log position it applied, the number of
+  hash partitions (fixed when the table is created), the partitions it wrote and the schema.
+- ``rejects/_version=V/``: log records that version ``V`` could not apply.
+
+A merge reads only log records after the last commit, aggregates them per key, and writes
+only the partitions that received changes, as a new version. Its commit row makes them
+visible all at once: a merge that fails before it leaves the table as it was, and the next
+merge takes the same version number and replaces what was left behind. Earlier versions of
+a partition stay on storage for readers that started before the merge.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from logfold.session import fresh_folder
+from logfold.session import fresh_folder, storage_root
 
 PART = "_part"
-THROUGH = "_through"
+VERSION = "_version"
+
+# Rows of one hash partition when the table is created, and the fewest partitions.
+ROWS_PER_PARTITION = 1_000_000
+MIN_PARTITIONS = 8
 
+COMMIT_SCHEMA = "version int, through bigint, partitions int, written array<int>, schema string"
 
-def _data(path: str) -> str:
-    return f"{path}/data"
 
+@dataclass(frozen=True)
+class Committed:
+    """The last committed state of a stored table."""
 
-def _commits(path: str) -> str:
-    return f"{path}/commits"
+    version: int
+    through: int
+    versions: list[int]
+    schema: StructType
 
 
 def partition_of(keys: Sequence[str], partitions: int) -> Column:
@@ -47,112 +55,121 @@ def partition_of(keys: Sequence[str], partitions: int) -> Column:
 def create(table: DataFrame, path: str, keys: Sequence[str], through: int, partitions: int | None = None) -> None:
     """Store ``table`` (one row per key) as of log position ``through``.
 
-    ``partitions`` (default: the session's shuffle partitions) is the number of
-    hash partitions a merge can rewrite one by one; it is recorded with the
-    table and used by every later merge.
+    ``partitions`` is the number of hash partitions a merge can rewrite one by one (by
+    default about a million rows each); it is recorded with the table and used by every
+    later merge.
     """
-    spark = table.sparkSession
+    storage_root(table.sparkSession)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        table.withColumn(PART, partition_of(keys, partitions))
-        .withColumn(THROUGH, F.lit(through).cast("bigint"))
-        .repartition(PART)
-        .write.mode("overwrite")
-        .partitionBy(PART)
-        .parquet(_data(path))
-    )
-    schema = StructType([*table.schema.fields, StructField(THROUGH, LongType()), StructField(PART, IntegerType())])
-    _commit(spark, path, through, partitions, schema.json())
+        table = table.checkpoint(eager=True)
+        partitions = max(MIN_PARTITIONS, math.ceil(table.count() / ROWS_PER_PARTITION))
+    _write_version(table.withColumn(PART, partition_of(keys, partitions)), path, 0)
+    _commit(table.sparkSession, path, 0, through, partitions, list(range(partitions)), table.schema)
 
 
-def _commit(spark: SparkSession, path: str, through: int, partitions: int, schema: str) -> None:
-    row = spark.createDataFrame([(through, partitions, schema)], "through bigint, partitions int, schema string")
-    row.write.mode("append").parquet(_commits(path))
+def _write_version(rows: DataFrame, path: str, version: int) -> None:
+    # One writer per partition folder keeps the files few and large.
+    rows.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(f"{path}/data/{VERSION}={version}")
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows by the schema recorded with the table, which may hold no row yet."""
-    schema = spark.read.parquet(_commits(path)).select("schema").first()[0]
-    return spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(_data(path))
+def _commit(
+    spark: SparkSession, path: str, version: int, through: int, partitions: int, written: list[int], schema: StructType
+) -> None:
+    row = spark.createDataFrame([(version, through, partitions, written, schema.json())], COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def merged_through(spark: SparkSession, path: str) -> int | None:
-    """Largest log position applied by a committed merge, or None for no table."""
-    return _state(spark, path)[0]
+def _committed(spark: SparkSession, path: str) -> Committed | None:
+    """The table's last commit, with the version that last wrote each hash partition."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = commits.orderBy(F.desc("version")).first()
+    # One row per hash partition, whose number is fixed with the table.
+    newest = commits.select("version", F.explode("written").alias("part")).groupBy("part").agg(F.max("version").alias("v"))
+    versions = [row["v"] for row in newest.orderBy("part").collect()]
+    return Committed(last["version"], last["through"], versions, StructType.fromJson(json.loads(last["schema"])))
 
 
-def _state(spark: SparkSession, path: str) -> tuple[int | None, int | None]:
-    try:
-        row = spark.read.parquet(_commits(path)).agg(F.max("through"), F.max("partitions")).first()
-    except AnalysisException:
-        return None, None
-    return row[0], row[1]
+def _stored(spark: SparkSession, path: str, committed: Committed) -> DataFrame:
+    """The rows of each hash partition's last committed version; other versions' files are not read."""
+    schema = StructType([*committed.schema.fields, StructField(VERSION, IntegerType()), StructField(PART, IntegerType())])
+    rows = spark.read.schema(schema).parquet(f"{path}/data")
+    return rows.where(F.col(VERSION) == F.lit(committed.versions)[F.col(PART)]).drop(VERSION)
+
+
+def merged_through(spark: SparkSession, path: str) -> int | None:
+    """Largest log position applied by a committed merge, or None for no table."""
+    committed = _committed(spark, path)
+    return committed and committed.through
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows, without the bookkeeping columns."""
-    return _stored(spark, path).drop(PART, THROUGH)
+    """The stored rows."""
+    committed = _committed(spark, path)
+    if committed is None:
+        raise ValueError(f"no stored table at {path}")
+    return _stored(spark, path, committed).drop(PART)
 
 
 def merge(
     spark: SparkSession,
     path: str,
-    records: DataFrame,
+    log: DataFrame,
     keys: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
+    changes: Callable[[DataFrame], DataFrame],
     combine: Callable[[Callable[[str], Column], Callable[[str], Column]], list[Column]],
-    seq: str = "seq",
+    rejects: Callable[[DataFrame], DataFrame] | None = None,
+    live: Column | None = None,
 ) -> int:
-    """Apply the ``records`` after the last commit to the stored table.
-
-    ``records`` are keyed rows with a ``seq`` (the key columns present).
-    ``summarize`` turns the new records into one change row per key (key
-    columns plus change columns). ``combine(old, change)`` gives the value
-    columns of the merged row; ``old(name)`` is a column of the stored row (null
-    for a new key) and ``change(name)`` a column of the change row (null for an
-    untouched key of a rewritten partition). Returns the largest position merged,
-    or 0 when there was nothing new to merge.
+    """Apply the records of ``log`` after the last commit to the stored table.
+
+    ``changes`` turns new log records into one change row per key (key columns plus change
+    columns). ``combine(old, change)`` gives the value columns of the merged row;
+    ``old(name)`` is a column of the stored row (null for a new key) and ``change(name)`` a
+    column of the change row (null for an untouched key of a rewritten partition). Merged
+    rows that do not satisfy ``live`` are deleted. What ``rejects`` makes of the new records
+    is kept beside the table. Returns the largest position merged, or 0 when there was
+    nothing new to merge.
     """
-    last, partitions = _state(spark, path)
-    if partitions is None:
+    committed = _committed(spark, path)
+    if committed is None:
         raise ValueError(f"no stored table at {path}")
-    fresh = records if last is None else records.where(F.col(seq) > F.lit(last))
-    high = fresh.agg(F.max(seq)).first()[0]
+    fresh = log.where(F.col("seq") > F.lit(committed.through))
+    high = fresh.agg(F.max("seq")).first()[0]
     if high is None:
         return 0
+    version, partitions = committed.version + 1, len(committed.versions)
+    if rejects is not None:
+        rejects(fresh).write.mode("overwrite").parquet(f"{path}/rejects/{VERSION}={version}")
+
+    # The changes are read twice, for their partitions and for the merge.
+    storage_root(spark)
+    change = changes(fresh).withColumn(PART, partition_of(keys, partitions)).checkpoint(eager=True)
+    touched = sorted(row[PART] for row in change.select(PART).distinct().collect())
+    if touched:
+        old = _stored(spark, path, committed).where(F.col(PART).isin(touched))
+        merged = old.alias("o").join(change.alias("c"), on=list(keys), how="full_outer").select(
+            *keys,
+            *combine(lambda name: F.col(f"o.{name}"), lambda name: F.col(f"c.{name}")),
+            F.coalesce(F.col(f"o.{PART}"), F.col(f"c.{PART}")).alias(PART),
+        )
+        _write_version(merged if live is None else merged.where(live), path, version)
+    _commit(spark, path, version, high, partitions, touched, committed.schema)
+    return high
 
-    stored = _stored(spark, path)
-    # At most ``partitions`` rows: a proven bound, so it is broadcast.
-    applied = stored.groupBy(PART).agg(F.max(THROUGH).alias("_applied"))
-    fresh = (
-        fresh.withColumn(PART, partition_of(keys, partitions))
-        .join(F.broadcast(applied), on=PART, how="left")
-        .where(F.col("_applied").isNull() | (F.col(seq) > F.col("_applied")))
-        .drop("_applied", PART)
-    )
-    change = summarize(fresh).withColumn(PART, partition_of(keys, partitions))
-    touched = change.select(PART).distinct()
-    old = stored.join(F.broadcast(touched), on=PART, how="left_semi")
-
-    joined = old.alias("o").join(change.alias("c"), on=list(keys), how="full_outer")
-    merged = joined.select(
-        *keys,
-        *combine(lambda name: F.col(f"o.{name}"), lambda name: F.col(f"c.{name}")),
-        F.coalesce(F.col(f"o.{PART}"), F.col(f"c.{PART}")).alias(PART),
-        F.lit(high).cast("bigint").alias(THROUGH),
-    )
-    # The rewrite replaces partitions this plan reads: cut the lineage first.
-    # One writer per partition folder keeps the files few and large.
-    merged = merged.repartition(PART).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(_data(path))
+
+def rejected(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Records that committed merges could not apply, with the ``_version`` that met them."""
+    committed = _committed(spark, path)
+    if committed is None or committed.version == 0:
+        return spark.createDataFrame([], schema).withColumn(VERSION, F.lit(None).cast("int"))
+    return spark.read.schema(schema).option("basePath", f"{path}/rejects").parquet(
+        *[f"{path}/rejects/{VERSION}={v}" for v in range(1, committed.version + 1)]
     )
-    _commit(spark, path, high, partitions, StructType(stored.schema.fields).json())
-    return high
 
 
 def new_store(spark: SparkSession, purpose: str) -> str:

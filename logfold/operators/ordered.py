@@ -52,14 +52,21 @@ def plan_buckets(
     column: str | Column = "seq",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int = DEFAULT_MIN_BUCKETS,
+    outliers: float = 0.0,
 ) -> Buckets:
     """Choose ranges for ``column`` from one pass over that column alone.
 
     The number of ranges grows with the number of rows, so a range of a single
     hot key stays near ``rows_per_bucket`` rows however large the log gets.
+    With ``outliers``, that share of rows at either end does not stretch the
+    ranges: such rows fall into further ranges of the same width.
     """
     c = F.col(column) if isinstance(column, str) else column
-    row = df.select(c.cast("bigint").alias("o")).agg(F.min("o"), F.max("o"), F.count("o")).first()
+    low, high = F.min("o"), F.max("o")
+    if outliers:
+        ends = F.percentile_approx("o", [outliers, 1 - outliers], 10_000)
+        low, high = ends[0], ends[1]
+    row = df.select(c.cast("bigint").alias("o")).agg(low, high, F.count("o")).first()
     low, high, rows = row[0], row[1], row[2]
     if low is None:
         return Buckets(0, 1, 1)

@@ -26,7 +26,7 @@ from logfold.operators.ordered import neighbour_value, plan_buckets, running_fol
 from logfold.operators.sketches import distinct_counts, quantiles
 from logfold.plans.words import ranked
 from logfold.session import configure, storage_root
-from logfold.sources.logs import TXN_LOG, midpoint_cut, read_log, read_named_log
+from logfold.sources.logs import TXN_LOG, midpoint_cut, read_log, read_named_log, write_log
 
 TXNS_PER_RANGE = 1_000_000
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -276,13 +276,13 @@ def balance_upsert(spark: SparkSession, data_dir: str, cut: int | None = None) -
 
 
 def merge_balances(spark: SparkSession, path: str, log: DataFrame) -> int:
-    """Upsert the transactions newer than the stored table's last merge."""
+    """Upsert the transactions newer than the stored table's last merge; keep rejected ones beside the table."""
     return store.merge(
         spark,
         path,
-        valid(log),
+        log,
         keys=["account"],
-        summarize=balance_table,
+        changes=lambda new: balance_table(valid(new)),
         combine=lambda old, new: [
             (F.coalesce(old("transaction_count"), F.lit(0)) + F.coalesce(new("transaction_count"), F.lit(0)))
             .cast("bigint")
@@ -290,6 +290,7 @@ def merge_balances(spark: SparkSession, path: str, log: DataFrame) -> int:
             (F.coalesce(old("balance"), F.lit(0)) + F.coalesce(new("balance"), F.lit(0))).cast("bigint").alias("balance"),
             F.greatest(old("last_updated"), new("last_updated")).alias("last_updated"),
         ],
+        rejects=rejected,
     )
 
 
@@ -298,18 +299,17 @@ def transaction_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two ordered passes (previous time, then session start) read the typed
     transactions four times, so they are parsed once and checkpointed to the
-    shared storage folder. Time ranges are sized from the producer clock, a
-    cheap stand-in for the range of transaction times (outliers only make
-    the first and last ranges larger).
+    shared storage folder. Time ranges divide the span that holds nearly all of
+    the transactions, so a few times far outside it leave the others as spread
+    as they were.
     """
     storage_root(spark)
-    log = read_transactions(spark, data_dir)
-    ranges = plan_buckets(log, F.unix_millis("produced_at"), rows_per_bucket=TXNS_PER_RANGE)
     txns = (
-        valid(log)
+        ingest_transactions(spark, data_dir)
         .select("seq", "account", "amount", "event_time", F.unix_millis("event_time").alias("_t"))
         .checkpoint(eager=True)
     )
+    ranges = plan_buckets(txns, "_t", rows_per_bucket=TXNS_PER_RANGE, outliers=0.001)
     order = ["_t", "seq"]
     with_prev = neighbour_value(
         txns,
@@ -428,6 +428,13 @@ def publish_balances(spark: SparkSession, txn_log_path: str, out_dir: str) -> No
     )
 
 
+def publish_balance_updates(spark: SparkSession, txn_log_path: str, out_dir: str) -> None:
+    """Batch job: append each account's balance after every valid transaction to the account-balances log."""
+    configure(spark)
+    log = read_log(spark, txn_log_path)
+    write_log(running_balances(valid(log), log), f"{out_dir}/updates/account-balances")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 #
 # DuckDB's JSON lookup returns the first of repeated fields, so fields are

@@ -19,8 +19,8 @@ from logfold.functions.records import long_be_bytes
 from logfold.functions.votes import ALLOWED_COLORS, MISSING_FIELD, NULL_VALUE, vote_color, vote_reason, vote_user
 from logfold.operators.ordered import plan_buckets, neighbour_value, running_folds
 from logfold.plans.words import fold_case_sql
-from logfold.session import configure
-from logfold.sources.logs import VOTE_LOG, midpoint_cut, read_log, read_named_log
+from logfold.session import configure, storage_root
+from logfold.sources.logs import VOTE_LOG, midpoint_cut, read_log, read_named_log, write_log
 
 VOTES_PER_RANGE = 1_000_000
 
@@ -149,10 +149,17 @@ def color_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def color_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each color's count after every retraction and addition, in vote order."""
-    votes = read_votes(spark, data_dir)
-    d = deltas(accepted(votes), votes)
-    ranges = plan_buckets(votes, "seq", rows_per_bucket=VOTES_PER_RANGE)
-    out = running_folds(d, keys=["color"], order=["seq", "sub"], buckets=ranges, folds={"count": ("sum", F.col("delta"))})
+    return running_counts(staged_votes(spark, data_dir))
+
+
+def running_counts(staged: DataFrame) -> DataFrame:
+    # The changes are summed per range and then row by row: work them out once.
+    storage_root(staged.sparkSession)
+    changes = deltas(staged, staged).checkpoint(eager=True)
+    ranges = plan_buckets(changes, "seq", rows_per_bucket=VOTES_PER_RANGE)
+    out = running_folds(
+        changes, keys=["color"], order=["seq", "sub"], buckets=ranges, folds={"count": ("sum", F.col("delta"))}
+    )
     return out.select("seq", "sub", "color", F.col("count").cast("bigint"))
 
 
@@ -183,6 +190,12 @@ def publish_color_counts(spark: SparkSession, vote_log_path: str, out_dir: str)
     )
 
 
+def publish_color_count_updates(spark: SparkSession, vote_log_path: str, out_dir: str) -> None:
+    """Batch job: append each color's count after every change to the favorite-color output log."""
+    configure(spark)
+    write_log(running_counts(accepted(read_log(spark, vote_log_path))), f"{out_dir}/updates/favorite-color-output")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _FOLD_USER = fold_case_sql("split_part(body, ',', 1)")

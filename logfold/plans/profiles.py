@@ -14,7 +14,7 @@ from logfold.operators import merge as store
 from logfold.operators.changelog import compact, live_table, with_next_seq, with_previous_value
 from logfold.operators.ordered import plan_buckets
 from logfold.session import configure
-from logfold.sources.logs import PROFILE_LOG, PURCHASE_LOG, midpoint_cut, read_named_log
+from logfold.sources.logs import PROFILE_LOG, PURCHASE_LOG, midpoint_cut, read_log, read_named_log
 
 PROFILES_PER_RANGE = 1_000_000
 
@@ -74,41 +74,29 @@ def profile_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_profiles_merge(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
-    """Apply profile changes after ``cut`` (deletes included) to a stored table built as of ``cut``.
-
-    The stored table keeps deleted users as rows with a null profile, so a
-    partition whose users were all deleted is still rewritten; readers see only
-    live users.
-    """
+    """Apply profile changes after ``cut`` (deletes included) to a stored table built as of ``cut``."""
     profiles = read_profiles(spark, data_dir)
     if cut is None:
         cut = midpoint_cut(profiles)
     path = store.new_store(spark, "profile_store")
     store.create(lookup_table(profiles.where(F.col("seq") <= F.lit(cut))), path, ["user"], through=cut)
     merge_profiles(spark, path, profiles)
-    return store.read(spark, path).where(F.col("profile").isNotNull()).select("user", "profile", "seq")
+    return store.read(spark, path).select("user", "profile", "seq")
 
 
 def merge_profiles(spark: SparkSession, path: str, profiles: DataFrame) -> int:
     """Upsert or delete each user changed since the stored table's last merge."""
-    keyed = profiles.where(F.col("key").isNotNull()).select(
-        "seq", F.col("key").alias("user"), F.col("value").alias("profile")
-    )
-
-    def latest(fresh: DataFrame) -> DataFrame:
-        last = fresh.groupBy("user").agg(F.max_by(F.struct("profile", "seq"), F.col("seq")).alias("_r"))
-        return last.select("user", F.col("_r.profile").alias("profile"), F.col("_r.seq").alias("seq"))
-
     return store.merge(
         spark,
         path,
-        keyed,
+        profiles,
         keys=["user"],
-        summarize=latest,
+        changes=lambda new: compact(new).select(F.col("key").alias("user"), F.col("value").alias("profile"), "seq"),
         combine=lambda old, new: [
             F.when(new("seq").isNotNull(), new("profile")).otherwise(old("profile")).alias("profile"),
             F.coalesce(new("seq"), old("seq")).alias("seq"),
         ],
+        live=F.col("profile").isNotNull(),
     )
 
 
@@ -161,6 +149,15 @@ def purchase_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_profiles(spark: SparkSession, profile_log_path: str, out_dir: str) -> None:
+    """Batch job: write the compacted changelog, and the table of live users built from it."""
+    configure(spark)
+    compacted = f"{out_dir}/compacted-profiles"
+    last = compact(read_log(spark, profile_log_path)).select("seq", "produced_at", "key", "value")
+    last.write.mode("overwrite").parquet(compacted)
+    lookup_table(read_log(spark, compacted)).write.mode("overwrite").parquet(f"{out_dir}/live_profiles")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 #
 # DuckDB's arg_max skips null values and would miss deletes, so the latest

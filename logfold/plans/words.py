@@ -20,7 +20,7 @@ from logfold.operators import merge as store
 from logfold.operators.ordered import plan_buckets, running_folds
 from logfold.operators.sketches import distinct_counts, heavy_hitters
 from logfold.session import configure
-from logfold.sources.logs import LINE_LOG, midpoint_cut, read_log, read_named_log
+from logfold.sources.logs import LINE_LOG, midpoint_cut, read_log, read_named_log, write_log
 
 # Lines per range of the per-token update scan (a line has a few dozen words).
 LINES_PER_RANGE = 40_000
@@ -73,7 +73,10 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of each word after every token, in arrival order."""
-    lines = read_lines(spark, data_dir)
+    return running_counts(read_lines(spark, data_dir))
+
+
+def running_counts(lines: DataFrame) -> DataFrame:
     ranges = plan_buckets(lines, "seq", rows_per_bucket=LINES_PER_RANGE)
     counted = running_folds(
         tokens(lines),
@@ -148,12 +151,13 @@ def merge_word_counts(spark: SparkSession, path: str, lines: DataFrame) -> int:
     return store.merge(
         spark,
         path,
-        tokens(lines),
+        lines,
         keys=["word"],
-        summarize=word_table,
+        changes=lambda new: word_table(tokens(new)),
         combine=lambda old, new: [
             (F.coalesce(old("count"), F.lit(0)) + F.coalesce(new("count"), F.lit(0))).alias("count")
         ],
+        rejects=rejected_lines,
     )
 
 
@@ -169,6 +173,12 @@ def publish_word_counts(spark: SparkSession, line_log_path: str, out_dir: str) -
     )
 
 
+def publish_word_count_updates(spark: SparkSession, line_log_path: str, out_dir: str) -> None:
+    """Batch job: append the count of each word after every token to the word-count output log."""
+    configure(spark)
+    write_log(running_counts(read_log(spark, line_log_path)), f"{out_dir}/updates/word-count-output")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 #
 # The same results stated in DuckDB SQL over the log tables, used to test the

@@ -1,12 +1,12 @@
 """Kafka topics as keyed logs, and output logs written back to Kafka.
 
 The jobs read logs shaped ``seq, produced_at, key, value``. A Kafka record maps
-onto that shape with ``seq`` = its offset and ``produced_at`` = its timestamp.
-An offset orders records only within one partition, so ``seq`` is an arrival
-order per partition: enough for every per-key job as long as a key stays in one
-partition (Kafka's default partitioner keeps it there). Jobs that order two
-topics against each other (the point-in-time enrichment) need single-partition
-topics or a producer-assigned position in the record.
+onto that shape with ``produced_at`` = its timestamp. An offset orders records only
+within one partition, so ``seq`` is made of the timestamp in milliseconds, then the
+partition, then the offset's last digits: records of all partitions, and of several
+topics, fall into one order of time. It tells records of a topic apart up to 1,024
+partitions and 4,096 records per partition and millisecond. Topics whose brokers set the
+timestamp (``LogAppendTime``) keep each partition's order.
 
 Spark's Kafka connector (``spark-sql-kafka-0-10``) must be on the classpath;
 without it these functions raise an error naming the missing package.
@@ -21,9 +21,15 @@ from pyspark.sql import functions as F
 CONNECTOR = "org.apache.spark:spark-sql-kafka-0-10"
 
 
+# Milliseconds to 2020-01-01: with them taken off, positions last until 2089.
+START_MS = 1_577_836_800_000
+
+
 def _as_log(records: DataFrame) -> DataFrame:
+    millis = F.unix_millis("timestamp") - F.lit(START_MS)
+    position = F.shiftleft(millis, 22) + F.shiftleft(F.col("partition").cast("bigint"), 12) + F.col("offset") % 4096
     return records.select(
-        F.col("offset").alias("seq"),
+        position.alias("seq"),
         F.col("timestamp").alias("produced_at"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),

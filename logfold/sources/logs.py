@@ -50,7 +50,7 @@ DEFAULT_TRIGGER_BYTES = 512 * 1024 * 1024
 
 def stream_log(
     spark: SparkSession,
-    folder: str,
+    folder: str | DataFrame,
     name: str | None = None,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int | None = DEFAULT_TRIGGER_BYTES,
@@ -63,8 +63,11 @@ def stream_log(
     side; it may be a glob alternation such as ``{a,b}``. Without it every Parquet
     file in the folder belongs to the log. Files are taken in modification-time order; each
     micro-batch takes ``max_files_per_trigger`` files, or else files up to
-    ``max_bytes_per_trigger`` bytes (at least one).
+    ``max_bytes_per_trigger`` bytes (at least one). A stream that is given in place of a
+    folder is the log itself.
     """
+    if isinstance(folder, DataFrame):
+        return folder
     reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -1,15 +1,16 @@
 """Restartable streaming jobs over keyed logs arriving as Parquet files.
 
 Each ``run_*`` function is a job's entry point: it takes the input folder (and
-log name), an output folder and a checkpoint folder, starts the streaming
+log name) or any stream in the form of a log, such as a Kafka topic's, an output folder and a checkpoint folder, starts the streaming
 queries and returns them. Progress and state live in the checkpoint, so
 stopping a job and starting it again with the same folders resumes where it
 stopped: no record is applied twice and none is skipped. Outputs go through the
 exactly-once sinks of ``logfold.streaming.sinks``.
 
 Final tables (counts, balances) use Spark's streaming aggregation in update
-mode. Per-record update logs, which must never coalesce two updates of a key
-into one, keep their running state per key with ``applyInPandasWithState``.
+mode. Per-record update logs never coalesce two updates of a key into one; read
+them with ``logfold.streaming.updates.final_updates``, which takes each update as
+last stated after late records.
 Nothing here uses a watermark or a state timeout: no record is dropped for
 lateness, so state grows with the number of keys (use the RocksDB state store).
 
@@ -32,6 +33,7 @@ from logfold.plans.enrichment import left_enriched, point_in_time
 from logfold.session import configure, fresh_folder
 from logfold.sources.logs import LINE_LOG, PROFILE_LOG, PURCHASE_LOG, TXN_LOG, VOTE_LOG, stream_log
 from logfold.streaming import sinks, state
+from logfold.streaming.updates import final_updates, update_writer
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -59,7 +61,7 @@ def _stateful(df: DataFrame, keys: list[str], func, out_schema: str, state_schem
 
 
 def run_word_count_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, name: str | None = LINE_LOG,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, name: str | None = LINE_LOG,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> list[StreamingQuery]:
     """Word counts kept in durable state; updated counts per trigger to ``word-count-output``."""
@@ -79,16 +81,32 @@ def final_word_counts(spark: SparkSession, output: str) -> DataFrame:
     return sinks.latest_per_key(updates.drop("value"), ["word"])
 
 
+WORD_UPDATES = "seq bigint, pos int, word string, count bigint"
+
+
+def _word_totals(tokens: DataFrame) -> DataFrame:
+    last = F.max(F.struct("seq", "pos"))
+    totals = tokens.groupBy("word").agg(last.alias("_last"), F.sum("count").alias("count"))
+    return totals.select("_last.seq", "_last.pos", "word", "count")
+
+
+def _word_updates(tokens: DataFrame) -> DataFrame:
+    tokens = tokens.withColumnRenamed("count", "_n")
+    folds = {"count": ("sum", F.col("_n"))}
+    return running_folds(tokens, ["word"], ["seq", "pos"], plan_buckets(tokens), folds).drop("_n")
+
+
 def run_word_update_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, name: str | None = LINE_LOG,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, name: str | None = LINE_LOG,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> list[StreamingQuery]:
     """One running-count update per token, never coalesced, to ``word-count-output``."""
     _prepare(spark)
     lines = stream_log(spark, source, name, max_files_per_trigger)
-    updates = _stateful(words.tokens(lines), ["word"], state.running_word_counts, state.WORD_OUT, state.WORD_STATE)
+    tokens = words.tokens(lines).select("seq", "pos", "word", F.lit(1).cast("bigint").alias("count"))
+    writer = update_writer(output, f"{output}/word-count-output", WORD_UPDATES, _word_totals, _word_updates)
     return [
-        _start(updates, "append", sinks.batch_writer(f"{output}/word-count-output"), checkpoint, "updates", once),
+        _start(tokens, "append", writer, checkpoint, "updates", once),
         _start(words.rejected_lines(lines), "append", sinks.batch_writer(f"{output}/rejects"), checkpoint, "rejects", once),
     ]
 
@@ -101,7 +119,7 @@ def _vote_deltas(votes: DataFrame) -> DataFrame:
 
 
 def run_color_count_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, name: str | None = VOTE_LOG,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, name: str | None = VOTE_LOG,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> list[StreamingQuery]:
     """Users per color with retraction: per-user current color in state, then summed deltas per color."""
@@ -120,59 +138,30 @@ def final_color_counts(spark: SparkSession, output: str) -> DataFrame:
     return sinks.latest_per_key(updates.drop("value"), ["color"])
 
 
+COLOR_UPDATES = "seq bigint, sub int, color string, count bigint"
+
+
 def run_color_update_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, name: str | None = VOTE_LOG,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, name: str | None = VOTE_LOG,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> list[StreamingQuery]:
     """Every retraction and addition with the color's new count, one row per change.
 
-    Each user's current color is streaming state (``applyInPandasWithState``),
-    which turns votes into deltas. The running count per color continues from
-    the counts stored after the previous micro-batch: a small table (one row per
-    color) written under the batch id, so a re-run batch reads the same starting
-    counts and overwrites its own outputs.
+    A late vote restates the updates after it.
     """
     _prepare(spark)
     votes = stream_log(spark, source, name, max_files_per_trigger)
+    writer = update_writer(
+        output, f"{output}/favorite-color-output", "seq bigint, user string, color string",
+        summarize=lambda staged: colors.current(staged).select("seq", "user", "color"),
+        updates=colors.running_counts,
+    )
     return [
-        _start(_vote_deltas(votes), "append", _color_update_writer(output), checkpoint, "updates", once),
+        _start(colors.accepted(votes), "append", writer, checkpoint, "updates", once),
         _start(colors.rejected(votes), "append", sinks.batch_writer(f"{output}/rejects"), checkpoint, "rejects", once),
     ]
 
 
-def _color_update_writer(output: str):
-    counts_path = f"{output}/_color_counts"
-
-    def write(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        deltas = deltas.where("delta <> 0")
-        deltas.persist()
-        try:
-            # Every executed batch writes all colors' counts, and a failed batch is
-            # re-run under its id before the next one starts: the counts before
-            # this batch are exactly those written by the previous batch id.
-            before = sinks.read_batch(spark, counts_path, batch_id - 1, "color string, count bigint")
-            before = before.select("color", F.col("count").alias("_before"))
-            ranges = plan_buckets(deltas, "seq")
-            running = running_folds(
-                deltas, keys=["color"], order=["seq", "sub"], buckets=ranges, folds={"_in": ("sum", F.col("delta"))}
-            )
-            # One row per color of an allow-list: a proven size bound, so it is broadcast.
-            updates = running.join(F.broadcast(before), "color", "left").select(
-                "seq", "sub", "color", (F.coalesce("_before", F.lit(0)) + F.col("_in")).cast("bigint").alias("count")
-            )
-            sinks.write_batch(updates, f"{output}/favorite-color-output", batch_id)
-            batch_sums = deltas.groupBy("color").agg(F.sum("delta").alias("_d"))
-            after = before.join(batch_sums, "color", "full_outer").select(
-                "color", (F.coalesce("_before", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("count")
-            )
-            sinks.write_batch(after, counts_path, batch_id)
-        finally:
-            deltas.unpersist()
-
-    return write
-
-
 # ---------------------------------------------------------------- balances
 
 
@@ -182,7 +171,7 @@ def _valid_stream(log: DataFrame) -> DataFrame:
 
 
 def run_account_balance_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, name: str | None = TXN_LOG,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, name: str | None = TXN_LOG,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> list[StreamingQuery]:
     """Balances kept in durable state, published as JSON to ``account-balances`` per trigger."""
@@ -211,23 +200,46 @@ def final_balances(spark: SparkSession, output: str) -> DataFrame:
     return sinks.latest_per_key(updates.drop("value"), ["account"])
 
 
+BALANCE_UPDATES = "seq bigint, account string, transaction_count bigint, balance bigint, last_updated timestamp"
+
+
+def _balance_totals(txns: DataFrame) -> DataFrame:
+    """One row per account; a record stored twice under one seq counts once."""
+    return txns.distinct().groupBy("account").agg(
+        F.max("seq").alias("seq"),
+        F.sum("transaction_count").alias("transaction_count"),
+        F.sum("balance").alias("balance"),
+        F.max("last_updated").alias("last_updated"),
+    )
+
+
+def _balance_updates(txns: DataFrame) -> DataFrame:
+    txns = txns.distinct().withColumnsRenamed({"transaction_count": "_n", "balance": "_amount", "last_updated": "_time"})
+    folds = {
+        "transaction_count": ("sum", F.col("_n")), "balance": ("sum", F.col("_amount")), "_latest": ("max", F.col("_time")),
+    }
+    out = running_folds(txns, ["account"], ["seq"], plan_buckets(txns), folds)
+    latest = balances.not_before_epoch(F.col("_latest")).alias("last_updated")
+    return out.select("seq", "account", "transaction_count", "balance", latest)
+
+
 def run_balance_update_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, name: str | None = TXN_LOG,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, name: str | None = TXN_LOG,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> list[StreamingQuery]:
     """One balance update per valid transaction, never coalesced, exactly once."""
     _prepare(spark)
     log = stream_log(spark, source, name, max_files_per_trigger)
-    txns = _valid_stream(log).select("seq", "account", "amount", F.unix_millis("event_time").alias("event_ms"))
-    updates = _stateful(txns, ["account"], state.running_balances, state.BALANCE_OUT, state.BALANCE_STATE)
-    updates = updates.select(
-        "seq", "account", "transaction_count", "balance", F.timestamp_millis("last_updated_ms").alias("last_updated")
+    txns = balances.valid(log, deduplicated=True).select(
+        "seq", "account", F.lit(1).cast("bigint").alias("transaction_count"),
+        F.col("amount").cast("bigint").alias("balance"), F.col("event_time").alias("last_updated"),
     )
-    return [_start(updates, "append", sinks.batch_writer(f"{output}/account-balances"), checkpoint, "updates", once)]
+    writer = update_writer(output, f"{output}/account-balances", BALANCE_UPDATES, _balance_totals, _balance_updates)
+    return [_start(txns, "append", writer, checkpoint, "updates", once)]
 
 
 def run_hourly_volume_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, name: str | None = TXN_LOG,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, name: str | None = TXN_LOG,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> list[StreamingQuery]:
     """Per (UTC hour of transaction time, account): count and sum, in state; no lateness cut-off."""
@@ -255,7 +267,7 @@ def final_hourly_volume(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_enrichment_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
     purchase_name: str | None = PURCHASE_LOG, profile_name: str | None = PROFILE_LOG,
     profile_source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True,
 ) -> list[StreamingQuery]:
@@ -339,7 +351,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts after every token, streamed without coalescing."""
     out = _run_once(spark, run_word_update_stream, data_dir, "word_update_stream")
-    return sinks.read_output(spark, f"{out}/word-count-output", state.WORD_OUT).drop(sinks.BATCH)
+    return final_updates(spark, f"{out}/word-count-output", WORD_UPDATES)
 
 
 def color_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +362,7 @@ def color_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def color_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retraction and addition of the color counts, streamed one per change."""
     out = _run_once(spark, run_color_update_stream, data_dir, "color_update_stream")
-    return sinks.read_output(spark, f"{out}/favorite-color-output", state.COLOR_OUT).drop(sinks.BATCH)
+    return final_updates(spark, f"{out}/favorite-color-output", COLOR_UPDATES)
 
 
 def account_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,10 +373,7 @@ def account_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intermediate balance, one update per transaction, streamed exactly once."""
     out = _run_once(spark, run_balance_update_stream, data_dir, "balance_update_stream")
-    return sinks.read_output(
-        spark, f"{out}/account-balances",
-        "seq bigint, account string, transaction_count bigint, balance bigint, last_updated timestamp",
-    ).drop(sinks.BATCH)
+    return final_updates(spark, f"{out}/account-balances", BALANCE_UPDATES)
 
 
 def hourly_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:

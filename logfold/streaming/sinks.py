@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +51,8 @@ def read_output(spark: SparkSession, log_path: str, schema: str | None = None) -
         reader = reader.schema(f"{schema}, {BATCH} bigint")
     try:
         return reader.parquet(log_path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as missing:
+        if schema is None or missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
 
@@ -61,7 +62,9 @@ def read_batch(spark: SparkSession, log_path: str, batch_id: int, schema: str) -
     path = f"{log_path}/{BATCH}={batch_id}"
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

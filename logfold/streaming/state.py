@@ -27,25 +27,6 @@ def _collect(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
 
 
-# Word counts: state (count); rows (seq, pos, word). Rows that arrive late count on from the state.
-WORD_STATE = "count long"
-WORD_OUT = "seq long, pos int, word string, count long"
-
-
-def running_word_counts(key, chunks, state):
-    rows = _collect(chunks)
-    if rows.empty:
-        return
-    count = state.get[0] if state.exists else 0
-    seq = rows["seq"].to_numpy(dtype="int64")
-    pos = rows["pos"].to_numpy(dtype="int32")
-    order = np.lexsort((pos, seq))
-    seq, pos = seq[order], pos[order]
-    counts = count + np.arange(1, len(seq) + 1, dtype="int64")
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"seq": seq, "pos": pos, "word": key[0], "count": counts})
-
-
 # Votes: state (color, last_seq); rows (seq, user, color) -> deltas.
 VOTE_STATE = "color string, last_seq long"
 DELTA_OUT = "seq long, sub int, color string, delta int"
@@ -79,28 +60,3 @@ def vote_changes(key, chunks, state):
             "delta": np.concatenate([np.full(len(retract), -1, "int32"), np.ones(len(seq), "int32")]),
         }
     )
-
-
-# Balances: state (count, balance, latest_ms), which late rows add to; rows (seq, account, amount, event_ms).
-BALANCE_STATE = "count long, balance long, latest_ms long"
-BALANCE_OUT = "seq long, account string, transaction_count long, balance long, last_updated_ms long"
-
-
-def running_balances(key, chunks, state):
-    rows = _collect(chunks)
-    if rows.empty:
-        return
-    count, balance, latest = state.get if state.exists else (0, 0, 0)
-    seq = rows["seq"].to_numpy(dtype="int64")
-    order = np.argsort(seq, kind="stable")
-    seq = seq[order]
-    amount = rows["amount"].to_numpy(dtype="int64")[order]
-    event_ms = rows["event_ms"].to_numpy(dtype="int64")[order]
-    counts = count + np.arange(1, len(seq) + 1, dtype="int64")
-    balances = balance + np.cumsum(amount)
-    # The state starts at the epoch, so the latest time is never before it.
-    latests = np.maximum.accumulate(np.maximum(event_ms, latest))
-    state.update((int(counts[-1]), int(balances[-1]), int(latests[-1])))
-    yield pd.DataFrame(
-        {"seq": seq, "account": key[0], "transaction_count": counts, "balance": balances, "last_updated_ms": latests}
-    )

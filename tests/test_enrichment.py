@@ -84,7 +84,7 @@ def test_merge_applies_upserts_and_deletes_once(spark, scratch):
     store.create(profiles.lookup_table(log.where("seq <= 3")), path, ["user"], through=3)
     profiles.merge_profiles(spark, path, log)
     profiles.merge_profiles(spark, path, log)
-    live = sorted((r.user, r.profile) for r in store.read(spark, path).where("profile is not null").collect())
+    live = sorted((r.user, r.profile) for r in store.read(spark, path).collect())
     assert live == [("kim", "Nick=K2"), ("lou", "Nick=L")]
 
 

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from logfold.sources import kafka
 
 
-def test_records_map_onto_the_log_shape(spark):
+def test_records_of_all_partitions_fall_into_one_order(spark):
+    # (value, partition, offset, milliseconds): partitions share offsets.
+    made_up = [(b"third", 0, 7, 20), (b"first", 0, 6, 10), (b"second", 1, 7, 10), (b"fourth", 1, 8, 20), (b"fifth", 1, 9, 20)]
     records = spark.createDataFrame(
-        [(bytearray(b"k"), bytearray(b"v"), 7)], "key binary, value binary, offset bigint"
-    ).withColumn("timestamp", F.timestamp_millis(F.lit(0)))
-    row = kafka._as_log(records).first()
-    assert (row.seq, row.key, row.value) == (7, "k", "v")
+        [(b"k", bytearray(v), p, o, kafka.START_MS + ms) for v, p, o, ms in made_up],
+        "key binary, value binary, partition int, offset bigint, ms bigint",
+    ).withColumn("timestamp", F.timestamp_millis("ms"))
+    rows = kafka._as_log(records).orderBy("seq").collect()
+    assert [r.value for r in rows] == ["first", "second", "third", "fourth", "fifth"]
+    assert len({r.seq for r in rows}) == 5 and {r.key for r in rows} == {"k"}
 
 
 def test_missing_connector_is_reported(spark):

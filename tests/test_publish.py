@@ -2,7 +2,7 @@
 
 import os
 
-from logfold.plans import balances, colors, enrichment, words
+from logfold.plans import balances, colors, enrichment, profiles, words
 
 from test_enrichment import EVENTS, LEFT
 from logs import write_log
@@ -38,6 +38,24 @@ def test_publish_balances_and_enrichment(spark, scratch):
     assert spark.read.parquet(f"{scratch}/enr/user-purchases-join").count() == 3
 
 
+def test_published_logs_read_back_equal_to_their_queries(spark, scratch):
+    write_log(spark, scratch, "line_log", [(1, None, "a b a"), (2, None, "b")])
+    write_log(spark, scratch, "vote_log", [(1, None, "ann,red"), (2, None, "ann,blue")])
+    write_log(spark, scratch, "txn_log", [(n, "A", '{"amount":5,"time":"2024-01-01T00:00:00Z"}') for n in (1, 2)])
+    write_log(spark, scratch, "profile_log", [(1, "u", "x"), (2, "v", "y"), (3, "u", None)])
+    jobs = [
+        (words.publish_word_count_updates, "line_log", "updates/word-count-output", words.word_count_updates),
+        (colors.publish_color_count_updates, "vote_log", "updates/favorite-color-output", colors.color_count_updates),
+        (balances.publish_balance_updates, "txn_log", "updates/account-balances", balances.account_balance_updates),
+        (profiles.publish_profiles, "profile_log", "compacted-profiles", profiles.compact_profiles),
+        (profiles.publish_profiles, "profile_log", "live_profiles", profiles.live_profiles),
+    ]
+    for publish, log, written, query in jobs:
+        publish(spark, f"{scratch}/{log}.parquet", f"{scratch}/out")
+        got = sorted(map(repr, spark.read.parquet(f"{scratch}/out/{written}").collect()))
+        assert got and got == sorted(map(repr, query(spark, scratch).collect()))
+
+
 def test_command_line_runs_a_stream(spark, scratch):
     from logfold.__main__ import main
     from logs import write_log_files

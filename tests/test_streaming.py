@@ -6,7 +6,7 @@ import random
 import shutil
 
 from logfold.plans import balances, colors, words
-from logfold.streaming import jobs, sinks
+from logfold.streaming import jobs, sinks, updates
 
 from logs import START, write_log, write_log_files
 
@@ -106,6 +106,27 @@ def test_color_streams_resume(spark, scratch):
     assert got == sorted(map(tuple, colors.color_count_updates(spark, want_dir).collect()))
 
 
+def test_update_streams_correct_themselves_after_late_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(updates.update_writer, "__defaults__", (2,))  # store a summary every second batch
+    cases = [
+        ("line_log", line_rows(), jobs.run_word_update_stream, "word-count-output", jobs.WORD_UPDATES, words.word_count_updates),
+        ("vote_log", vote_rows(), jobs.run_color_update_stream, "favorite-color-output", jobs.COLOR_UPDATES, colors.color_count_updates),
+        ("txn_log", txn_rows(), jobs.run_balance_update_stream, "account-balances", jobs.BALANCE_UPDATES, balances.account_balance_updates),
+    ]
+    for name, rows, job, log, schema, batch in cases:
+        want = sorted(map(tuple, batch(spark, batch_dir(spark, scratch, name, rows)).collect()))
+        # A few records come batches later than their place, and one comes again.
+        late = [rows[3], rows[20], rows[-12]]
+        again = [rows[4]] if name == "txn_log" else []
+        order = [r for r in rows if r not in late]
+        order = order[:30] + [late[0]] + order[30:50] + late[1:] + again + order[50:]
+        source, _ = staged(spark, os.path.join(scratch, "late", name), order, files=7, first=7)
+        out = os.path.join(scratch, "late_out", name)
+        run(job(spark, source, out, f"{out}_checkpoint", name=None, max_files_per_trigger=1))
+        assert os.path.isdir(f"{out}/_summaries")
+        assert sorted(map(tuple, updates.final_updates(spark, f"{out}/{log}", schema).collect())) == want, name
+
+
 def txn_rows():
     rng = random.Random(3)
     rows = []
@@ -134,7 +155,8 @@ def test_balance_streams_apply_each_record_once(spark, scratch):
     source2, rest2 = staged(spark, os.path.join(scratch, "second"), rows, files=6, first=3)
     out2, ckpt2 = os.path.join(scratch, "out2"), os.path.join(scratch, "ckpt2")
     restart_twice(spark, jobs.run_balance_update_stream, source2, rest2, out2, ckpt2)
-    got = sorted(map(tuple, sinks.read_output(spark, f"{out2}/account-balances").drop(sinks.BATCH).collect()))
+    # A record stored twice may come in two batches: the second states its update again.
+    got = sorted(map(tuple, updates.final_updates(spark, f"{out2}/account-balances", jobs.BALANCE_UPDATES).collect()))
     assert got == sorted(map(tuple, balances.account_balance_updates(spark, want_dir).collect()))
 
     source3, rest3 = staged(spark, os.path.join(scratch, "third"), rows, files=6, first=3)
