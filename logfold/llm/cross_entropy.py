@@ -2,87 +2,31 @@
 
 Two bigram models, one of a target collection and one of the background, share one
 vocabulary and one smoothing, and the background's counts are scaled to the size of the
-target's, so their losses can be compared token by token. A text whose loss under the
+target's, so their losses can be compared word by word. A text whose loss under the
 target model is lower than under the background model resembles the target.
 
-The vocabulary has a fixed number of entries: the most frequent words have one each, all
-others share entries by spelling. Bigram tables are therefore exact and of the same size
-however large the collection is.
+Every word counts as itself, however rare. The counts of words and bigrams form a table
+that grows with the collection and is spread by ranges of n-gram hashes. Documents are
+handled in parts of bounded size: a part sends each of its n-grams once, with its counts,
+to the n-gram's range, and gets back the counts over the whole collection.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.llm.tables import documents, stored
-from logfold.llm.tokens import byte_blocks, word_hashes, word_spans
+from logfold.llm.tables import documents
+from logfold.llm.tokens import byte_blocks, mixed, word_hashes, word_spans
 
-SPELLINGS = 1 << 16
-ENTRIES = 2048
-SHARED = 512
-EDGE = 0
+EDGE = np.uint64(1)
 PRIOR = 50.0
-
-
-def _spellings(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(spelling of each word, where texts begin) per run of texts; A-Z count as a-z."""
-    for _, data, offsets in byte_blocks(texts):
-        data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-        starts, ends, words = word_spans(data, offsets)
-        yield (word_hashes(data, starts, ends) % np.uint64(SPELLINGS)).astype(np.int64), words
-
-
-def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SPELLINGS, np.int64)
-    for batch in batches:
-        for spellings, _ in _spellings(batch.column(0)):
-            counts += np.bincount(spellings, minlength=SPELLINGS)
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["spelling", "words"])
-
-
-def vocabulary(docs: DataFrame) -> np.ndarray:
-    """Entry of every spelling: one each for the most frequent, shared ones for the rest."""
-    counts = docs.select("text").mapInArrow(_count_spellings, "spelling bigint, words bigint")
-    counts = counts.groupBy("spelling").agg(F.sum("words").alias("words"))
-    own = counts.orderBy(F.desc("words"), "spelling").limit(ENTRIES - SHARED - 1).collect()
-    entries = ENTRIES - SHARED + np.arange(SPELLINGS) % SHARED
-    entries[[row["spelling"] for row in own]] = 1 + np.arange(len(own))
-    return entries.astype(np.uint16)
-
-
-def encoded(docs: DataFrame, entries: np.ndarray) -> DataFrame:
-    """(``doc_id``, ``tokens``): vocabulary entries of each text as 16-bit numbers."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = []
-            for spellings, words in _spellings(batch.column(1)):
-                codes = entries[spellings]
-                tokens += [codes[a:b].tobytes() for a, b in zip(words[:-1], words[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], names=["doc_id", "tokens"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, tokens binary")
-
-
-def _pairs(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bigrams as row * ENTRIES + column, number of them per text); each text starts at an edge."""
-    texts = [np.frombuffer(t or b"", np.uint16) for t in tokens.to_pylist()]
-    flat = np.concatenate([np.concatenate([[EDGE], t]) for t in texts]).astype(np.int32) if texts else np.zeros(0, np.int32)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    inside = np.ones(len(flat), bool)
-    inside[np.concatenate([[0], np.cumsum(sizes + 1)[:-1]]).astype(np.int64)[: len(texts)]] = False
-    before = np.concatenate([[EDGE], flat[:-1]]) if len(flat) else flat
-    return (before * ENTRIES + flat)[inside], sizes
+PART_BYTES = 1 << 24
 
 
 def packed(counts: np.ndarray) -> bytes:
@@ -94,43 +38,73 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of counts per first token, and the group of tasks this one belongs to."""
-    counts = np.zeros(ENTRIES * ENTRIES, np.int64)
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            counts += np.bincount(_pairs(batch.column(0).slice(at, 1000))[0], minlength=len(counts))
-    counts = counts.reshape(ENTRIES, ENTRIES)
-    rows = np.flatnonzero(counts.any(1))
-    group = pa.array(np.full(len(rows), TaskContext.get().partitionId() // 64, np.int64))
-    sent = pa.array([packed(counts[row]) for row in rows], pa.binary())
-    yield pa.RecordBatch.from_arrays([pa.array(rows), group, sent], names=["row", "tasks", "counts"])
-
-
-def _summed(group: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([unpacked(c) for c in group["counts"]], axis=0, dtype=np.int64)
-    first = group.iloc[:1].copy()
-    first["counts"] = [packed(total)]
-    return first
-
-
-def bigram_counts(tokens: DataFrame) -> np.ndarray:
-    """Counts of all bigrams of ``tokens``, summed in two steps so that no task meets all others' rows."""
-    schema = "row bigint, tasks bigint, counts binary"
-    counts = tokens.select("tokens").mapInArrow(_count_pairs, schema)
-    counts = counts.groupBy("row", "tasks").applyInPandas(_summed, schema)
-    table = np.zeros((ENTRIES, ENTRIES))
-    for row in counts.groupBy("row").applyInPandas(_summed, schema).toLocalIterator():
-        table[row["row"]] = unpacked(row["counts"])
-    return table
+class Ngrams:
+    """The distinct n-grams of some texts in order of their hashes, and where they stand.
 
+    Hashes of words are odd, those of bigrams even. ``EDGE`` is the word before each text.
+    A-Z count as a-z.
+    """
 
-def losses(counts: np.ndarray, size: float) -> np.ndarray:
-    """Loss in bits of every bigram, from ``counts`` scaled to ``size`` tokens."""
-    counts = counts * (size / max(counts.sum(), 1))
-    single = (counts.sum(0) + 1) / (counts.sum() + ENTRIES)
-    given = (counts + PRIOR * single) / (counts.sum(1, keepdims=True) + PRIOR)
-    return -np.log2(given).astype(np.float32)
+    def __init__(self, texts: pa.Array):
+        hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for _, data, offsets in byte_blocks(texts):
+            data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+            starts, ends, words = word_spans(data, offsets)
+            hashes.append(word_hashes(data, starts, ends) | np.uint64(1))
+            sizes.append(np.diff(words))
+        words, self.sizes = np.concatenate(hashes), np.concatenate(sizes)
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        ends = np.cumsum(self.sizes)[self.sizes > 0]
+        before = np.concatenate([[EDGE], words[:-1]]) if len(words) else words
+        before[np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)]] = EDGE
+        bigrams = (mixed(before) ^ words) & ~np.uint64(1)
+        self.keys, places = np.unique(np.concatenate([[EDGE], words, bigrams]), return_inverse=True)
+        self.edge, self.word, self.bigram = places[0], places[1 : len(words) + 1], places[len(words) + 1 :]
+        self.before = np.concatenate([[self.edge], self.word[:-1]]) if len(words) else self.word
+        self.before = np.where(before == EDGE, self.edge, self.before)
+        self.last = ends - 1
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs, and how often as the last word, in the ``chosen`` texts."""
+        inside = chosen[self.text]
+        last = self.last[inside[self.last]]
+        n = len(self.keys)
+        times = np.bincount(self.word[inside], minlength=n) + np.bincount(self.bigram[inside], minlength=n)
+        times[self.edge] += len(last)
+        return np.stack([times, np.bincount(self.word[last], minlength=n)])
+
+    def ranges(self, n: int) -> np.ndarray:
+        """Where each of ``n`` equal ranges of hashes begins among the n-grams, and the end."""
+        return np.searchsorted((self.keys >> np.uint64(32)) * np.uint64(n) >> np.uint64(32), np.arange(n + 1))
+
+
+def _column(table: pa.Table, name: str) -> pa.Array:
+    column = table.column(name)
+    return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """For each part's n-grams of one range, their counts over all parts, and the range's totals."""
+    keys = [np.cumsum(unpacked(k).view(np.uint64), dtype=np.uint64) for k in table.column("keys").to_pylist()]
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.zeros((4, len(distinct)), np.int64)
+    at = np.cumsum([0, *map(len, keys)])
+    for a, b, counts in zip(at[:-1], at[1:], table.column("counts").to_pylist()):
+        total[:, places[a:b]] += unpacked(counts).reshape(4, -1)
+    words = (distinct & np.uint64(1) == 1) & (distinct != EDGE)
+    totals = [int(words.sum()), int(total[0, words].sum()), int(total[2, words].sum())]
+    answers = [packed(total[:, places[a:b]].ravel()) for a, b in zip(at[:-1], at[1:])]
+    columns = [_column(table, "part"), _column(table, "range"), pa.array(answers, pa.binary())]
+    columns += [pa.array([t] * len(keys), pa.int64()) for t in totals]
+    return pa.table(columns, names=["part", "range", "counts", "distinct", "words", "target_words"])
+
+
+def losses(ngrams: Ngrams, counts: np.ndarray, words: int, distinct: int, size: float) -> np.ndarray:
+    """Loss in bits of every word, from ``counts`` of a collection of ``words`` words scaled to ``size``."""
+    times, last = counts * (size / max(words, 1))
+    single = (times[ngrams.word] + 1) / ((size if words else 0) + distinct)
+    given = (times[ngrams.bigram] + PRIOR * single) / ((times - last)[ngrams.before] + PRIOR)
+    return -np.log2(given)
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -138,32 +112,48 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
 
     The target model learns from the documents whose ``doc_id`` is in ``target_ids``, the
     background model from all of ``docs`` (``doc_id``, ``text``). Losses are bits per
-    token; a low ``difference`` marks a text like the target. Texts without words, null
+    word; a low ``difference`` marks a text like the target. Texts without words, null
     ones included, have losses 0. Without any target text, the target model is uniform.
     Repeated rows get equal results.
     """
-    tokens = stored(encoded(docs, vocabulary(docs)), "cross_entropy")
-    target = bigram_counts(tokens.join(target_ids.select("doc_id"), "doc_id", "left_semi"))
-    size = max(target.sum(), 1)
-    tables = losses(target, size), losses(bigram_counts(tokens), size)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                pairs, sizes = _pairs(part.column(1))
-                ends = np.cumsum(sizes)
-                means = []
-                for table in tables:
-                    sums = np.concatenate([[0.0], np.cumsum(table.ravel()[pairs], dtype=np.float64)])
-                    means.append((sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1))
-                columns = [part.column(0), *map(pa.array, (sizes, *means, means[0] - means[1]))]
-                yield pa.RecordBatch.from_arrays(
-                    columns, names=["doc_id", "n_tokens", "target_loss", "background_loss", "difference"]
-                )
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(
+    parts = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // PART_BYTES)
+    part = F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")), F.lit(parts))
+    texts = docs.select(part.alias("part"), "doc_id", "text")
+    targets = target_ids.select(F.col("doc_id").cast(kind).alias("doc_id")).where("doc_id is not null").distinct()
+    targets = targets.withColumn("text", F.lit(None).cast("string")).select(part.alias("part"), "doc_id")
+
+    def count(texts: pa.Table, targets: pa.Table) -> pa.Table:
+        ngrams = Ngrams(_column(texts, "text"))
+        target = pc.is_in(_column(texts, "doc_id"), _column(targets, "doc_id")).to_numpy(zero_copy_only=False)
+        counts = np.concatenate([ngrams.counts(np.ones(len(target), bool)), ngrams.counts(target.astype(bool))])
+        at = ngrams.ranges(parts)
+        keys = [packed(np.diff(ngrams.keys[a:b], prepend=np.uint64(0))) for a, b in zip(at[:-1], at[1:])]
+        sent = [packed(counts[:, a:b].ravel()) for a, b in zip(at[:-1], at[1:])]
+        of = (texts if len(texts) else targets).column("part")[0].as_py()
+        columns = [pa.array([of] * parts, pa.int64()), pa.array(range(parts), pa.int64()), pa.array(keys, pa.binary()), pa.array(sent, pa.binary())]
+        return pa.table(columns, names=["part", "range", "keys", "counts"])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        ngrams = Ngrams(_column(texts, "text"))
+        answers = answers.sort_by("range")
+        counts = np.concatenate([unpacked(c).reshape(4, -1) for c in answers.column("counts").to_pylist()], axis=1)
+        distinct, words, target_words = (pc.sum(answers.column(c)).as_py() for c in ("distinct", "words", "target_words"))
+        size = max(target_words, 1)
+        means = [
+            np.bincount(ngrams.text, loss, len(ngrams.sizes)) / np.maximum(ngrams.sizes, 1)
+            for loss in (losses(ngrams, counts[2:], target_words, distinct, size), losses(ngrams, counts[:2], words, distinct, size))
+        ]
+        columns = [_column(texts, "doc_id"), *map(pa.array, (ngrams.sizes, *means, means[0] - means[1]))]
+        return pa.table(columns, names=["doc_id", "n_tokens", "target_loss", "background_loss", "difference"])
+
+    counted = texts.groupBy("part").cogroup(targets.groupBy("part")).applyInArrow(
+        count, "part bigint, range bigint, keys binary, counts binary"
+    )
+    answers = counted.groupBy("range").applyInArrow(
+        _shared, "part bigint, range bigint, counts binary, distinct bigint, words bigint, target_words bigint"
+    )
+    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         score, f"doc_id {kind}, n_tokens bigint, target_loss double, background_loss double, difference double"
     )
 

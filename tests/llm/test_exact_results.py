@@ -1,8 +1,9 @@
 """Operators against plain restatements of what they compute, on small made-up texts."""
 
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
@@ -137,3 +138,27 @@ def test_packed_counts_come_back_unchanged():
     counts = np.random.default_rng(3).poisson(0.3, 2048)
     counts[[0, 7]] = 1 << 40, 255
     assert (cross_entropy.unpacked(cross_entropy.packed(counts)) == counts).all()
+
+
+def test_losses_are_those_of_plain_bigram_counts_of_all_words(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "PART_BYTES", 20_000)
+    r = random.Random(9)
+    texts = [" ".join(f"w{int(r.paretovariate(0.3)) % 10**6}" for _ in range(r.randrange(400))) for _ in range(600)]
+    target = set(range(0, 600, 3))
+
+    def model(ids):
+        pairs = [(a, b) for i in ids for a, b in zip(["", *texts[i].split()], texts[i].split())]
+        return Counter(pairs), Counter(a for a, _ in pairs), Counter(b for _, b in pairs), len(pairs)
+
+    models = model(target), model(range(600))
+    distinct, size = len(models[1][2]), models[0][3]
+    docs = documents(spark, texts)
+    assert distinct > 2048
+    for row in cross_entropy.cross_entropy_difference(docs, docs.where("doc_id % 3 = 0")).collect():
+        words = texts[row.doc_id].split()
+        for (pairs, before, single, total), got in zip(models, (row.target_loss, row.background_loss)):
+            scale, loss = size / total, 0.0
+            for a, b in zip(["", *words], words):
+                one = (single[b] * scale + 1) / (size + distinct)
+                loss -= math.log2((pairs[a, b] * scale + 50 * one) / (before[a] * scale + 50))
+            assert abs(got - loss / max(len(words), 1)) < 1e-9
