@@ -3,7 +3,7 @@
 Long tokens are tested for a uniform alphabet, for runs and for serial correlation in the
 encoding they seem to use. Ordinary long words fail these tests, more clearly the longer
 they are. Per encoding and length, the share of ordinary tokens among those that pass is
-estimated over the whole collection, and the tests are made strict enough to keep it low.
+estimated over the whole collection, and where it is high the tests are made stricter.
 """
 
 from __future__ import annotations
@@ -39,8 +39,10 @@ ALPHABETS = {
     "base62": string.digits + string.ascii_letters,
     "base64": string.digits + string.ascii_letters + "+/-_",
 }
-BUCKETS = 20
+MARKS = (0.0, 0.01, *(i / 20 for i in range(1, 20)))
 MAX_FALSE_SHARE = 0.05
+ENOUGH = 200
+SURE = 2.0
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int, str]]:
@@ -128,29 +130,45 @@ def scanned(docs: DataFrame) -> DataFrame:
     )
 
 
+def _marks(counts: dict[str, list[int]]) -> dict[str, float]:
+    """The pass mark of each class from its numbers of tokens from each of ``MARKS`` to the next."""
+    marks = {}
+    for name in counts:
+        encoding, length = name.split(":")
+        near = sorted((abs(int(c.split(":")[1]) - int(length)), c) for c in counts if c.split(":")[0] == encoding)
+        pool, last = [0] * len(MARKS), 0
+        for distance, other in near:
+            if distance > last and sum(pool) >= ENOUGH:
+                break
+            pool, last = [x + y for x, y in zip(pool, counts[other])], distance
+        random = 2 * sum(n for mark, n in zip(MARKS, pool) if mark >= 0.5)
+        for i, mark in enumerate(MARKS):
+            above = sum(pool[i:])
+            doubt = SURE * math.sqrt(above) if mark else 0 if above >= ENOUGH else -math.inf
+            if above - random * (1 - mark) <= MAX_FALSE_SHARE * above + doubt:
+                marks[name] = mark
+                break
+    return marks
+
+
 def pass_marks(scan: DataFrame) -> dict[str, float]:
     """Per class of tokens, the least p at which a token counts as random.
 
-    Random tokens spread evenly over p, ordinary ones gather at 0. Twice the tokens in the
-    upper half therefore estimates the random ones, and what else lies above a mark is
-    ordinary. The mark is the lowest that keeps ordinary tokens to ``MAX_FALSE_SHARE``.
+    Random tokens spread evenly over p, ordinary ones gather at 0. Any token from the
+    lowest of ``MARKS`` above 0 on therefore counts as random, unless there is evidence
+    against its class: twice the tokens in the upper half estimates the random ones, and what else
+    lies above a mark is ordinary. The mark is the lowest above which ordinary tokens are
+    not surely more than ``MAX_FALSE_SHARE``; it is 0 only where many tokens show that
+    hardly any is ordinary. Classes of few tokens are judged together
+    with the nearest lengths of their encoding, so a lone key passes like one of many.
     Copies of a token count once. There are a few classes per encoding, at any data size.
     """
-    tokens = scan.select(F.explode("tested").alias("t")).select(
-        "t.class", "t.token", F.least(F.floor(F.col("t.p") * BUCKETS), F.lit(BUCKETS - 1)).alias("bucket")
-    )
-    counts: dict[str, list[int]] = defaultdict(lambda: [0] * BUCKETS)
-    for row in tokens.distinct().groupBy("class", "bucket").count().collect():
-        counts[row["class"]][row["bucket"]] = row["count"]
-    marks = {}
-    for name, count in counts.items():
-        random = 2 * sum(count[BUCKETS // 2 :])
-        for b in range(BUCKETS):
-            above = sum(count[b:])
-            if above and above - random * (1 - b / BUCKETS) <= MAX_FALSE_SHARE * above:
-                marks[name] = b / BUCKETS
-                break
-    return marks
+    place = sum(((F.col("t.p") >= mark).cast("int") for mark in MARKS[1:]), F.lit(0))
+    tokens = scan.select(F.explode("tested").alias("t")).select("t.class", "t.token", place.alias("place"))
+    counts: dict[str, list[int]] = defaultdict(lambda: [0] * len(MARKS))
+    for row in tokens.distinct().groupBy("class", "place").count().collect():
+        counts[row["class"]][row["place"]] = row["count"]
+    return _marks(counts)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

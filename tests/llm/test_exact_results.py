@@ -162,3 +162,26 @@ def test_losses_are_those_of_plain_bigram_counts_of_all_words(spark, monkeypatch
                 one = (single[b] * scale + 1) / (size + distinct)
                 loss -= math.log2((pairs[a, b] * scale + 50 * one) / (before[a] * scale + 50))
             assert abs(got - loss / max(len(words), 1)) < 1e-9
+
+
+def test_rare_random_tokens_are_found_like_frequent_ones(spark):
+    # The tokens are made up for the test.
+    r = random.Random(11)
+    token = lambda n: "".join(r.choice(secret_scan.ALPHABETS["base62"]) for _ in range(n))
+    for t in [token(n) for n in (24, 34, 48, 68, 97) for _ in range(60)]:
+        name, p = secret_scan.randomness(t)
+        counts = [0] * len(secret_scan.MARKS)
+        counts[sum(p >= mark for mark in secret_scan.MARKS) - 1] += 1
+        assert secret_scan._marks({f"{name}:9": counts}) == {f"{name}:9": 0.01}
+    weak = next(t for t in iter(lambda: token(40), None) if 0.1 < secret_scan.randomness(t)[1] < 0.4)
+    row = secret_scan.find_secrets(documents(spark, [f"see {weak} here"])).first()
+    assert [s.kind for s in row.found] == ["random"]
+
+
+def test_ordinary_tokens_make_their_class_stricter():
+    ordinary = [2, 8, *[10] * 19]
+    ordinary[0] += 400
+    ordinary[1] += 300
+    ordinary[2] += 100
+    marks = secret_scan._marks({"lower:9": ordinary, "lower:10": [1] + [0] * 20, "hex:9": [2, 8, *[10] * 19]})
+    assert marks == {"lower:9": 0.1, "lower:10": 0.1, "hex:9": 0.0}
