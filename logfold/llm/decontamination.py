@@ -2,10 +2,12 @@
 
 Benchmark passages become TF-IDF vectors over hashed words, and a randomised singular value
 decomposition, whose products are summed over partitions, gives the latent space they span.
-Every window of every document is compared with the passages by cosine in that space.
+Every window of every document is compared with the passages by their product in that space.
 Windows that come near are checked: their longest common subsequence with the passage must
 cover most of it, and so must it the passage's end, where answers stand. Reordered filler
-and replaced words therefore still count, chance resemblance does not.
+and replaced words therefore still count, chance resemblance does not. Near is what has at
+least the weight of the passage's commonest words that would pass the check, so the search
+loses nothing that the check accepts. Items of a few words must occur as they are.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.llm.tables import documents
-from logfold.llm.tokens import byte_blocks, word_hashes, word_spans
+from logfold.llm.tokens import byte_blocks, mixed, word_hashes, word_spans
 
 SPELLINGS = 1 << 16
 RANK = 512
@@ -29,7 +31,7 @@ STEP = 8
 PASSAGE = 64
 SHORTEST = 8
 ITEMS = 500
-NEAR = 0.6
+ROUNDING = 0.98
 COMMON = 0.7
 ANSWER = 8
 ANSWER_COMMON = 0.5
@@ -71,7 +73,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column(0).to_pylist()
         for row, hashes, words in _words(batch.column(1)):
             for k, (a, b) in enumerate(zip(words[:-1], words[1:])):
-                if b - a >= SHORTEST:
+                if b > a:
                     parts = np.array_split(hashes[a:b], math.ceil((b - a) / PASSAGE))
                     items += [ids[row + k]] * len(parts)
                     packed += [part.tobytes() for part in parts]
@@ -135,6 +137,37 @@ def _places(words: np.ndarray) -> dict[int, int]:
     return places
 
 
+class Phrases:
+    """Finds items of fewer than ``SHORTEST`` words, word for word."""
+
+    def __init__(self, items: list, phrases: list[np.ndarray]):
+        self.items: dict[int, dict[int, list]] = {}
+        for item, words in zip(items, phrases):
+            self.items.setdefault(len(words), {}).setdefault(int(self._hashes(words, len(words))[0]), []).append(item)
+
+    @staticmethod
+    def _hashes(words: np.ndarray, size: int) -> np.ndarray:
+        """A hash of every run of ``size`` words."""
+        n = len(words) - size + 1
+        hashes = words[:n]
+        for i in range(1, size):
+            hashes = mixed(hashes) ^ words[i : n + i]
+        return hashes
+
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, object, float, float]]:
+        for row, hashes, words in _words(texts):
+            text = np.repeat(np.arange(len(words) - 1), np.diff(words))
+            found = set()
+            for size, items in self.items.items():
+                if size <= len(hashes):
+                    runs = self._hashes(hashes, size)
+                    same = text[: len(runs)] == text[size - 1 :]
+                    for at in np.flatnonzero(same & np.isin(runs, np.array(list(items), np.uint64))):
+                        found |= {(row + int(text[at]), item) for item in items[int(runs[at])]}
+            for at, item in found:
+                yield at, item, 1.0, 1.0
+
+
 class Finder:
     """Finds benchmark passages in texts; travels to the tasks with the latent space."""
 
@@ -146,14 +179,18 @@ class Finder:
         self.place = np.zeros(SPELLINGS, np.int64)
         self.place[known] = 1 + np.arange(len(known))
         self.projection = np.vstack([np.zeros((1, basis.shape[1])), basis * rare[known, None]]).astype(np.float32)
-        latent, self.held = [], []
+        latent, least, lightest = [], [], []
         for passage in passages:
             places, values = _vector(passage, known, rare)
-            inner = values @ basis[places]
-            self.held.append(float(np.linalg.norm(inner)))
-            latent.append(inner / max(self.held[-1] ** 2, 1e-9))
+            latent.append(values @ basis[places])
+            spellings = (passage % np.uint64(SPELLINGS)).astype(np.int64)
+            weights = rare[spellings].astype(np.float64)
+            needed = math.ceil(COMMON * len(passage) - 1e-9)
+            least.append(np.sort(weights * values[np.searchsorted(places, np.searchsorted(known, spellings))])[:needed].sum())
+            lightest.append(np.sort(weights**2)[:needed].sum())
         self.latent = np.array(latent, np.float32).T
-        self.steps = np.array([max(round(n / STEP), 1) for n in self.sizes])
+        self.least, self.lightest = ROUNDING * np.array(least), ROUNDING * np.array(lightest)
+        self.steps = np.array([math.ceil(n / STEP) + 3 for n in self.sizes])
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, object, float, float]]:
         """(row, item, share in common, share of its end in common) for every item found in a text."""
@@ -161,8 +198,7 @@ class Finder:
             best: dict[tuple[int, object], tuple[float, float]] = {}
             for text, passage, start in self._near(hashes, words):
                 size, steps = self.sizes[passage], int(self.steps[passage])
-                a = max(words[text], start - STEP)
-                window = hashes[a : min(words[text + 1], start + (steps + 2) * STEP)].tolist()
+                window = hashes[start : min(words[text + 1], start + steps * STEP)].tolist()
                 common = common_subsequence(self.places[passage], size, window) / size
                 if common >= COMMON:
                     end = min(ANSWER, size)
@@ -174,10 +210,12 @@ class Finder:
                 yield at, item, common, answer
 
     def _near(self, hashes: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, passage, first word) of windows whose latent cosine with a passage reaches ``NEAR``.
+        """(text, passage, first word) of windows that may have enough words in common with a passage.
 
-        A window's cosine is bounded by the weight of the benchmark's words in it, so
-        windows with too few of these are left out before vectors are built.
+        Windows begin every ``STEP`` words and are longer than the passage by more than
+        that, so that each place of the passage lies within one. Other words add nothing
+        to a window's product with the passage. Windows with too few of the benchmark's
+        words are left out before vectors are built.
         """
         if not len(hashes):
             return
@@ -188,16 +226,14 @@ class Finder:
         text = np.repeat(np.arange(len(n)), blocks)
         block_start = words[text] + (np.arange(len(text)) - (last - blocks)[text]) * STEP
         weight = self.rare[spellings].astype(np.float64) ** 2
-        total = np.concatenate([[0], np.cumsum(np.add.reduceat(weight, block_start))])
         shared = np.concatenate([[0], np.cumsum(np.add.reduceat(weight * (self.place[spellings] > 0), block_start))])
         begin = np.arange(len(text))
         windows, used = [], np.zeros(len(text) + 1, np.int64)
         for steps in np.unique(self.steps):
             end = np.minimum(begin + steps, last[text])
-            norm = np.maximum(total[end] - total[begin], 1e-9)
-            least = NEAR * min(h for h, s in zip(self.held, self.steps) if s == steps)
-            likely = np.flatnonzero(shared[end] - shared[begin] >= least**2 * norm)
-            windows.append((steps, likely, end[likely], np.sqrt(norm[likely])))
+            least = self.lightest[self.steps == steps].min()
+            likely = np.flatnonzero(shared[end] - shared[begin] >= least)
+            windows.append((steps, likely, end[likely]))
             used += np.bincount(likely, minlength=len(used)) - np.bincount(end[likely], minlength=len(used))
         kept = np.flatnonzero(np.cumsum(used[:-1]) > 0)
         if not len(kept):
@@ -210,17 +246,20 @@ class Finder:
         firsts = np.flatnonzero(np.diff(of_block, prepend=-1))
         vectors = np.zeros((len(kept), self.projection.shape[1]), np.float32)
         vectors[of_block[firsts]] = np.add.reduceat(self.projection[self.place[spellings[known]]], firsts, axis=0)
-        scores = np.zeros((len(kept) + 1, len(self.sizes)), np.float32)
+        scores = np.zeros((len(kept) + 1, len(self.sizes)))
         np.cumsum(vectors @ self.latent, axis=0, out=scores[1:])
-        for steps, begin, end, norm in windows:
+        for steps, begin, end in windows:
             group = np.flatnonzero(self.steps == steps)
-            cosine = scores[np.ix_(place[end], group)] - scores[np.ix_(place[begin], group)]
-            for w, p in zip(*np.nonzero(cosine >= NEAR * norm[:, None])):
+            product = scores[np.ix_(place[end], group)] - scores[np.ix_(place[begin], group)]
+            for w, p in zip(*np.nonzero(product >= self.least[group])):
                 yield int(text[begin[w]]), int(group[p]), int(block_start[begin[w]])
 
 
-def finders(docs: DataFrame, benchmark: DataFrame) -> Iterator[Finder]:
-    """One finder per block of about ``ITEMS`` benchmark items, so that what travels to tasks stays bounded."""
+def finders(docs: DataFrame, benchmark: DataFrame) -> Iterator[Finder | Phrases]:
+    """Finders per block of about ``ITEMS`` benchmark items, so that what travels to tasks stays bounded.
+
+    None has more than ``RANK`` passages, whose latent space therefore holds them whole.
+    """
     count = benchmark.count()
     if not count:
         return
@@ -231,11 +270,17 @@ def finders(docs: DataFrame, benchmark: DataFrame) -> Iterator[Finder]:
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text")
         passages = items.mapInArrow(_passages, f"item_id {kind}, words binary")
         rows = sorted(passages.collect(), key=lambda r: (bytes(r["words"]), str(r["item_id"])))
-        if rows:
-            words = [np.frombuffer(bytes(r["words"]), np.uint64) for r in rows]
+        short = [r for r in rows if len(r["words"]) < 8 * SHORTEST]
+        if short:
+            yield Phrases([r["item_id"] for r in short], [np.frombuffer(bytes(r["words"]), np.uint64) for r in short])
+        rows = [r for r in rows if len(r["words"]) >= 8 * SHORTEST]
+        for at in range(0, len(rows), RANK):
+            part = rows[at : at + RANK]
+            words = [np.frombuffer(bytes(r["words"]), np.uint64) for r in part]
             known = np.unique(np.concatenate(words) % np.uint64(SPELLINGS)).astype(np.int64)
-            basis = latent_space(passages, known, rare, min(RANK, len(words), len(known)))
-            yield Finder([r["item_id"] for r in rows], words, known, rare, basis)
+            passages = docs.sparkSession.createDataFrame([(r["words"],) for r in part], "words binary")
+            basis = latent_space(passages, known, rare, min(len(words), len(known)))
+            yield Finder([r["item_id"] for r in part], words, known, rare, basis)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -243,12 +288,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``common`` and ``answer`` are the shares of the item's passage and of its last words
     that the document has in order. ``docs`` has ``doc_id`` and ``text``, ``benchmark``
-    ``item_id`` and ``text``. Null and empty texts match nothing, nor do items of fewer
-    than ``SHORTEST`` words, which chance repeats. Repeated rows are reported once each.
+    ``item_id`` and ``text``. Null and empty texts match nothing. Items of fewer than
+    ``SHORTEST`` words must occur word for word. Repeated rows are reported once each.
     """
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, common double, answer double"
 
-    def found_by(finder: Finder) -> DataFrame:
+    def found_by(finder: Finder | Phrases) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = list(finder.find(batch.column(1)))
@@ -267,7 +312,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; each is judged where it lies, without a join."""
 
-    def keeping(finder: Finder) -> Iterator:
+    def keeping(finder: Finder | Phrases) -> Iterator:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)

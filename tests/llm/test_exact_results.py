@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 from logfold.llm import (
-    cross_entropy, disclosure, language_id, mixing, quality_model, quality_rules, secret_scan, simhash, suffix_dedup,
+    cross_entropy, decontamination, disclosure, language_id, mixing, quality_model, quality_rules, secret_scan, simhash, suffix_dedup,
 )
 from logfold.llm.components import components
 from texts import documents, prose
@@ -185,3 +185,22 @@ def test_ordinary_tokens_make_their_class_stricter():
     ordinary[2] += 100
     marks = secret_scan._marks({"lower:9": ordinary, "lower:10": [1] + [0] * 20, "hex:9": [2, 8, *[10] * 19]})
     assert marks == {"lower:9": 0.1, "lower:10": 0.1, "hex:9": 0.0}
+
+
+def test_short_items_are_found_at_every_place_and_with_replaced_words(spark):
+    r = random.Random(12)
+    word = lambda: "".join(r.choice("abcdefghij") for _ in range(6))
+    items = [[word() for _ in range(n)] for n in (1, 3, 7, 8, 9, 10, 13, 18, 20, 40)]
+    texts, expected = [], set()
+    for k, item in enumerate(items):
+        for place in range(9):
+            changed = list(item)
+            if len(item) >= 8:
+                for i in r.sample(range(len(item) - 4), int(0.3 * len(item) + 1e-9) if place % 2 else 0):
+                    changed[i] = word()
+            expected.add((len(texts), k))
+            texts.append(" ".join([word() for _ in range(40 + place)] + changed + [word() for _ in range(30)]))
+    texts.append(" ".join([*items[2][:3], word(), *items[2][3:]]))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id bigint, text string")
+    found = decontamination.leaks(documents(spark, texts), benchmark).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == expected
