@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logfold.session import stored
+
 BUCKET = "_bucket"
 
 # Rows of one (key, bucket) range at most, when the whole log is one key.
@@ -167,3 +169,21 @@ def neighbour_value(
     joined = data.join(carried, on=part, how="inner")
     neighbour = F.coalesce(shift("_v").over(within), F.col("_carry"))
     return joined.select(*df.columns, neighbour.getField("v").alias(name), neighbour.isNotNull().alias(f"{name}_exists"))
+
+
+def numbered(df: DataFrame, order: Sequence[str | Column], name: str, first: int = 1) -> DataFrame:
+    """Add each row's place in ``order`` over the whole table, counted from ``first``.
+
+    Rows are sorted in ranges, one per task, and stored; a range's rows then count on from
+    the rows of the ranges before it. ``order`` should tell rows apart: rows equal in it
+    fall into one range.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stored(ranges.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    # The upper bits are the task's number, the lower 33 the row's place in it.
+    placed = placed.withColumn("_task", F.shiftright("_at", 33))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = placed.groupBy("_task").count()
+    starts = tasks.select("_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1) + F.lit(first)
+    return placed.join(starts, "_task").select(*df.columns, place.alias(name))

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logfold.operators.asof import asof_lookup
-from logfold.operators.ordered import Buckets, neighbour_value, plan_buckets, running_folds
+from logfold.operators.ordered import Buckets, neighbour_value, numbered, plan_buckets, running_folds
 
 
 def keyed_rows(n=3000, seed=7):
@@ -102,3 +102,12 @@ def test_plan_has_no_single_task_window_over_a_key(spark):
     plan = running_folds(df, ["key"], ["seq"], ranges, {"n": ("count", F.lit(1))})._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_numbered_counts_on_over_all_ranges(spark):
+    rows = keyed_rows()
+    got = numbered(frame(spark, rows).repartition(7), ["key", F.desc("seq")], "place", first=5)
+    assert got.columns == ["seq", "key", "v", "place"]
+    want = sorted(rows, key=lambda r: (r[1], -r[0]))
+    assert [tuple(r) for r in got.orderBy("place").collect()] == [(*r, i) for i, r in enumerate(want, 5)]
+    assert numbered(frame(spark, []), ["seq"], "place").collect() == []
