@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logfold.llm.tables import stored
+from logfold.llm.tables import hash_share, stored
 
 SCALE = 256
 PERCENT = 80
@@ -25,7 +25,7 @@ PERCENT = 80
 MEMBERS = 256
 LISTED = 4096
 STEP = 256
-# Clusters are fitted to this many anchors, chosen by a hash.
+# Clusters are fitted to about this many anchors, never more than twice as many, chosen by a hash.
 SAMPLE = 4096
 CLUSTERS = 32
 SLACK = 1e-7
@@ -81,7 +81,8 @@ def fit_clusters(vectors: np.ndarray, clusters: int, turns: int = 8) -> np.ndarr
 
 def clustered(anchors: DataFrame) -> DataFrame:
     """``anchors`` with the ``cluster`` whose direction is nearest to their ``vector``."""
-    sample = anchors.orderBy(F.xxhash64("anchor")).limit(SAMPLE).select("vector").collect()
+    share = SAMPLE / max(1, anchors.count())
+    sample = anchors.where(hash_share(F.col("anchor")) < share).limit(2 * SAMPLE).select("vector").collect()
     if not sample:
         return anchors.withColumn("cluster", F.lit(0))
     known = np.array([row.vector for row in sample], float).reshape(len(sample), -1)
@@ -109,7 +110,7 @@ def walk(anchors: dict[str, pa.Array], listed: dict[str, pa.Array], same: bool,
     # No member is further from the cluster's centre than `spread`, so none is nearer to a
     # candidate than the centre's angle to it less that.
     centre = _directions(_directions(members).sum(0, keepdims=True))[0]
-    angle = lambda units: np.arccos(np.clip(units @ centre, -1, 1))
+    angle = lambda units: np.arccos(np.clip(units @ centre, -1, 1))
     spread = angle(_directions(members)).max() + SLACK
     reach = np.linalg.norm(vectors, axis=1) * np.cos(np.maximum(angle(_directions(vectors)) - spread - SLACK, 0))
     order, lengths = np.argsort(-reach), np.linalg.norm(members, axis=1)

@@ -16,6 +16,7 @@ import hashlib
 import math
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logfold.llm.tables import documents
+from logfold.llm.tables import documents, hash_share
 from logfold.operators.ordered import plan_buckets, running_folds
 from logfold.session import fresh_folder
 
 END_ID = 1
-BLOCK_DOCS = 1024
-BLOCK_BYTES = 4 << 20
+BLOCK_DOCS = 256
+BLOCK_BYTES = 1 << 20
 # The dictionary is trained on the start of some documents, chosen by a hash of their ids.
 SAMPLE_DOCS = 1000
 SAMPLE_CHARS = 10_000
@@ -39,7 +40,7 @@ DICTIONARY_BYTES = 64 << 10
 TASK_BYTES = 128 << 20
 # Pieces of text encoded in one call, and documents in one go.
 TOGETHER = 1000
-GROUP = 64
+GROUP = 16
 
 
 class Encoder:
@@ -69,13 +70,26 @@ class Encoder:
         self.known.update((piece, ids[a:b]) for piece, a, b in zip(pieces, cuts, cuts[1:]))
 
 
+@contextmanager
+def text_batches(spark: SparkSession, most_bytes: str) -> Iterator[None]:
+    """Hand rows to Python in batches of at most so many bytes, to leave its memory to known pieces."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, most_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A compression dictionary for ids of texts like those of ``docs``.
 
-    It is learned from the first ``SAMPLE_CHARS`` characters of ``SAMPLE_DOCS`` documents. Too
-    small a sample is a dictionary itself.
+    It is learned from the first ``SAMPLE_CHARS`` characters of about ``SAMPLE_DOCS``
+    documents, never more than twice as many. Too small a sample is a dictionary itself.
     """
-    chosen = docs.where("text <> ''").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_DOCS)
+    share = SAMPLE_DOCS / max(1, docs.count())
+    chosen = docs.where((F.col("text") != "") & (hash_share(F.col("doc_id"), F.col("text")) < share)).limit(2 * SAMPLE_DOCS)
     samples = Encoder(tokenizer).encode([row[0] for row in chosen.select(F.substring("text", 1, SAMPLE_CHARS)).collect()])
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -142,7 +156,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         # Task and place in the task: ascending as the documents are.
         .withColumn("block", F.monotonically_increasing_id())
     )
-    packed.write.parquet(f"{path}/blocks")
+    with text_batches(spark, "8m"):
+        packed.write.parquet(f"{path}/blocks")
     spark.createDataFrame([(digest, dictionary)], "sha256 string, content binary").write.parquet(f"{path}/dictionary")
     blocks = spark.read.parquet(f"{path}/blocks").select("block", "first_id", "last_id", "n_tokens")
     before = {"start": ("sum", F.col("n_tokens"))}
