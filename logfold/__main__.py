@@ -7,12 +7,16 @@ Examples::
     python -m logfold enrichment-stream --input logs/ --output out/enriched \\
         --checkpoint ckpt/enriched --continuous
 
+    python -m logfold ingest-topics --servers broker:9092 --topics purchase_log,profile_log \\
+        --output logs/ --checkpoint ckpt/topics
+
 Streaming jobs read every Parquet file that appears in ``--input`` (one log per
 folder); the enrichment job reads ``purchase_log*.parquet`` and
 ``profile_log*.parquet`` from one folder, or purchases from ``--input`` and
 profiles from ``--profiles``. By default they process what is there and stop (``availableNow``);
 with ``--continuous`` they keep running. Restarting with the same
-``--checkpoint`` resumes where the job stopped.
+``--checkpoint`` resumes where the job stopped. ``ingest-topics`` keeps Kafka topics as logs
+in ``--output``, which any other job can take as ``--input``.
 """
 
 from __future__ import annotations
@@ -23,7 +27,9 @@ from pyspark.sql import SparkSession
 
 from logfold.plans import balances, colors, enrichment, profiles, words
 from logfold.session import configure
+from logfold.sources.kafka import kafka_records
 from logfold.streaming import jobs
+from logfold.streaming.ingest import run_topic_ingest
 
 STREAMS = {
     "word-count-stream": jobs.run_word_count_stream,
@@ -48,14 +54,20 @@ PUBLISHERS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="logfold", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*STREAMS, *PUBLISHERS, "enrichment-stream", "publish-enrichment"]))
-    parser.add_argument("--input", required=True, help="log file or folder (purchases for enrichment)")
+    parser.add_argument("job", choices=sorted([*STREAMS, *PUBLISHERS, "enrichment-stream", "publish-enrichment", "ingest-topics"]))
+    parser.add_argument("--input", help="log file or folder (purchases for enrichment)")
+    parser.add_argument("--servers", help="Kafka servers (ingest-topics)")
+    parser.add_argument("--topics", help="names of topics, separated by commas (ingest-topics)")
     parser.add_argument("--profiles", help="profile changelog (enrichment jobs)")
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", help="checkpoint folder (streaming jobs)")
     parser.add_argument("--max-files-per-trigger", type=int)
     parser.add_argument("--continuous", action="store_true", help="keep a streaming job running")
     args = parser.parse_args(argv)
+    if args.job == "ingest-topics" and not (args.servers and args.topics):
+        parser.error("ingest-topics needs --servers and --topics")
+    if args.job != "ingest-topics" and not args.input:
+        parser.error(f"{args.job} needs --input")
 
     spark = configure(SparkSession.builder.appName(f"logfold {args.job}").getOrCreate())
     if args.job in PUBLISHERS:
@@ -67,7 +79,11 @@ def main(argv: list[str] | None = None) -> None:
     if not args.checkpoint:
         parser.error("streaming jobs need --checkpoint")
     once = not args.continuous
-    if args.job == "enrichment-stream" and args.profiles is None:
+    if args.job == "ingest-topics":
+        topics = args.topics.split(",")
+        records = kafka_records(spark, args.servers, topics)
+        queries = [run_topic_ingest(spark, records, args.output, args.checkpoint, topics, once)]
+    elif args.job == "enrichment-stream" and args.profiles is None:
         # Both logs in one folder, as purchase_log*.parquet and profile_log*.parquet.
         queries = jobs.run_enrichment_stream(
             spark, args.input, args.output, args.checkpoint,

@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 
 # The instant format a transaction time must have.
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
+# Other notations of an instant: a space for the T, and an offset of at most 18 hours.
+ZONED_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
+    r"(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))\z"
+)
+# The last millisecond of the year 9999 since 1970.
+LAST_MILLIS = 253_402_300_799_999
 # The text form of an integer amount.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
@@ -79,6 +86,15 @@ def strict_instant(time: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
 
 
+def lenient_instant(time: Column) -> Column:
+    """The time field as a timestamp, also with an offset or as milliseconds since 1970; null for anything else."""
+    kind = variant_type(time)
+    text = F.when(kind == "STRING", F.try_variant_get(time, "$", "string"))
+    millis = F.when(kind == "BIGINT", F.try_variant_get(time, "$", "bigint"))
+    read = F.unix_millis(F.when(text.rlike(ZONED_PATTERN), text.try_cast("timestamp")))
+    return F.timestamp_millis(F.coalesce(read, F.when(millis.between(0, LAST_MILLIS), millis)))
+
+
 def string_field(v: Column) -> Column:
     """A field's text when it is a JSON string, else null."""
     return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))

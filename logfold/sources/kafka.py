@@ -1,12 +1,7 @@
 """Kafka topics as keyed logs, and output logs written back to Kafka.
 
-The jobs read logs shaped ``seq, produced_at, key, value``. A Kafka record maps
-onto that shape with ``produced_at`` = its timestamp. An offset orders records only
-within one partition, so ``seq`` is made of the timestamp in milliseconds, then the
-partition, then the offset's last digits: records of all partitions, and of several
-topics, fall into one order of time. It tells records of a topic apart up to 1,024
-partitions and 4,096 records per partition and millisecond. Topics whose brokers set the
-timestamp (``LogAppendTime``) keep each partition's order.
+Topics are read in one order of arrival (see ``logfold.sources.topics``). A live topic is
+kept as a log by ``logfold.streaming.ingest``, from which the streaming jobs read.
 
 Spark's Kafka connector (``spark-sql-kafka-0-10``) must be on the classpath;
 without it these functions raise an error naming the missing package.
@@ -18,72 +13,44 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CONNECTOR = "org.apache.spark:spark-sql-kafka-0-10"
-
-
-# Milliseconds to 2020-01-01: with them taken off, positions last until 2089.
-START_MS = 1_577_836_800_000
-
+from logfold.sources.topics import topic_log
 
-def _as_log(records: DataFrame) -> DataFrame:
-    millis = F.unix_millis("timestamp") - F.lit(START_MS)
-    position = F.shiftleft(millis, 22) + F.shiftleft(F.col("partition").cast("bigint"), 12) + F.col("offset") % 4096
-    return records.select(
-        position.alias("seq"),
-        F.col("timestamp").alias("produced_at"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-    )
+CONNECTOR = "org.apache.spark:spark-sql-kafka-0-10"
 
 
 def _missing(exc: Exception) -> RuntimeError:
-    return RuntimeError(f"the Kafka source needs {CONNECTOR} on the classpath: {exc}")
+    return RuntimeError(f"Kafka needs {CONNECTOR} on the classpath: {exc}")
 
 
-def kafka_log(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """A topic read once, from its earliest to its latest offsets, as a keyed log."""
+def _load(reader, servers: str, topics: list[str]) -> DataFrame:
+    reader = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", ",".join(topics))
     try:
-        records = (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-            .load()
-        )
+        return reader.option("startingOffsets", "earliest").load()
     except AnalysisException as exc:
         raise _missing(exc) from exc
-    return _as_log(records)
 
 
-def kafka_log_stream(
-    spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None
+def kafka_log(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """A topic read once, from its earliest to its latest offsets, as a keyed log."""
+    return topic_log(_load(spark.read, servers, [topic])).select("seq", "produced_at", "key", "value")
+
+
+def kafka_records(
+    spark: SparkSession, servers: str, topics: list[str], max_offsets_per_trigger: int | None = None
 ) -> DataFrame:
-    """A topic as a stream of keyed-log records, from its earliest offset."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-    )
+    """The records of ``topics`` as a stream, from their earliest offsets."""
+    reader = spark.readStream
     if max_offsets_per_trigger is not None:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    try:
-        return _as_log(reader.load())
-    except AnalysisException as exc:
-        raise _missing(exc) from exc
+    return _load(reader, servers, topics)
 
 
 def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
-    """Write ``key``/``value`` records (string or binary) to a topic; at least once."""
+    """Write ``key``/``value`` records (string or binary) to a topic, with ``headers`` if they have any; at least once."""
+    columns = [F.col(c).cast("binary").alias(c) for c in ("key", "value")]
+    columns += ["headers"] if "headers" in records.columns else []
     try:
-        (
-            records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("topic", topic)
-            .save()
-        )
+        records.select(*columns).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
     except AnalysisException as exc:
         raise _missing(exc) from exc
 

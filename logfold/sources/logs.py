@@ -68,7 +68,8 @@ def stream_log(
     """
     if isinstance(folder, DataFrame):
         return folder
-    reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
+    # A log may be stored as a folder, also with one folder per micro-batch that wrote it.
+    reader = spark.readStream.schema(LOG_SCHEMA).format("parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     elif max_bytes_per_trigger is not None:

@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from logfold.functions.records import balance_json, long_be_bytes
 from logfold.plans import balances, colors, words
 from logfold.operators.ordered import plan_buckets, running_folds
-from logfold.plans.enrichment import left_enriched, point_in_time
+from logfold.plans.enrichment import left_enriched
 from logfold.session import configure, fresh_folder
 from logfold.sources.logs import LINE_LOG, PROFILE_LOG, PURCHASE_LOG, TXN_LOG, VOTE_LOG, stream_log
 from logfold.streaming import sinks, state
@@ -266,40 +266,36 @@ def final_hourly_volume(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- enrichment
 
 
+# How many positions behind the newest record of its log a record may come, at least: a day
+# where `seq` counts nanoseconds. A log whose records are numbered one by one needs far less.
+LATENESS = 24 * 60 * 60 * 10**9
+
+
 def run_enrichment_stream(
     spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
     purchase_name: str | None = PURCHASE_LOG, profile_name: str | None = PROFILE_LOG,
-    profile_source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True,
+    profile_source: str | DataFrame | None = None, max_files_per_trigger: int | None = None, once: bool = True,
+    lateness: int = LATENESS,
 ) -> list[StreamingQuery]:
     """Purchases enriched from the live profile changelog, to the inner and left join logs.
 
-    Purchases and profile records may arrive in any order and in any micro-batches. Each
-    batch is added to the records kept so far; then its purchases are looked up among
-    them, and so are earlier purchases that one of its profile records comes before. A
-    purchase looked up again is written again: ``final_enrichment`` reads its last row.
+    Each user's profile is held in the state store, so no batch reads records of earlier
+    ones. Purchases and profile records may arrive in any order and in any micro-batches:
+    a purchase whose profile comes after it is written again, and ``final_enrichment`` reads
+    its last row. What that needs, older profile versions and recent purchases, leaves the
+    state once both logs are ``lateness`` positions past it; deleted profiles leave it too.
     """
     _prepare(spark)
-    if profile_source is None and purchase_name and profile_name:
-        records = stream_log(spark, source, f"{{{purchase_name},{profile_name}}}", max_files_per_trigger)
-        side = F.when(F.col("_metadata.file_path").rlike(rf"/{profile_name}[^/]*\.parquet(/[^/]*)?$"), 0).otherwise(1)
-        tagged = records.select("seq", side.alias("side"), "key", "value")
-        both = tagged.where(F.col("key").isNotNull() & ((F.col("side") == 0) | F.col("value").isNotNull()))
-    else:
-        purchases = stream_log(spark, source, purchase_name, max_files_per_trigger).where(
-            F.col("key").isNotNull() & F.col("value").isNotNull()
-        )
-        profiles = stream_log(spark, profile_source or source, profile_name, max_files_per_trigger).where(
-            F.col("key").isNotNull()
-        )
-        both = purchases.select("seq", F.lit(1).alias("side"), "key", "value").unionByName(
-            profiles.select("seq", F.lit(0).alias("side"), "key", "value")
-        )
-    return [_start(both, "append", _enrichment_writer(output), checkpoint, "enrichment", once)]
-
-
-def _enrichment_writer(output: str):
-    records_path = f"{output}/_records"
-    write_outputs = sinks.fan_out_writer(
+    sides = []
+    for side, folder, name in ((1, source, purchase_name), (0, profile_source or source, profile_name)):
+        log = stream_log(spark, folder, name, max_files_per_trigger).where(F.col("key").isNotNull())
+        if side:
+            log = log.where(F.col("value").isNotNull())
+        # Positions as nanoseconds: the watermark is what the slower of both logs has reached.
+        log = log.select("seq", F.lit(side).alias("side"), "key", "value", F.timestamp_micros(F.expr("seq div 1000")).alias("at"))
+        sides.append(log.withWatermark("at", f"{-(-lateness // state.POSITIONS_PER_MS)} milliseconds"))
+    looked_up = _stateful(sides[0].unionByName(sides[1]), ["key"], state.profile_lookups, state.LOOKED_UP, state.PROFILE_STATE)
+    writer = sinks.fan_out_writer(
         {
             f"{output}/user-purchases-left-join": lambda df: df.drop("_matched"),
             # A null text takes back what an earlier batch may have written for the purchase.
@@ -308,20 +304,7 @@ def _enrichment_writer(output: str):
             ),
         }
     )
-
-    def write(records: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(records, records_path, batch_id)
-        kept = sinks.read_output(records.sparkSession, records_path, "seq bigint, side int, key string, value string")
-        purchases, profiles = kept.where("side = 1"), kept.where("side = 0")
-        arrived = F.col(sinks.BATCH) == batch_id
-        changed = profiles.where(arrived).groupBy("key").agg(F.min("seq").alias("_since"))
-        due = purchases.join(changed, "key").where("seq > _since").select("key", "seq")
-        due = due.unionByName(purchases.where(arrived).select("key", "seq")).distinct()
-        purchases = purchases.join(due, ["key", "seq"], "left_semi")
-        profiles = profiles.join(due, "key", "left_semi")
-        write_outputs(left_enriched(point_in_time(purchases, profiles)), batch_id)
-
-    return write
+    return [_start(left_enriched(looked_up), "append", writer, checkpoint, "enrichment", once)]
 
 
 def final_enrichment(spark: SparkSession, log_path: str) -> DataFrame:

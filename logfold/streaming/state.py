@@ -60,3 +60,63 @@ def vote_changes(key, chunks, state):
             "delta": np.concatenate([np.full(len(retract), -1, "int32"), np.ones(len(seq), "int32")]),
         }
     )
+
+
+# Profiles: state of one user's profile versions and of the purchases that a late version may
+# still change; rows (seq, side, key, value), side 0 for profile records and 1 for purchases.
+PROFILE_STATE = (
+    "version_seqs array<bigint>, versions array<string>, purchase_seqs array<bigint>, purchases array<string>, "
+    "used array<bigint>"
+)
+POSITIONS_PER_MS = 1_000_000
+LOOKED_UP = "seq long, key string, value string, found boolean, current string"
+
+
+def _texts(values) -> np.ndarray:
+    out = np.empty(len(values), dtype=object)
+    out[:] = [None if pd.isna(v) else v for v in values]
+    return out
+
+
+def profile_lookups(key, chunks, state):
+    """Each new purchase with the profile that was current, and earlier ones whose profile came late.
+
+    Both logs have passed the positions up to the watermark. Of the versions there only the
+    last can still be current, unless it is a delete; purchases there are settled.
+    """
+    rows = _collect(chunks)
+    if rows.empty:
+        return
+    kept = state.get if state.exists else ([], [], [], [], [])
+    profile = (rows["side"] == 0).to_numpy()
+    seq, value = rows["seq"].to_numpy(dtype="int64"), _texts(rows["value"])
+
+    version_seq = np.concatenate([np.array(kept[0], "int64"), seq[profile]])
+    version = np.concatenate([_texts(kept[1]), value[profile]])
+    version_seq, first = np.unique(version_seq, return_index=True)
+    version = version[first]
+    bought_seq = np.concatenate([np.array(kept[2], "int64"), seq[~profile]])
+    bought = np.concatenate([_texts(kept[3]), value[~profile]])
+    # -2: not looked up yet; -1: no version before the purchase.
+    before = np.concatenate([np.array(kept[4], "int64"), np.full((~profile).sum(), -2)])
+
+    at = np.searchsorted(version_seq, bought_seq, side="left")
+    used = np.concatenate([[-1], version_seq])[at]
+    text = np.concatenate([_texts([None]), version])[at]
+
+    passed = state.getCurrentWatermarkMs() * POSITIONS_PER_MS
+    last = np.searchsorted(version_seq, passed, side="right") - 1
+    if last >= 0:
+        last += version[last] is None
+        version_seq, version = version_seq[last:], version[last:]
+    open_ = bought_seq > passed
+    if len(version_seq) or open_.any():
+        columns = (version_seq, version, bought_seq[open_], bought[open_], used[open_])
+        state.update(tuple(column.tolist() for column in columns))
+    elif state.exists:
+        state.remove()
+    new = used != before
+    if new.any():
+        yield pd.DataFrame(
+            {"seq": bought_seq[new], "key": key[0], "value": bought[new], "found": used[new] >= 0, "current": text[new]}
+        )

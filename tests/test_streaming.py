@@ -224,3 +224,21 @@ def test_enrichment_stream_in_any_order_of_arrival(spark, scratch):
     assert left == LEFT
     inner = sorted(map(tuple, jobs.final_enrichment(spark, f"{out}/user-purchases-join").collect()))
     assert inner == [r for r in LEFT if not r[2].endswith("UserInfo=null")]
+
+
+def test_profiles_that_both_logs_have_passed_leave_the_state(spark, scratch):
+    step = 10**9
+    users = [(step * n, "u", None if n == 9 else f"p{n}") for n in range(1, 10)]
+    bought = [(step * n + 1, "u", f"b{n}") for n in range(1, 10)]
+    folder, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(folder)
+    for n in range(0, 9, 3):
+        for name, rows in (("profile_log", users), ("purchase_log", bought)):
+            (path,) = write_log_files(spark, os.path.join(scratch, f"{name}{n}"), rows[n : n + 3], 1)
+            shutil.copy(path, os.path.join(folder, f"{name}-{n}.parquet"))
+        run(jobs.run_enrichment_stream(spark, folder, out, ckpt, lateness=0))
+    got = sorted(map(tuple, jobs.final_enrichment(spark, f"{out}/user-purchases-left-join").collect()))
+    assert [text for _, _, text in got] == [f"Purchase=b{n},UserInfo=[p{n}]" for n in range(1, 9)] + ["Purchase=b9,UserInfo=null"]
+    (kept,) = spark.read.format("statestore").load(f"{ckpt}/enrichment").select("value.groupState.*").collect()
+    # The last batch knew that both logs had reached the sixth record.
+    assert kept.versions == ["p6", "p7", "p8", None] and kept.purchases == ["b6", "b7", "b8", "b9"]
