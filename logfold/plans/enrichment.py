@@ -20,11 +20,16 @@ from logfold.functions.records import enriched_text
 from logfold.operators.asof import asof_lookup
 from logfold.operators.ordered import plan_buckets
 from logfold.plans.profiles import lookup_table
-from logfold.session import configure, fresh_folder
+from logfold.session import configure, stored
 from logfold.sources.logs import PROFILE_LOG, PURCHASE_LOG, read_log, read_named_log
+from logfold.streaming.sinks import BATCH
 
 EVENTS_PER_RANGE = 1_000_000
 
+# The output logs.
+LEFT_LOG = "user-purchases-left-join"
+INNER_LOG = "user-purchases-join"
+
 MATCHED = "matched"
 DELETED = "deleted"
 NOT_YET = "not_yet"
@@ -133,21 +138,19 @@ def enrichment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_enrichment(spark: SparkSession, purchase_log_path: str, profile_log_path: str, out_dir: str) -> None:
-    """Batch job: append the inner join to user-purchases-join and the left join to user-purchases-left-join."""
+    """Batch job: append the inner join to user-purchases-join and the left join to user-purchases-left-join.
+
+    Each log has one folder per range of positions, so that rows can be corrected later
+    without writing the whole log again.
+    """
     configure(spark)
     purchases = read_log(spark, purchase_log_path).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     profiles = read_log(spark, profile_log_path).where(F.col("key").isNotNull())
-    left = left_enriched(point_in_time(purchases, profiles))
-    # A folder of its own per run: both outputs take this run's rows and no earlier ones.
-    run = fresh_folder(spark, "enriched")
-    left.write.parquet(run)
-    written = spark.read.schema(left.schema).parquet(run)
-    written.drop("_matched").select("seq", "key", F.col("enriched").alias("value")).write.mode("append").parquet(
-        f"{out_dir}/user-purchases-left-join"
-    )
-    written.where(F.col("_matched")).select("seq", "key", F.col("enriched").alias("value")).write.mode(
-        "append"
-    ).parquet(f"{out_dir}/user-purchases-join")
+    part = plan_buckets(purchases, "seq", rows_per_bucket=EVENTS_PER_RANGE).of("seq")
+    # Stored for this run: both outputs take its rows and no earlier ones.
+    rows = stored(left_enriched(point_in_time(purchases, profiles)).withColumn(BATCH, part), "enriched")
+    for log, own in ((LEFT_LOG, rows), (INNER_LOG, rows.where(F.col("_matched")))):
+        own.drop("_matched").repartition(BATCH).write.mode("append").partitionBy(BATCH).parquet(f"{out_dir}/{log}")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -155,7 +158,7 @@ def publish_enrichment(spark: SparkSession, purchase_log_path: str, profile_log_
 # The point-in-time lookup is DuckDB's ASOF join: for each purchase, the profile
 # record of the same key with the greatest seq strictly below the purchase's.
 
-_ASOF_SQL = """
+ASOF_SQL = """
 pur AS (SELECT seq, key, value FROM purchase_log WHERE key IS NOT NULL AND value IS NOT NULL),
 prof AS (SELECT seq, key, value FROM profile_log WHERE key IS NOT NULL),
 at_arrival AS (
@@ -175,11 +178,11 @@ live AS (
     ) WHERE rn = 1 AND value IS NOT NULL
 )"""
 
-ENRICHED_PURCHASES_LEFT_SQL = f"WITH {_ASOF_SQL} SELECT seq, key, enriched FROM enriched"
+ENRICHED_PURCHASES_LEFT_SQL = f"WITH {ASOF_SQL} SELECT seq, key, enriched FROM enriched"
 
-ENRICHED_PURCHASES_INNER_SQL = f"WITH {_ASOF_SQL} SELECT seq, key, enriched FROM enriched WHERE matched"
+ENRICHED_PURCHASES_INNER_SQL = f"WITH {ASOF_SQL} SELECT seq, key, enriched FROM enriched WHERE matched"
 
-ENRICHMENT_OUTCOMES_SQL = f"""WITH {_ASOF_SQL}
+ENRICHMENT_OUTCOMES_SQL = f"""WITH {ASOF_SQL}
 SELECT seq, key,
        CASE WHEN profile_seq IS NOT NULL AND profile IS NOT NULL THEN 'matched'
             WHEN profile_seq IS NOT NULL THEN 'deleted'
@@ -187,22 +190,22 @@ SELECT seq, key,
             ELSE 'unknown' END AS outcome
 FROM at_arrival"""
 
-CURRENT_PROFILE_JOIN_SQL = f"""WITH {_ASOF_SQL}
+CURRENT_PROFILE_JOIN_SQL = f"""WITH {ASOF_SQL}
 SELECT u.seq, u.key, 'Purchase=' || u.value || ',UserInfo=[' || l.profile || ']' AS enriched
 FROM pur u JOIN live l ON l.key = u.key"""
 
-CURRENT_PROFILE_LEFT_JOIN_SQL = f"""WITH {_ASOF_SQL}
+CURRENT_PROFILE_LEFT_JOIN_SQL = f"""WITH {ASOF_SQL}
 SELECT u.seq, u.key,
        CASE WHEN l.key IS NOT NULL THEN 'Purchase=' || u.value || ',UserInfo=[' || l.profile || ']'
             ELSE 'Purchase=' || u.value || ',UserInfo=null' END AS enriched
 FROM pur u LEFT JOIN live l ON l.key = u.key"""
 
-STALE_ENRICHMENTS_SQL = f"""WITH {_ASOF_SQL}
+STALE_ENRICHMENTS_SQL = f"""WITH {ASOF_SQL}
 SELECT a.seq, a.key, a.profile AS asof_profile, l.profile AS current_profile
 FROM at_arrival a LEFT JOIN live l ON l.key = a.key
 WHERE a.profile IS DISTINCT FROM l.profile"""
 
-PURCHASE_COUNTS_BY_USER_SQL = f"""WITH {_ASOF_SQL}
+PURCHASE_COUNTS_BY_USER_SQL = f"""WITH {ASOF_SQL}
 SELECT u.key AS "user", CAST(count(*) AS BIGINT) AS purchases, any_value(l.profile) AS current_profile
 FROM pur u LEFT JOIN live l ON l.key = u.key GROUP BY u.key"""
 

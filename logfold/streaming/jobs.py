@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from logfold.functions.records import balance_json, long_be_bytes
 from logfold.plans import balances, colors, words
 from logfold.operators.ordered import plan_buckets, running_folds
-from logfold.plans.enrichment import left_enriched
+from logfold.plans.enrichment import INNER_LOG, LEFT_LOG, left_enriched
 from logfold.session import configure, fresh_folder
 from logfold.sources.logs import LINE_LOG, PROFILE_LOG, PURCHASE_LOG, TXN_LOG, VOTE_LOG, stream_log
 from logfold.streaming import sinks, state
@@ -297,9 +297,9 @@ def run_enrichment_stream(
     looked_up = _stateful(sides[0].unionByName(sides[1]), ["key"], state.profile_lookups, state.LOOKED_UP, state.PROFILE_STATE)
     writer = sinks.fan_out_writer(
         {
-            f"{output}/user-purchases-left-join": lambda df: df.drop("_matched"),
+            f"{output}/{LEFT_LOG}": lambda df: df.drop("_matched"),
             # A null text takes back what an earlier batch may have written for the purchase.
-            f"{output}/user-purchases-join": lambda df: df.select(
+            f"{output}/{INNER_LOG}": lambda df: df.select(
                 "seq", "key", F.when(F.col("_matched"), F.col("enriched")).alias("enriched")
             ),
         }
@@ -367,4 +367,4 @@ def hourly_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases enriched from the live profile changelog by a streaming job; the left output."""
     out = _run_once(spark, run_enrichment_stream, data_dir, "enrichment_stream")
-    return final_enrichment(spark, f"{out}/user-purchases-left-join")
+    return final_enrichment(spark, f"{out}/{LEFT_LOG}")

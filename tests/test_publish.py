@@ -33,7 +33,7 @@ def test_publish_balances_and_enrichment(spark, scratch):
     enrichment.publish_enrichment(
         spark, f"{scratch}/purchase_log.parquet", f"{scratch}/profile_log.parquet", f"{scratch}/enr"
     )
-    left = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/enr/user-purchases-left-join").collect())
+    left = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/enr/user-purchases-left-join").drop("_batch").collect())
     assert left == LEFT
     assert spark.read.parquet(f"{scratch}/enr/user-purchases-join").count() == 3
 

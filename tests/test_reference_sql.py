@@ -6,7 +6,7 @@ the regular data at a small scale.
 
 import pytest
 
-from logfold.plans import balances, colors, enrichment, profiles, quality, transaction_review, words
+from logfold.plans import balances, colors, enrichment, erasure, profiles, quality, transaction_review, words
 from logfold.streaming import jobs as streaming
 
 from compare import data_dir, diff, duckdb_rows, normalized, spark_rows
@@ -55,6 +55,7 @@ CASES = {
     "account_balance_stream": (streaming.account_balance_stream, balances.ACCOUNT_BALANCES_SQL),
     "balance_update_stream": (streaming.balance_update_stream, balances.ACCOUNT_BALANCE_UPDATES_SQL),
     "hourly_transaction_volume": (streaming.hourly_transaction_volume, balances.HOURLY_TRANSACTION_VOLUME_SQL),
+    "erase_deleted_users": (erasure.erase_deleted_users, erasure.ERASE_DELETED_USERS_SQL),
     "overdrafts": (transaction_review.overdrafts, transaction_review.OVERDRAFTS_SQL),
     "watermark_sizing": (transaction_review.watermark_sizing, transaction_review.WATERMARK_SIZING_SQL),
     "repair_rejected_transactions": (
