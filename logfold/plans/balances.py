@@ -539,15 +539,19 @@ NAME_MISMATCH_ACCOUNTS_SQL = f"""WITH {TXN_PARSE_SQL}
 SELECT account, list_sort(list(DISTINCT name)) AS names, CAST(count(*) AS BIGINT) AS named
 FROM valid WHERE name IS NOT NULL GROUP BY account HAVING count(DISTINCT name) >= 2"""
 
-EXPORT_BALANCES_SQL = f"""WITH {TXN_PARSE_SQL}, balances AS ({_BALANCES_SELECT})
+_RECORDS_SELECT = """
 SELECT account AS key,
-       '{{"transactionCount":' || transaction_count || ',"balance":' || balance || ',"lastUpdated":"'
+       '{"transactionCount":' || transaction_count || ',"balance":' || balance || ',"lastUpdated":"'
        || strftime(last_updated, '%Y-%m-%dT%H:%M:%S')
        || CASE WHEN epoch_ms(last_updated) % 1000 = 0 THEN ''
                ELSE '.' || lpad(CAST(epoch_ms(last_updated) % 1000 AS VARCHAR), 3, '0') END
-       || 'Z"}}' AS value
+       || 'Z"}' AS value
 FROM balances"""
 
+EXPORT_BALANCES_SQL = f"WITH {TXN_PARSE_SQL}, balances AS ({_BALANCES_SELECT}) {_RECORDS_SELECT}"
+
+BALANCE_UPDATE_RECORDS_SQL = f"WITH balances AS ({ACCOUNT_BALANCE_UPDATES_SQL}) {_RECORDS_SELECT}"
+
 TRANSACTION_SESSIONS_SQL = f"""WITH {TXN_PARSE_SQL},
 gaps AS (
     SELECT *, CASE WHEN lag(event_time) OVER w IS NULL

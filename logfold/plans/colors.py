@@ -258,3 +258,6 @@ FROM prev WHERE nth > 1 GROUP BY ALL"""
 
 EXPORT_COLOR_COUNTS_SQL = f"""WITH {_CLASSIFIED_SQL}, {_CURRENT_SQL}
 SELECT color AS key, unhex(lpad(hex(count), 16, '0')) AS value FROM counts"""
+
+STAGED_VOTE_CHANGES_SQL = f"""WITH {_CLASSIFIED_SQL}
+SELECT seq, "user", lag(color) OVER (PARTITION BY "user" ORDER BY seq) AS old_color, color AS new_color FROM staged"""

@@ -9,13 +9,14 @@ arrived, and ``seq`` numbers the result without gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.operators.ordered import numbered, plan_buckets, running_folds
 from logfold.session import stored
 
 CLOCK = "_clock"
+IDENTITY = "identity"
 
 
 def sources_of(records: DataFrame) -> list[str]:
@@ -47,3 +48,14 @@ def topic_log(records: DataFrame, clocks: DataFrame | None = None, first: int =
         "seq",
         CLOCK,
     )
+
+
+def identity_headers(identity: Column) -> Column:
+    """Record headers that carry ``identity``, which a repeated write of a record keeps."""
+    return F.array(F.struct(F.lit(IDENTITY).alias("key"), identity.cast("binary").alias("value")))
+
+
+def read_once(records: DataFrame) -> DataFrame:
+    """``records`` (batch or stream) without those whose identity was read before."""
+    own = F.filter("headers", lambda h: h["key"] == IDENTITY)[0]["value"]
+    return records.withColumn("_identity", own).dropDuplicates(["_identity"]).drop("_identity", "headers")

@@ -21,6 +21,8 @@ storage root, and return its final output as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,7 @@ from logfold.operators.ordered import plan_buckets, running_folds
 from logfold.plans.enrichment import INNER_LOG, LEFT_LOG, left_enriched
 from logfold.session import configure, fresh_folder
 from logfold.sources.logs import LINE_LOG, PROFILE_LOG, PURCHASE_LOG, TXN_LOG, VOTE_LOG, stream_log
+from logfold.sources.topics import identity_headers
 from logfold.streaming import sinks, state
 from logfold.streaming.updates import final_updates, update_writer
 
@@ -138,6 +141,67 @@ def final_color_counts(spark: SparkSession, output: str) -> DataFrame:
     return sinks.latest_per_key(updates.drop("value"), ["color"])
 
 
+STAGED = "seq bigint, user string, color string"
+VOTE_CHANGES = "seq bigint, user string, old_color string, new_color string"
+
+
+def run_vote_staging_stream(
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, name: str | None = VOTE_LOG,
+    max_files_per_trigger: int | None = None, once: bool = True,
+) -> list[StreamingQuery]:
+    """Accepted votes, by user, to the durable log ``favorite-color-intermediary``; others to ``rejects``.
+
+    The log lists its finished files, so a reader sees no part of a batch that was stopped.
+    """
+    _prepare(spark)
+    votes = stream_log(spark, source, name, max_files_per_trigger)
+    writer = colors.accepted(votes).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/staging")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    return [
+        writer.start(f"{output}/favorite-color-intermediary"),
+        _start(colors.rejected(votes), "append", sinks.batch_writer(f"{output}/rejects"), checkpoint, "rejects", once),
+    ]
+
+
+def run_staged_color_stream(
+    spark: SparkSession, staged: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True,
+) -> list[StreamingQuery]:
+    """Each user's change of color to ``vote-changes`` and the color counts to ``color-counts``.
+
+    Reads nothing but the log of accepted votes in ``staged``. Each batch writes the whole small
+    table of counts: that of the batch before, with its own changes added.
+    """
+    _prepare(spark)
+    reader = spark.readStream.schema(STAGED)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    changes = _stateful(reader.parquet(staged), ["user"], state.vote_changes, state.DELTA_OUT, state.VOTE_STATE)
+    counts_path = f"{output}/color-counts"
+
+    def write(deltas: DataFrame, batch_id: int) -> None:
+        deltas.persist()
+        try:
+            color = lambda sub: F.max(F.when(F.col("sub") == sub, F.col("color")))
+            pairs = deltas.groupBy("seq", "user").agg(color(0).alias("old_color"), color(1).alias("new_color"))
+            sinks.write_batch(pairs, f"{output}/vote-changes", batch_id)
+            before = staged_color_counts(deltas.sparkSession, output, batch_id)
+            added = before.unionByName(deltas.select("color", F.col("delta").cast("bigint").alias("count")))
+            sinks.write_batch(added.groupBy("color").agg(F.sum("count").alias("count")), counts_path, batch_id)
+        finally:
+            deltas.unpersist()
+
+    return [_start(changes, "append", write, checkpoint, "changes", once)]
+
+
+def staged_color_counts(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """The color counts after the last micro-batch, or after the last one ``before`` the given one."""
+    tables = sinks.read_output(spark, f"{output}/color-counts", "color string, count bigint")
+    if before is not None:
+        tables = tables.where(F.col(sinks.BATCH) < before)
+    last = tables.agg(F.max(sinks.BATCH)).first()[0]
+    return tables.where(F.col(sinks.BATCH) == F.lit(last)).drop(sinks.BATCH)
+
+
 COLOR_UPDATES = "seq bigint, sub int, color string, count bigint"
 
 
@@ -225,17 +289,45 @@ def _balance_updates(txns: DataFrame) -> DataFrame:
 
 def run_balance_update_stream(
     spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, name: str | None = TXN_LOG,
-    max_files_per_trigger: int | None = None, once: bool = True,
+    max_files_per_trigger: int | None = None, once: bool = True, publish: Callable[[DataFrame], None] | None = None,
 ) -> list[StreamingQuery]:
-    """One balance update per valid transaction, never coalesced, exactly once."""
+    """One balance update per valid transaction, never coalesced, exactly once; rejected records to ``rejects``.
+
+    ``publish`` is given each batch's updates as records of a topic. A batch that is repeated
+    after a failure publishes them again with the same identities, by which
+    ``logfold.sources.topics.read_once`` skips them.
+    """
     _prepare(spark)
     log = stream_log(spark, source, name, max_files_per_trigger)
     txns = balances.valid(log, deduplicated=True).select(
         "seq", "account", F.lit(1).cast("bigint").alias("transaction_count"),
         F.col("amount").cast("bigint").alias("balance"), F.col("event_time").alias("last_updated"),
     )
-    writer = update_writer(output, f"{output}/account-balances", BALANCE_UPDATES, _balance_totals, _balance_updates)
-    return [_start(txns, "append", writer, checkpoint, "updates", once)]
+    log_path = f"{output}/account-balances"
+    write = update_writer(output, log_path, BALANCE_UPDATES, _balance_totals, _balance_updates)
+
+    def write_and_publish(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        publish(balance_update_records(sinks.read_batch(batch.sparkSession, log_path, batch_id, BALANCE_UPDATES)))
+
+    return [
+        _start(txns, "append", write_and_publish if publish else write, checkpoint, "updates", once),
+        _start(
+            balances.rejected(log.dropDuplicates(["seq"]), deduplicated=True), "append",
+            sinks.batch_writer(f"{output}/rejects"), checkpoint, "rejects", once,
+        ),
+    ]
+
+
+def balance_update_records(updates: DataFrame) -> DataFrame:
+    """Balance updates as records: the account, the balance as JSON, and the transaction's position as identity.
+
+    A late transaction corrects the balances after it. Those are records of their own, so
+    the balance is part of the identity.
+    """
+    value = balance_json(F.col("transaction_count"), F.col("balance"), F.col("last_updated"))
+    identity = F.concat_ws(":", "seq", "transaction_count", "balance")
+    return updates.select(F.col("account").alias("key"), value.alias("value"), identity_headers(identity).alias("headers"))
 
 
 def run_hourly_volume_stream(
@@ -342,6 +434,17 @@ def color_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_color_counts(spark, _run_once(spark, run_color_count_stream, data_dir, "color_count_stream"))
 
 
+def staged_vote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's changes of color, by two streaming jobs joined by a durable log of accepted votes."""
+    base = fresh_folder(spark, "staged_vote_stream")
+    for query in run_vote_staging_stream(spark, data_dir, f"{base}/staged", f"{base}/checkpoint"):
+        query.awaitTermination()
+    staged = f"{base}/staged/favorite-color-intermediary"
+    for query in run_staged_color_stream(spark, staged, f"{base}/out", f"{base}/checkpoint"):
+        query.awaitTermination()
+    return sinks.read_output(spark, f"{base}/out/vote-changes", VOTE_CHANGES).drop(sinks.BATCH)
+
+
 def color_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retraction and addition of the color counts, streamed one per change."""
     out = _run_once(spark, run_color_update_stream, data_dir, "color_update_stream")

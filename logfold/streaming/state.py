@@ -29,7 +29,7 @@ def _collect(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 # Votes: state (color, last_seq); rows (seq, user, color) -> deltas.
 VOTE_STATE = "color string, last_seq long"
-DELTA_OUT = "seq long, sub int, color string, delta int"
+DELTA_OUT = "seq long, user string, sub int, color string, delta int"
 
 
 def vote_changes(key, chunks, state):
@@ -45,7 +45,7 @@ def vote_changes(key, chunks, state):
         # A late vote changes no count, but its color has received a vote and needs a row.
         late = seq <= last_seq
         if late.any():
-            yield pd.DataFrame({"seq": seq[late], "sub": np.int32(1), "color": new[late], "delta": np.int32(0)})
+            yield pd.DataFrame({"seq": seq[late], "user": key[0], "sub": np.int32(1), "color": new[late], "delta": np.int32(0)})
         seq, new = seq[~late], new[~late]
     if len(seq) == 0:
         return
@@ -55,6 +55,7 @@ def vote_changes(key, chunks, state):
     yield pd.DataFrame(
         {
             "seq": np.concatenate([seq[retract], seq]),
+            "user": key[0],
             "sub": np.concatenate([np.zeros(len(retract), "int32"), np.ones(len(seq), "int32")]),
             "color": np.concatenate([previous[retract], new]),
             "delta": np.concatenate([np.full(len(retract), -1, "int32"), np.ones(len(seq), "int32")]),

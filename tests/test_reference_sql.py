@@ -33,6 +33,7 @@ CASES = {
     "export_color_counts": (colors.export_color_counts, colors.EXPORT_COLOR_COUNTS_SQL),
     "color_count_stream": (streaming.color_count_stream, colors.COLOR_COUNTS_SQL),
     "color_update_stream": (streaming.color_update_stream, colors.COLOR_COUNT_UPDATES_SQL),
+    "staged_vote_stream": (streaming.staged_vote_stream, colors.STAGED_VOTE_CHANGES_SQL),
     "ingest_transactions": (balances.ingest_transactions, balances.INGEST_TRANSACTIONS_SQL),
     "transaction_rejects": (balances.transaction_rejects, balances.TRANSACTION_REJECTS_SQL),
     "account_balances": (balances.account_balances, balances.ACCOUNT_BALANCES_SQL),
