@@ -3,7 +3,8 @@
 Two bigram models, one of a target collection and one of the background, share one
 vocabulary and one smoothing, and the background's counts are scaled to the size of the
 target's, so their losses can be compared word by word. A text whose loss under the
-target model is lower than under the background model resembles the target.
+target model is lower than under the background model resembles the target. No text is
+scored by what it taught: its own counts are taken out of both models first.
 
 Every word counts as itself, however rare. The counts of words and bigrams form a table
 that grows with the collection and is spread by ranges of n-gram hashes. Documents are
@@ -73,6 +74,11 @@ class Ngrams:
         times[self.edge] += len(last)
         return np.stack([times, np.bincount(self.word[last], minlength=n)])
 
+    def own(self, places: np.ndarray) -> np.ndarray:
+        """For the n-gram at each word, how often the word's own text has it."""
+        _, of, times = np.unique(self.text * len(self.keys) + places, return_inverse=True, return_counts=True)
+        return times[of]
+
     def ranges(self, n: int) -> np.ndarray:
         """Where each of ``n`` equal ranges of hashes begins among the n-grams, and the end."""
         return np.searchsorted((self.keys >> np.uint64(32)) * np.uint64(n) >> np.uint64(32), np.arange(n + 1))
@@ -99,19 +105,32 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table(columns, names=["part", "range", "counts", "distinct", "words", "target_words"])
 
 
-def losses(ngrams: Ngrams, counts: np.ndarray, words: int, distinct: int, size: float) -> np.ndarray:
-    """Loss in bits of every word, from ``counts`` of a collection of ``words`` words scaled to ``size``."""
-    times, last = counts * (size / max(words, 1))
-    single = (times[ngrams.word] + 1) / ((size if words else 0) + distinct)
-    given = (times[ngrams.bigram] + PRIOR * single) / ((times - last)[ngrams.before] + PRIOR)
-    return -np.log2(given)
+def losses(
+    ngrams: Ngrams, own: list[np.ndarray], counts: np.ndarray, words: int, distinct: int, size: float, member: np.ndarray
+) -> np.ndarray:
+    """Loss in bits of every word, from ``counts`` of a collection of ``words`` words scaled to ``size``.
+
+    ``member`` tells which texts belong to the collection; their ``own`` counts of each
+    word, bigram and word before are left out.
+    """
+    times, last = counts
+    inside = member[ngrams.text]
+    others = words - ngrams.sizes[ngrams.text] * inside
+    scale = size / np.maximum(others, 1)
+    word, bigram, before = (
+        (table[places] - mine * inside) * scale
+        for table, places, mine in zip((times, times, times - last), (ngrams.word, ngrams.bigram, ngrams.before), own)
+    )
+    single = (word + 1) / (np.where(others > 0, size, 0) + distinct)
+    return -np.log2((bigram + PRIOR * single) / (before + PRIOR))
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """(``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss``, ``difference``) per row of ``docs``.
 
     The target model learns from the documents whose ``doc_id`` is in ``target_ids``, the
-    background model from all of ``docs`` (``doc_id``, ``text``). Losses are bits per
+    background model from all of ``docs`` (``doc_id``, ``text``), in both cases without the
+    document that is scored. Losses are bits per
     word; a low ``difference`` marks a text like the target. Texts without words, null
     ones included, have losses 0. Without any target text, the target model is uniform.
     Repeated rows get equal results.
@@ -136,13 +155,19 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         ngrams = Ngrams(_column(texts, "text"))
-        answers = answers.sort_by("range")
+        own = [ngrams.own(places) for places in (ngrams.word, ngrams.bigram, ngrams.before)]
+        ids = _column(answers, "targets").flatten()
+        target = pc.is_in(_column(texts, "doc_id"), ids).to_numpy(zero_copy_only=False).astype(bool)
+        answers = answers.filter(pc.is_valid(answers.column("range"))).sort_by("range")
         counts = np.concatenate([unpacked(c).reshape(4, -1) for c in answers.column("counts").to_pylist()], axis=1)
         distinct, words, target_words = (pc.sum(answers.column(c)).as_py() for c in ("distinct", "words", "target_words"))
         size = max(target_words, 1)
         means = [
             np.bincount(ngrams.text, loss, len(ngrams.sizes)) / np.maximum(ngrams.sizes, 1)
-            for loss in (losses(ngrams, counts[2:], target_words, distinct, size), losses(ngrams, counts[:2], words, distinct, size))
+            for loss in (
+                losses(ngrams, own, counts[2:], target_words, distinct, size, target),
+                losses(ngrams, own, counts[:2], words, distinct, size, np.ones(len(target), bool)),
+            )
         ]
         columns = [_column(texts, "doc_id"), *map(pa.array, (ngrams.sizes, *means, means[0] - means[1]))]
         return pa.table(columns, names=["doc_id", "n_tokens", "target_loss", "background_loss", "difference"])
@@ -153,6 +178,9 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
     answers = counted.groupBy("range").applyInArrow(
         _shared, "part bigint, range bigint, counts binary, distinct bigint, words bigint, target_words bigint"
     )
+    # A part holds a bounded number of documents, and so of targets.
+    chosen = targets.groupBy("part").agg(F.collect_list("doc_id").alias("targets"))
+    answers = answers.unionByName(chosen, allowMissingColumns=True)
     return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         score, f"doc_id {kind}, n_tokens bigint, target_loss double, background_loss double, difference double"
     )

@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from logfold.llm.tables import documents
 from logfold.llm.tokens import byte_blocks, mixed, word_hashes, word_spans
@@ -304,7 +305,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return docs.select("doc_id", "text").mapInArrow(run, schema)
 
-    item_type = pa.int64() if benchmark.schema["item_id"].dataType.simpleString() == "bigint" else None
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     parts = [found_by(finder) for finder in finders(docs, benchmark)]
     return reduce(DataFrame.unionByName, parts) if parts else docs.sparkSession.createDataFrame([], schema)
 

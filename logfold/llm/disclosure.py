@@ -166,9 +166,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``text``) with personal data replaced by its kind, words removed or cut to their first letter."""
-    found = find_personal_data(docs).select(F.col("doc_id").alias("_found"), "found").dropDuplicates(["_found"])
-    rows = docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("_found"), "left")
+    """(``doc_id``, ``text``) with personal data replaced by its kind, words removed or cut to their first letter.
+
+    Every row is edited by what was found in itself, also where ids are null or shared.
+    """
+    own = stored(docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", "text"), "disclosure")
+    found = find_personal_data(own.select(F.col("_row").alias("doc_id"), "text"))
+    rows = own.join(found.select(F.col("doc_id").alias("_row"), "found"), "_row")
     step = F.aggregate(
         F.reverse(F.sort_array("found")),
         F.struct(F.col("text").alias("text"), (F.length("text") + 1).alias("left")),

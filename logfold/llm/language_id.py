@@ -9,7 +9,6 @@ not see, and texts below the accepted confidence are marked.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ ROWS = 4096
 WIDTH = 16
 SAMPLE = 3000
 PIECE = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def subword_counts(text: str, rows: int = ROWS) -> np.ndarray:
@@ -128,7 +126,7 @@ def identify(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> Data
         for batch in batches:
             found = []
             for text in batch.column(1).to_pylist():
-                if model is None or not text or not LETTER.search(text):
+                if model is None or not any(map(str.isalpha, text or "")):
                     found.append(("und", 0.0, False))
                     continue
                 languages, scores, bias, temperature, least = model

@@ -25,7 +25,9 @@ BOILERPLATE = (
     r"(?i)all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|"
     r"lorem ipsum|enable javascript|click here|subscribe to our newsletter"
 )
-ENDS_SENTENCE = r"[.!?:;…][\"')\]”’]*\s*$"
+ENDS_SENTENCE = r"[.!?:;…。！？：；．｡؟؛۔।॥።։][\"')\]”’」』）】》]*\s*$"
+# A run of letters of scripts that leave no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{8}"
 
 
 def failing_line(line: Column) -> Column:
@@ -37,7 +39,7 @@ def failing_line(line: Column) -> Column:
         | ((F.length(line) < 200) & line.rlike(BOILERPLATE))
         | (F.regexp_count(line, F.lit(REPEATED)) * 3 > spaces + 1)
         | ((marks >= 3) & (marks * 5 >= spaces + 1))
-        | ((spaces < 2) & line.rlike(r"\S") & ~line.rlike(ENDS_SENTENCE))
+        | ((spaces < 2) & line.rlike(r"\S") & ~line.rlike(ENDS_SENTENCE) & ~line.rlike(UNSPACED))
     )
 
 

@@ -114,9 +114,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each group of near-duplicates: that of the least ``doc_id``."""
-    kept = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document left of each group of near-duplicates: that of the least ``doc_id``.
+
+    Rows without an id come after all others, and those that share an id follow a hash of
+    their texts, so different texts are judged apart. Of equal rows one stays.
+    """
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = near_duplicates(docs.select(own.alias("doc_id"), "text"))
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row"))
+    rows = docs.withColumn("_row", own)
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,14 @@ TASK_BYTES = 128 << 20
 # Pieces of text encoded in one call, and documents in one go.
 TOGETHER = 1000
 GROUP = 16
+MARKS = ".,"
 
 
 class Encoder:
     """Token ids of texts; each distinct piece between spaces is encoded once.
 
-    No token of the tokenizer may reach across a space or line feed.
+    No token of the tokenizer may reach across a space or line feed, or from a letter into a
+    full stop or comma after it.
     """
 
     def __init__(self, tokenizer: str, most_pieces: int = 1_000_000):
@@ -57,9 +59,13 @@ class Encoder:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > self.most_pieces:
             self.known = {}
-        new = list(set().union(*split).difference(self.known))
+        new = set().union(*split).difference(self.known)
+        # Most words at the end of a sentence or clause are known without the mark.
+        marked = [piece for piece in new if piece[-1:] in MARKS and piece[-2:-1].lower().isalpha()]
+        new = list(new.difference(marked).union(MARKS, (piece[:-1] for piece in marked)).difference(self.known))
         for at in range(0, len(new), TOGETHER):
             self._learn(new[at : at + TOGETHER])
+        self.known.update((piece, self.known[piece[:-1]] + self.known[piece[-1]]) for piece in marked)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def _learn(self, pieces: list[str]) -> None:

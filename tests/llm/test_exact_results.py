@@ -140,7 +140,7 @@ def test_packed_counts_come_back_unchanged():
     assert (cross_entropy.unpacked(cross_entropy.packed(counts)) == counts).all()
 
 
-def test_losses_are_those_of_plain_bigram_counts_of_all_words(spark, monkeypatch):
+def test_losses_are_those_of_plain_bigram_counts_of_all_other_texts(spark, monkeypatch):
     monkeypatch.setattr(cross_entropy, "PART_BYTES", 20_000)
     r = random.Random(9)
     texts = [" ".join(f"w{int(r.paretovariate(0.3)) % 10**6}" for _ in range(r.randrange(400))) for _ in range(600)]
@@ -156,11 +156,14 @@ def test_losses_are_those_of_plain_bigram_counts_of_all_words(spark, monkeypatch
     assert distinct > 2048
     for row in cross_entropy.cross_entropy_difference(docs, docs.where("doc_id % 3 = 0")).collect():
         words = texts[row.doc_id].split()
-        for (pairs, before, single, total), got in zip(models, (row.target_loss, row.background_loss)):
-            scale, loss = size / total, 0.0
+        own = model([row.doc_id])
+        members = (row.doc_id in target, True)
+        for (pairs, before, single, total), member, got in zip(models, members, (row.target_loss, row.background_loss)):
+            scale, loss = size / (total - member * own[3]), 0.0
             for a, b in zip(["", *words], words):
-                one = (single[b] * scale + 1) / (size + distinct)
-                loss -= math.log2((pairs[a, b] * scale + 50 * one) / (before[a] * scale + 50))
+                one = ((single[b] - member * own[2][b]) * scale + 1) / (size + distinct)
+                seen, context = pairs[a, b] - member * own[0][a, b], before[a] - member * own[1][a]
+                loss -= math.log2((seen * scale + 50 * one) / (context * scale + 50))
             assert abs(got - loss / max(len(words), 1)) < 1e-9
 
 
