@@ -14,7 +14,7 @@ truncated to milliseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The instant format a transaction time must have.
@@ -48,7 +48,11 @@ def parse_variant(value: Column) -> Column:
     """
     mark = F.xxhash64(value)
     pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark, F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.variant_get(pair, "$[0]", "variant"))
+    # The one-element array holds the parsed pair, which is used twice.
+    return F.transform(
+        F.array(pair),
+        lambda p: F.when(F.try_variant_get(p, "$[1]", "bigint") == mark, F.variant_get(p, "$[0]", "variant")),
+    )[0]
 
 
 def is_object(value: Column, parsed: Column) -> Column:
@@ -66,10 +70,22 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def lenient_amount(amount: Column) -> Column:
+def with_fields(records: DataFrame) -> DataFrame:
+    """``records`` with their JSON ``value`` parsed and its fields read, each once per record.
+
+    Adds ``_p``, the parsed value, and for ``amount``, ``time`` and ``name`` the field as a VARIANT, its type
+    and its text (``_amount``, ``_amount_type``, ``_amount_text`` and so on). Each step's columns are used
+    several times in the next, so the optimizer leaves the steps apart.
+    """
+    fields = ("amount", "time", "name")
+    parsed = records.withColumn("_p", parse_variant(F.col("value")))
+    found = parsed.withColumns({f"_{name}": field(F.col("_p"), name) for name in fields})
+    types = {f"_{name}_type": variant_type(F.col(f"_{name}")) for name in fields}
+    return found.withColumns(types | {f"_{name}_text": F.try_variant_get(f"_{name}", "$", "string") for name in fields})
+
+
+def lenient_amount(amount: Column, kind: Column, text: Column) -> Column:
     """The amount as a 64-bit integer by the lenient rules of the module docstring."""
-    kind = variant_type(amount)
-    text = F.try_variant_get(amount, "$", "string")
     read = (
         F.when(kind == "STRING", F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint")))
         .when(kind.isin("VOID") | kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.lit(0))
@@ -79,25 +95,22 @@ def lenient_amount(amount: Column) -> Column:
     return F.coalesce(read.cast("bigint"), F.lit(0))
 
 
-def strict_instant(time: Column) -> Column:
+def strict_instant(kind: Column, text: Column) -> Column:
     """The time field as a timestamp truncated to milliseconds, or null when invalid."""
-    text = F.when(variant_type(time) == "STRING", F.try_variant_get(time, "$", "string"))
-    ts = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp"))
+    ts = F.when((kind == "STRING") & text.rlike(TIME_PATTERN), text.try_cast("timestamp"))
     return F.timestamp_millis(F.unix_millis(ts))
 
 
-def lenient_instant(time: Column) -> Column:
+def lenient_instant(kind: Column, text: Column) -> Column:
     """The time field as a timestamp, also with an offset or as milliseconds since 1970; null for anything else."""
-    kind = variant_type(time)
-    text = F.when(kind == "STRING", F.try_variant_get(time, "$", "string"))
-    millis = F.when(kind == "BIGINT", F.try_variant_get(time, "$", "bigint"))
-    read = F.unix_millis(F.when(text.rlike(ZONED_PATTERN), text.try_cast("timestamp")))
+    millis = F.when(kind == "BIGINT", text.try_cast("bigint"))
+    read = F.unix_millis(F.when((kind == "STRING") & text.rlike(ZONED_PATTERN), text.try_cast("timestamp")))
     return F.timestamp_millis(F.coalesce(read, F.when(millis.between(0, LAST_MILLIS), millis)))
 
 
-def string_field(v: Column) -> Column:
+def string_field(kind: Column, text: Column) -> Column:
     """A field's text when it is a JSON string, else null."""
-    return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(kind == "STRING", text)
 
 
 def reject_reason(value: Column, parsed: Column, amount_field: Column, event_time: Column) -> Column:

@@ -50,24 +50,20 @@ def parsed(log: DataFrame, deduplicated: bool = False) -> DataFrame:
     leave through a one-row ``inline``: a filter on them (``reason``) cannot be
     pushed below it, so the optimizer does not copy the parse into the filter.
     """
-    p = tx.parse_variant(F.col("value"))
     non_null = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    base = (non_null if deduplicated else records(non_null)).select(
-        "seq", "produced_at", "key", "value", p.alias("_p")
-    )
-    amount = tx.field(F.col("_p"), "amount")
-    event_time = tx.strict_instant(tx.field(F.col("_p"), "time"))
+    base = (non_null if deduplicated else records(non_null)).select("seq", "produced_at", "key", "value")
+    read = tx.with_fields(base).withColumn("_instant", tx.strict_instant(F.col("_time_type"), F.col("_time_text")))
     fields = F.struct(
         F.col("seq"),
         F.col("produced_at"),
         F.col("key"),
         F.col("value"),
-        tx.lenient_amount(amount).alias("amount"),
-        event_time.alias("event_time"),
-        tx.string_field(tx.field(F.col("_p"), "name")).alias("name"),
-        tx.reject_reason(F.col("value"), F.col("_p"), amount, event_time).alias("reason"),
+        tx.lenient_amount(F.col("_amount"), F.col("_amount_type"), F.col("_amount_text")).alias("amount"),
+        F.col("_instant").alias("event_time"),
+        tx.string_field(F.col("_name_type"), F.col("_name_text")).alias("name"),
+        tx.reject_reason(F.col("value"), F.col("_p"), F.col("_amount"), F.col("_instant")).alias("reason"),
     )
-    return base.select(F.inline(F.array(fields)))
+    return read.select(F.inline(F.array(fields)))
 
 
 def valid(log: DataFrame, deduplicated: bool = False) -> DataFrame:

@@ -61,14 +61,14 @@ def hours_behind(txns: DataFrame) -> DataFrame:
 
 def repaired(rejects: DataFrame) -> DataFrame:
     """Transactions among ``rejects`` (``seq``, ``key``, ``value``, ``reason``) whose time is an instant in another notation."""
-    late = rejects.where(F.col("reason") == tx.BAD_TIME).select("seq", "key", tx.parse_variant(F.col("value")).alias("_p"))
+    late = tx.with_fields(rejects.where(F.col("reason") == tx.BAD_TIME))
     # A one-row inline keeps the filter below from repeating the parse.
     fields = F.struct(
         "seq",
         F.col("key").alias("account"),
-        tx.lenient_amount(tx.field(F.col("_p"), "amount")).alias("amount"),
-        tx.lenient_instant(tx.field(F.col("_p"), "time")).alias("event_time"),
-        tx.string_field(tx.field(F.col("_p"), "name")).alias("name"),
+        tx.lenient_amount(F.col("_amount"), F.col("_amount_type"), F.col("_amount_text")).alias("amount"),
+        tx.lenient_instant(F.col("_time_type"), F.col("_time_text")).alias("event_time"),
+        tx.string_field(F.col("_name_type"), F.col("_name_text")).alias("name"),
     )
     return late.select(F.inline(F.array(fields))).where(F.col("event_time").isNotNull())
 
