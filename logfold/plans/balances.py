@@ -425,9 +425,10 @@ def publish_balances(spark: SparkSession, txn_log_path: str, out_dir: str) -> No
 
 
 def publish_balance_updates(spark: SparkSession, txn_log_path: str, out_dir: str) -> None:
-    """Batch job: append each account's balance after every valid transaction to the account-balances log."""
+    """Batch job: quarantine rejects, and append each account's balance after every valid transaction."""
     configure(spark)
     log = read_log(spark, txn_log_path)
+    rejected(log).write.mode("overwrite").parquet(f"{out_dir}/updates/balance-rejects")
     write_log(running_balances(valid(log), log), f"{out_dir}/updates/account-balances")
 
 

@@ -191,9 +191,12 @@ def publish_color_counts(spark: SparkSession, vote_log_path: str, out_dir: str)
 
 
 def publish_color_count_updates(spark: SparkSession, vote_log_path: str, out_dir: str) -> None:
-    """Batch job: append each color's count after every change to the favorite-color output log."""
+    """Batch job: quarantine bad votes, write the accepted-vote log, and append each color's count after every change."""
     configure(spark)
-    write_log(running_counts(accepted(read_log(spark, vote_log_path))), f"{out_dir}/updates/favorite-color-output")
+    votes, staged = read_log(spark, vote_log_path), f"{out_dir}/updates/favorite-color-intermediary"
+    rejected(votes).write.mode("overwrite").parquet(f"{out_dir}/updates/vote-rejects")
+    accepted(votes).write.mode("overwrite").parquet(staged)
+    write_log(running_counts(spark.read.parquet(staged)), f"{out_dir}/updates/favorite-color-output")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -40,8 +40,9 @@ def test_publish_balances_and_enrichment(spark, scratch):
 
 def test_published_logs_read_back_equal_to_their_queries(spark, scratch):
     write_log(spark, scratch, "line_log", [(1, None, "a b a"), (2, None, "b")])
-    write_log(spark, scratch, "vote_log", [(1, None, "ann,red"), (2, None, "ann,blue")])
-    write_log(spark, scratch, "txn_log", [(n, "A", '{"amount":5,"time":"2024-01-01T00:00:00Z"}') for n in (1, 2)])
+    write_log(spark, scratch, "vote_log", [(1, None, "ann,red"), (2, None, "ann,blue"), (3, None, "bob,")])
+    made_up = [(n, "A", '{"amount":5,"time":"2024-01-01T00:00:00Z"}') for n in (1, 2)]
+    write_log(spark, scratch, "txn_log", [*made_up, (3, "A", "oops")])
     write_log(spark, scratch, "profile_log", [(1, "u", "x"), (2, "v", "y"), (3, "u", None)])
     jobs = [
         (words.publish_word_count_updates, "line_log", "updates/word-count-output", words.word_count_updates),
@@ -54,6 +55,9 @@ def test_published_logs_read_back_equal_to_their_queries(spark, scratch):
         publish(spark, f"{scratch}/{log}.parquet", f"{scratch}/out")
         got = sorted(map(repr, spark.read.parquet(f"{scratch}/out/{written}").collect()))
         assert got and got == sorted(map(repr, query(spark, scratch).collect()))
+    assert spark.read.parquet(f"{scratch}/out/updates/favorite-color-intermediary").count() == 2
+    assert [r.seq for r in spark.read.parquet(f"{scratch}/out/updates/vote-rejects").collect()] == [3]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/out/updates/balance-rejects").collect()] == ["bad_json"]
 
 
 def test_command_line_runs_a_stream(spark, scratch):
