@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from logfold.llm.tables import documents, stored
 from logfold.llm.tokens import byte_blocks, mixed, word_hashes
@@ -205,7 +206,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     counts the gaps. Null texts count as empty. Documents without an id neither lose
     bytes nor make others lose any. Rows with the same id count as one document.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = docs.select("doc_id", "text")
+    if docs.schema["doc_id"].dataType != LongType():
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, math.ceil(size / BUCKET_BYTES))
 
@@ -248,13 +251,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=names)
 
-    marks = stored(_told(docs.where("doc_id is not null").mapInArrow(ask_phrases, _ASKED), buckets), "repeats")
-    open_docs = docs.join(marks.where(F.octet_length("open") > 0), "doc_id")
-    windows = _told(open_docs.mapInArrow(ask_windows, _ASKED), buckets).select("doc_id", F.col("removed").alias("windows"))
-    told = stored(marks.join(windows, "doc_id", "left"), "repeats")
-    return docs.join(told, "doc_id", "left").mapInArrow(
-        cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    )
+    # Texts are moved to their ids once: both uses of ``marked`` read the same exchange.
+    named = docs.where("doc_id is not null")
+    marks = stored(_told(named.mapInArrow(ask_phrases, _ASKED), buckets), "repeats")
+    marked = named.join(marks, "doc_id", "left")
+    windows = _told(marked.mapInArrow(ask_windows, _ASKED), buckets).select("doc_id", F.col("removed").alias("windows"))
+    nothing = [F.lit(None).cast("binary").alias(name) for name in ("removed", "open", "windows")]
+    told = marked.join(windows, "doc_id", "left").unionByName(docs.where("doc_id is null").select("*", *nothing))
+    return told.mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
