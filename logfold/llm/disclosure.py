@@ -1,9 +1,14 @@
 """Personal data and the words that give it away.
 
-Addresses, cards and phone numbers are found by their form. Words beside them may still
-reveal whose they were: over the whole collection, the pointwise mutual information of a
-word and an entity says how much the word tells about the entity. Words that tell nearly
-everything are removed, words that tell much are generalised.
+Addresses, cards and phone numbers are found by their form. Names may still reveal whose
+they were. Over the whole collection, the documents that a name shares with such an entity
+say how much doubt the name leaves about the entity, and how much it tells. Names that
+leave about one bit of doubt are removed wherever they stand, also in documents without
+the entity; names that leave up to two are generalised.
+
+A name is a word of two letters or more that starts with a capital where ordinary words do
+not. Scripts without capitals and names in lower case are not covered, and languages that
+write nouns with capitals lose rare nouns that stand with an entity.
 """
 
 from __future__ import annotations
@@ -27,12 +32,16 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]")
-TERM = re.compile(r"[^\W\d_]{4,}")
-
-REACH = 60
-MIN_DOCUMENTS = 3
-REMOVE_AT = 0.9
-GENERALISE_AT = 0.6
+TERM = re.compile(r"\b[^\W\d_]{2,}\b")
+HIDDEN = "\0"
+AFTER = re.compile(r"[\s,:;(<\[]{1,4}([^\W\d_]|\0)")
+
+# Bits of doubt that a removed and a generalised name leave at most, and bits that either tells at least.
+REMOVE_DOUBT = 1.2
+GENERALISE_DOUBT = 2.0
+LEAST_TOLD = 3.0
+# Documents without a finding that are assumed beside those counted, so that rare names are judged with care.
+SMOOTHING = 0.1
 FLUSH_TERMS = 200_000
 
 
@@ -72,28 +81,51 @@ def personal_data(text: str) -> list[tuple[int, int, int, str]]:
     return found
 
 
-def _near(text: str, spans: list[tuple[int, int, int, str]]) -> Iterator[dict]:
-    """Words within ``REACH`` characters of each span, outside all spans."""
-    inside = [(s, e) for s, _, e, _ in spans]
-    for start, _, end, kind in spans:
-        entity = xxhash.xxh64_intdigest(f"{kind}:{text[start:end].lower()}") - (1 << 63)
-        for at in (max(0, start - REACH), end):
-            for m in TERM.finditer(text, at, min(len(text), start if at < start else end + REACH)):
-                whole = (m.start() == 0 or not text[m.start() - 1].isalpha()) and not text[m.end() : m.end() + 1].isalpha()
-                if whole and all(m.end() <= s or m.start() >= e for s, e in inside):
-                    yield {"entity": entity, "term": m[0].lower(), "start": m.start(), "end": m.end()}
+def _hidden(text: str, spans: list[tuple[int, int, int, str]]) -> str:
+    """``text`` with ``HIDDEN`` in place of every character of ``spans``."""
+    pieces, at = [], 0
+    for start, _, end, _ in sorted(spans):
+        if end > at:
+            start = max(start, at)
+            pieces += [text[at:start], HIDDEN * (end - start)]
+            at = end
+    return "".join([*pieces, text[at:]])
+
+
+def _stands_as_name(text: str, start: int, end: int) -> bool:
+    """Whether a capital at ``start`` is that of a name: within a sentence, or before a name or an entity."""
+    if start > 1 and text[start - 1] == " " and (text[start - 2].isalnum() or text[start - 2] in ",;(&"):
+        return True
+    after = AFTER.match(text, end)
+    return after is not None and (after[1] == HIDDEN or after[1].isupper())
+
+
+def capitalised(text: str, spans: list[tuple[int, int, int, str]]) -> Iterator[dict]:
+    """Words with a capital outside ``spans``; ``named`` are names in a text that has spans."""
+    text = _hidden(text, spans)
+    for m in TERM.finditer(text):
+        if m[0][0].isupper():
+            named = bool(spans) and _stands_as_name(text, m.start(), m.end())
+            yield {"term": m[0].lower(), "start": m.start(), "end": m.end(), "named": named}
+
 
+_WORD = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("named", pa.bool_())])
+_WORDS_DDL = "array<struct<term:string,start:int,end:int,named:boolean>>"
 
-_TERM = pa.struct([("entity", pa.int64()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+
+def _entities(text: str, spans: list[tuple[int, int, int, str]]) -> list[int]:
+    return list({xxhash.xxh64_intdigest(f"{kind}:{text[s:e].lower()}") - (1 << 63) for s, _, e, kind in spans})
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [t or "" for t in batch.column(1).to_pylist()]
         found = [personal_data(t) for t in texts]
-        near = pa.array([list(_near(t, spans)) for t, spans in zip(texts, found)], pa.list_(_TERM))
-        found = pa.array([[dict(zip(SPAN.names, s)) for s in spans] for spans in found], pa.list_(SPAN))
-        yield pa.RecordBatch.from_arrays([batch.column(0), found, near], names=["doc_id", "known", "near"])
+        entities = pa.array([_entities(t, spans) for t, spans in zip(texts, found)], pa.list_(pa.int64()))
+        words = pa.array([list(capitalised(t, spans)) for t, spans in zip(texts, found)], pa.list_(_WORD))
+        known = pa.array([[dict(zip(SPAN.names, s)) for s in spans] for spans in found], pa.list_(SPAN))
+        columns = [batch.column(0), known, entities, words]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "known", "entities", "words"])
 
 
 def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,54 +147,67 @@ def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def disclosing_terms(docs: DataFrame, scan: DataFrame) -> DataFrame:
-    """(``entity``, ``term``, ``kind``) for terms that reveal an entity beside which they stand.
+    """(``term``, ``kind``) for names that reveal an entity with which they share documents.
 
-    A term's information about an entity is compared with all there is to know about it,
-    so 1 means that the entity is there whenever the term is. Pairs seen in fewer than
-    ``MIN_DOCUMENTS`` documents are no evidence.
+    Entities found in exactly the same documents are judged as one, because a name tells the
+    same about each of them; a long list of addresses is one entity. Names in too many
+    documents to reveal an entity are left out before pairs are formed.
     """
-    total = docs.count()
-    near = scan.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.entity", "n.term").distinct()
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_DOCUMENTS)
-    entities = near.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
+    total = float(scan.count())
+    held = scan.select("row", F.explode("entities").alias("entity"))
+    places = [F.bit_xor(F.xxhash64("row", F.lit(seed))).alias(f"places{seed}") for seed in (0, 1)]
+    entities = (
+        held.groupBy("entity")
+        .agg(F.count("*").alias("of_entity"), *places)
+        .where(F.col("of_entity") * 2**LEAST_TOLD <= total)
+    )
+    held = held.join(entities, "entity").select("row", "of_entity", "places0", "places1").distinct()
     terms = (
         docs.select("text")
         .mapInArrow(_term_documents, "term string, documents bigint")
         .groupBy("term")
         .agg(F.sum("documents").alias("of_term"))
     )
-    known = F.log(F.col("both") * F.lit(float(total)) / F.col("of_entity") / F.col("of_term"))
-    share = known / F.log(F.lit(float(total)) / F.col("of_entity"))
+    names = scan.where(F.size("entities") > 0).select("row", F.explode("words").alias("w")).where("w.named")
+    names = names.select("row", "w.term").distinct().join(terms, "term")
+    rare_enough = F.col("of_term") < F.col("of_entity") * 2**GENERALISE_DOUBT
+    pairs = (
+        names.alias("n")
+        .join(held.alias("h"), (F.col("n.row") == F.col("h.row")) & rare_enough)
+        .groupBy("term", "of_term", "of_entity", "places0", "places1")
+        .agg(F.count("*").alias("both"))
+    )
+    chance = F.col("of_entity") / F.lit(total)
+    seen = (F.col("both") + SMOOTHING * chance) / (F.col("of_term") + SMOOTHING)
     return (
-        pairs.join(entities, "entity")
-        .join(terms, "term")
-        .withColumn("share", share)
-        .where(F.col("share") >= GENERALISE_AT)
-        .select("entity", "term", F.when(F.col("share") >= REMOVE_AT, "removed").otherwise("generalised").alias("kind"))
+        pairs.select("term", (-F.log2(seen)).alias("doubt"), F.log2(seen / chance).alias("told"))
+        .where((F.col("doubt") < GENERALISE_DOUBT) & (F.col("told") >= LEAST_TOLD))
+        .groupBy("term")
+        .agg(F.when(F.min("doubt") <= REMOVE_DOUBT, "removed").otherwise("generalised").alias("kind"))
     )
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Per document of ``docs`` (``doc_id``, ``text``): ``known`` spans by form, and ``found`` with disclosing words.
+    """Per row of ``docs`` (``doc_id``, ``text``): ``known`` spans by form, and ``found`` with disclosing names.
 
-    Null and empty texts have none. Repeated rows are one document as far as their
-    ``doc_id`` and findings agree; other columns play no part.
+    Null and empty texts have none. Every row is a document of its own, also where ids are
+    null or shared; other columns play no part.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    near = "array<struct<entity:bigint,term:string,start:int,end:int>>"
-    scan = docs.select("doc_id", "text").mapInArrow(_scan, f"doc_id {kind}, known {SPANS_DDL}, near {near}")
-    scan = stored(scan, "disclosure")
-    words = scan.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
+    scan = docs.select("doc_id", "text").mapInArrow(
+        _scan, f"doc_id {kind}, known {SPANS_DDL}, entities array<bigint>, words {_WORDS_DDL}"
+    )
+    scan = stored(scan.withColumn("row", F.monotonically_increasing_id()), "disclosure")
     rank = F.when(F.col("kind") == "removed", 4).otherwise(5)
     added = (
-        words.join(disclosing_terms(docs, scan), ["entity", "term"])
-        .groupBy("doc_id", "start", "end")
-        .agg(F.max("kind").alias("kind"))
-        .groupBy("doc_id")
+        scan.select("row", F.explode("words").alias("w"))
+        .select("row", "w.term", "w.start", "w.end")
+        .join(disclosing_terms(docs, scan), "term")
+        .groupBy("row")
         .agg(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind")).alias("added"))
     )
     found = F.concat("known", F.coalesce("added", F.slice("known", 1, 0)))
-    return scan.join(added, "doc_id", "left").select("doc_id", "known", found.alias("found"))
+    return scan.join(added, "row", "left").select("doc_id", "known", found.alias("found"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
