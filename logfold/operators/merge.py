@@ -1,118 +1,52 @@
-"""Keyed tables stored as Parquet and updated by incremental merges.
+"""Keyed tables stored as Parquet and brought up to date by merges.
 
-A stored table lives in one folder:
-
-- ``data/_version=V/_part=N/``: the rows of hash partition ``N`` as version ``V`` wrote them.
-- ``commits/``: one row per version with the largest log position it applied, the number of
-  hash partitions (fixed when the table is created), the partitions it wrote and the schema.
-- ``rejects/_version=V/``: log records that version ``V`` could not apply.
-
-A merge reads only log records after the last commit, aggregates them per key, and writes
-only the partitions that received changes, as a new version. Its commit row makes them
-visible all at once: a merge that fails before it leaves the table as it was, and the next
-merge takes the same version number and replaces what was left behind. Earlier versions of
-a partition stay on storage for readers that started before the merge.
+Each merge joins the stored rows with the changes since then and writes the result as one
+new Parquet folder, named after the log position it reaches. The newest complete folder is
+the table, so a merge that fails leaves the table as it was and can simply be run again.
+Earlier folders stay for readers that started before the merge.
 """
 
 from __future__ import annotations
 
-import json
-import math
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-from logfold.session import fresh_folder, storage_root
-
-PART = "_part"
-VERSION = "_version"
-
-# Rows of one hash partition when the table is created, and the fewest partitions.
-ROWS_PER_PARTITION = 1_000_000
-MIN_PARTITIONS = 8
-
-COMMIT_SCHEMA = "version int, through bigint, partitions int, written array<int>, schema string"
 
+from logfold.session import fresh_folder
 
-@dataclass(frozen=True)
-class Committed:
-    """The last committed state of a stored table."""
 
-    version: int
-    through: int
-    versions: list[int]
-    schema: StructType
+def _results(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete results under ``path``, oldest first."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(f"{path}/rows")
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # Spark adds the mark to a folder once everything in it is written.
+    marks = files.globStatus(hadoop.Path(root, "*/_SUCCESS"))
+    return sorted(mark.getPath().getParent().getName() for mark in marks or [])
 
 
-def partition_of(keys: Sequence[str], partitions: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(partitions)).cast("int")
-
-
-def create(table: DataFrame, path: str, keys: Sequence[str], through: int, partitions: int | None = None) -> None:
-    """Store ``table`` (one row per key) as of log position ``through``.
-
-    ``partitions`` is the number of hash partitions a merge can rewrite one by one (by
-    default about a million rows each); it is recorded with the table and used by every
-    later merge.
-    """
-    storage_root(table.sparkSession)
-    if partitions is None:
-        table = table.checkpoint(eager=True)
-        partitions = max(MIN_PARTITIONS, math.ceil(table.count() / ROWS_PER_PARTITION))
-    _write_version(table.withColumn(PART, partition_of(keys, partitions)), path, 0)
-    _commit(table.sparkSession, path, 0, through, partitions, list(range(partitions)), table.schema)
-
+def _name(through: int) -> str:
+    """A new folder name; names sort by position."""
+    return f"{through:020d}-{uuid.uuid4().hex}"
 
-def _write_version(rows: DataFrame, path: str, version: int) -> None:
-    # One writer per partition folder keeps the files few and large.
-    rows.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(f"{path}/data/{VERSION}={version}")
 
-
-def _commit(
-    spark: SparkSession, path: str, version: int, through: int, partitions: int, written: list[int], schema: StructType
-) -> None:
-    row = spark.createDataFrame([(version, through, partitions, written, schema.json())], COMMIT_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(f"{path}/commits")
-
-
-def _committed(spark: SparkSession, path: str) -> Committed | None:
-    """The table's last commit, with the version that last wrote each hash partition."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    last = commits.orderBy(F.desc("version")).first()
-    # One row per hash partition, whose number is fixed with the table.
-    newest = commits.select("version", F.explode("written").alias("part")).groupBy("part").agg(F.max("version").alias("v"))
-    versions = [row["v"] for row in newest.orderBy("part").collect()]
-    return Committed(last["version"], last["through"], versions, StructType.fromJson(json.loads(last["schema"])))
-
-
-def _stored(spark: SparkSession, path: str, committed: Committed) -> DataFrame:
-    """The rows of each hash partition's last committed version; other versions' files are not read."""
-    schema = StructType([*committed.schema.fields, StructField(VERSION, IntegerType()), StructField(PART, IntegerType())])
-    rows = spark.read.schema(schema).parquet(f"{path}/data")
-    return rows.where(F.col(VERSION) == F.lit(committed.versions)[F.col(PART)]).drop(VERSION)
+def _newest(spark: SparkSession, path: str) -> str:
+    results = _results(spark, path)
+    if not results:
+        raise ValueError(f"no stored table at {path}")
+    return results[-1]
 
 
-def merged_through(spark: SparkSession, path: str) -> int | None:
-    """Largest log position applied by a committed merge, or None for no table."""
-    committed = _committed(spark, path)
-    return committed and committed.through
+def create(table: DataFrame, path: str, through: int) -> None:
+    """Store ``table`` (one row per key) as of log position ``through``."""
+    table.write.parquet(f"{path}/rows/{_name(through)}")
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows."""
-    committed = _committed(spark, path)
-    if committed is None:
-        raise ValueError(f"no stored table at {path}")
-    return _stored(spark, path, committed).drop(PART)
+    return spark.read.parquet(f"{path}/rows/{_newest(spark, path)}")
 
 
 def merge(
@@ -125,51 +59,37 @@ def merge(
     rejects: Callable[[DataFrame], DataFrame] | None = None,
     live: Column | None = None,
 ) -> int:
-    """Apply the records of ``log`` after the last commit to the stored table.
+    """Apply the records of ``log`` after the last merge to the stored table.
 
     ``changes`` turns new log records into one change row per key (key columns plus change
     columns). ``combine(old, change)`` gives the value columns of the merged row;
     ``old(name)`` is a column of the stored row (null for a new key) and ``change(name)`` a
-    column of the change row (null for an untouched key of a rewritten partition). Merged
-    rows that do not satisfy ``live`` are deleted. What ``rejects`` makes of the new records
-    is kept beside the table. Returns the largest position merged, or 0 when there was
-    nothing new to merge.
+    column of the change row (null for an unchanged key). Merged rows that do not satisfy
+    ``live`` are deleted. What ``rejects`` makes of the new records is kept beside the
+    table. Returns the largest position merged, or 0 when there was nothing new to merge.
     """
-    committed = _committed(spark, path)
-    if committed is None:
-        raise ValueError(f"no stored table at {path}")
-    fresh = log.where(F.col("seq") > F.lit(committed.through))
+    newest = _newest(spark, path)
+    fresh = log.where(F.col("seq") > int(newest.split("-")[0]))
     high = fresh.agg(F.max("seq")).first()[0]
     if high is None:
         return 0
-    version, partitions = committed.version + 1, len(committed.versions)
+    # Records that arrive while the merge runs are left to the next one.
+    fresh = fresh.where(F.col("seq") <= high)
+    name = _name(high)
     if rejects is not None:
-        rejects(fresh).write.mode("overwrite").parquet(f"{path}/rejects/{VERSION}={version}")
-
-    # The changes are read twice, for their partitions and for the merge.
-    storage_root(spark)
-    change = changes(fresh).withColumn(PART, partition_of(keys, partitions)).checkpoint(eager=True)
-    touched = sorted(row[PART] for row in change.select(PART).distinct().collect())
-    if touched:
-        old = _stored(spark, path, committed).where(F.col(PART).isin(touched))
-        merged = old.alias("o").join(change.alias("c"), on=list(keys), how="full_outer").select(
-            *keys,
-            *combine(lambda name: F.col(f"o.{name}"), lambda name: F.col(f"c.{name}")),
-            F.coalesce(F.col(f"o.{PART}"), F.col(f"c.{PART}")).alias(PART),
-        )
-        _write_version(merged if live is None else merged.where(live), path, version)
-    _commit(spark, path, version, high, partitions, touched, committed.schema)
+        rejects(fresh).write.parquet(f"{path}/rejects/{name}")
+    old = spark.read.parquet(f"{path}/rows/{newest}")
+    merged = old.alias("o").join(changes(fresh).alias("c"), on=list(keys), how="full_outer").select(
+        *keys, *combine(lambda column: F.col(f"o.{column}"), lambda column: F.col(f"c.{column}"))
+    )
+    (merged if live is None else merged.where(live)).write.parquet(f"{path}/rows/{name}")
     return high
 
 
-def rejected(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Records that committed merges could not apply, with the ``_version`` that met them."""
-    committed = _committed(spark, path)
-    if committed is None or committed.version == 0:
-        return spark.createDataFrame([], schema).withColumn(VERSION, F.lit(None).cast("int"))
-    return spark.read.schema(schema).option("basePath", f"{path}/rejects").parquet(
-        *[f"{path}/rejects/{VERSION}={v}" for v in range(1, committed.version + 1)]
-    )
+def rejected(spark: SparkSession, path: str) -> DataFrame | None:
+    """Records that complete merges could not apply, or None before the first merge."""
+    merges = _results(spark, path)[1:]
+    return spark.read.parquet(*[f"{path}/rejects/{name}" for name in merges]) if merges else None
 
 
 def new_store(spark: SparkSession, purpose: str) -> str:

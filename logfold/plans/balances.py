@@ -266,7 +266,7 @@ def balance_upsert(spark: SparkSession, data_dir: str, cut: int | None = None) -
     if cut is None:
         cut = midpoint_cut(log)
     path = store.new_store(spark, "balance_store")
-    store.create(balance_table(valid(log.where(F.col("seq") <= F.lit(cut)))), path, ["account"], through=cut)
+    store.create(balance_table(valid(log.where(F.col("seq") <= F.lit(cut)))), path, through=cut)
     merge_balances(spark, path, log)
     return store.read(spark, path).select("account", "transaction_count", "balance", "last_updated")
 

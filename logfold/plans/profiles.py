@@ -79,7 +79,7 @@ def live_profiles_merge(spark: SparkSession, data_dir: str, cut: int | None = No
     if cut is None:
         cut = midpoint_cut(profiles)
     path = store.new_store(spark, "profile_store")
-    store.create(lookup_table(profiles.where(F.col("seq") <= F.lit(cut))), path, ["user"], through=cut)
+    store.create(lookup_table(profiles.where(F.col("seq") <= F.lit(cut))), path, through=cut)
     merge_profiles(spark, path, profiles)
     return store.read(spark, path).select("user", "profile", "seq")
 

@@ -134,14 +134,13 @@ def word_count_upsert(spark: SparkSession, data_dir: str, cut: int | None = None
     """Merge lines after ``cut`` into a stored word table built from the lines up to ``cut``.
 
     The stored table is created in a fresh folder under the shared storage root;
-    the merge reads only newer lines and rewrites only the partitions of words
-    that changed. Returns the stored table after the merge.
+    the merge reads only newer lines. Returns the stored table after the merge.
     """
     lines = read_lines(spark, data_dir)
     if cut is None:
         cut = midpoint_cut(lines)
     path = store.new_store(spark, "word_count_store")
-    store.create(word_table(tokens(lines.where(F.col("seq") <= cut))), path, ["word"], through=cut)
+    store.create(word_table(tokens(lines.where(F.col("seq") <= cut))), path, through=cut)
     merge_word_counts(spark, path, lines)
     return store.read(spark, path)
 

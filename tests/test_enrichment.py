@@ -81,7 +81,7 @@ def test_merge_applies_upserts_and_deletes_once(spark, scratch):
     d = scenario(spark, scratch)
     log = spark.read.parquet(f"{d}/profile_log.parquet")
     path = store.new_store(spark, "test_profile_store")
-    store.create(profiles.lookup_table(log.where("seq <= 3")), path, ["user"], through=3)
+    store.create(profiles.lookup_table(log.where("seq <= 3")), path, through=3)
     profiles.merge_profiles(spark, path, log)
     profiles.merge_profiles(spark, path, log)
     live = sorted((r.user, r.profile) for r in store.read(spark, path).collect())

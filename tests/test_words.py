@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from logfold.plans import words
 
@@ -101,7 +102,7 @@ def test_upsert_equals_full_count_and_repeat_changes_nothing(spark, scratch):
     d = lines_dir(spark, scratch, ["a b", "b c", "c d d", "e"])
     path = store.new_store(spark, "test_word_store")
     lines = spark.read.parquet(f"{d}/line_log.parquet")
-    store.create(words.word_table(words.tokens(lines.where("seq <= 2"))), path, ["word"], through=2)
+    store.create(words.word_table(words.tokens(lines.where("seq <= 2"))), path, through=2)
     assert words.merge_word_counts(spark, path, lines) == 4
     first = sorted(tuple(r) for r in store.read(spark, path).collect())
     assert words.merge_word_counts(spark, path, lines) == 0
@@ -109,45 +110,24 @@ def test_upsert_equals_full_count_and_repeat_changes_nothing(spark, scratch):
     assert first == sorted(tuple(r) for r in words.word_count(spark, d).collect())
 
 
-def test_merge_that_fails_before_its_commit_changes_nothing(spark, scratch, monkeypatch):
+def test_merge_that_fails_half_way_changes_nothing(spark, scratch):
     from logfold.operators import merge as store
 
     d = lines_dir(spark, scratch, ["a b", "b c", "c d d", None])
     path = store.new_store(spark, "test_word_store_failure")
     lines = spark.read.parquet(f"{d}/line_log.parquet")
-    store.create(words.word_table(words.tokens(lines.where("seq <= 1"))), path, ["word"], through=1)
-
-    def fail(*args):
-        raise RuntimeError("lost")
-
-    with monkeypatch.context() as broken:
-        broken.setattr(store, "_commit", fail)
-        with pytest.raises(RuntimeError):
-            words.merge_word_counts(spark, path, lines)
+    store.create(words.word_table(words.tokens(lines.where("seq <= 1"))), path, through=1)
+    assert store.rejected(spark, path) is None
+
+    # One word makes its task fail while the merged rows are being written.
+    lost = F.when(F.col("word") == "d", F.raise_error(F.lit("lost")).cast("bigint")).otherwise(F.lit(1))
+    with pytest.raises(Exception, match="lost"):
+        store.merge(
+            spark, path, lines, ["word"], lambda new: words.word_table(words.tokens(new)),
+            lambda old, new: [lost.alias("count")], rejects=words.rejected_lines,
+        )
     assert sorted(map(tuple, store.read(spark, path).collect())) == [("a", 1), ("b", 1)]
     assert words.merge_word_counts(spark, path, lines) == 4
     assert sorted(map(tuple, store.read(spark, path).collect())) == [("a", 1), ("b", 2), ("c", 2), ("d", 2)]
-    (reject,) = store.rejected(spark, path, "seq bigint, key string, reason string").collect()
-    assert (reject.seq, reject.reason, reject._version) == (4, "null_value", 1)
-
-
-def test_merge_keeps_the_partition_count_of_the_stored_table(spark, scratch):
-    import glob
-
-    from logfold.operators import merge as store
-
-    d = lines_dir(spark, scratch, ["a b", "b c", "c d d", "e f g h"])
-    path = store.new_store(spark, "test_word_store_layout")
-    lines = spark.read.parquet(f"{d}/line_log.parquet")
-    store.create(words.word_table(words.tokens(lines.where("seq <= 1"))), path, ["word"], through=1, partitions=5)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
-        words.merge_word_counts(spark, path, lines)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-    folders = {os.path.basename(p) for p in glob.glob(f"{path}/data/*/_part=*")}
-    assert folders <= {f"_part={i}" for i in range(5)}
-    assert sorted(tuple(r) for r in store.read(spark, path).collect()) == sorted(
-        tuple(r) for r in words.word_count(spark, d).collect()
-    )
+    (reject,) = store.rejected(spark, path).collect()
+    assert (reject.seq, reject.reason) == (4, "null_value")
