@@ -69,7 +69,7 @@ def final_updates(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     """Each update as last stated: a batch replaces what earlier ones wrote from its first ``seq`` on."""
     stated = read_output(spark, log_path, schema)
     later = Window.orderBy(F.desc(BATCH)).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per micro-batch.
+    # One row per micro-batch. Shuffled by batch, all updates of a batch would meet in one task.
     batches = stated.groupBy(BATCH).agg(F.min("seq").alias("_since")).select(BATCH, F.min("_since").over(later).alias("_until"))
-    valid = stated.join(batches, BATCH).where(F.col("_until").isNull() | (F.col("seq") < F.col("_until")))
+    valid = stated.join(F.broadcast(batches), BATCH).where(F.col("_until").isNull() | (F.col("seq") < F.col("_until")))
     return valid.drop(BATCH, "_until")

@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import random
 import shutil
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from logfold.plans import balances, colors, words
 from logfold.streaming import jobs, sinks, updates
@@ -127,6 +130,21 @@ def test_update_streams_correct_themselves_after_late_records(spark, scratch, mo
         assert sorted(map(tuple, updates.final_updates(spark, f"{out}/{log}", schema).collect())) == want, name
 
 
+def test_final_updates_of_one_batch_stay_spread_over_tasks(spark, scratch):
+    log = f"{scratch}/log"
+    sinks.write_batch(spark.range(4000).select(F.col("id").alias("seq")).repartition(4), log, 0)
+    sinks.write_batch(spark.range(3990, 4010).select(F.col("id").alias("seq")), log, 1)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        final = updates.final_updates(spark, log, "seq bigint").select("seq", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(row.seq for row in final) == list(range(4010))
+    assert max(Counter(row.task for row in final).values()) < 3000
+
+
 def txn_rows():
     rng = random.Random(3)
     rows = []
