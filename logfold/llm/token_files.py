@@ -47,27 +47,38 @@ MARKS = ".,"
 class Encoder:
     """Token ids of texts; each distinct piece between spaces is encoded once.
 
+    About ``most_pieces`` are remembered. Those not met for longest are forgotten first, so
+    common words are never encoded again.
+
     No token of the tokenizer may reach across a space or line feed, or from a letter into a
     full stop or comma after it.
     """
 
-    def __init__(self, tokenizer: str, most_pieces: int = 1_000_000):
-        self.tokenizer, self.most_pieces, self.known = Tokenizer.from_str(tokenizer), most_pieces, {}
+    def __init__(self, tokenizer: str, most_pieces: int = 800_000):
+        self.tokenizer, self.most_pieces = Tokenizer.from_str(tokenizer), most_pieces
+        self.known, self.older = {}, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit little-endian integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > self.most_pieces:
-            self.known = {}
-        new = set().union(*split).difference(self.known)
+        if len(self.known) > self.most_pieces // 2:
+            self.known, self.older = {}, self.known
+        new = self._unknown(set().union(*split))
         # Most words at the end of a sentence or clause are known without the mark.
         marked = [piece for piece in new if piece[-1:] in MARKS and piece[-2:-1].lower().isalpha()]
-        new = list(new.difference(marked).union(MARKS, (piece[:-1] for piece in marked)).difference(self.known))
+        new = list(self._unknown(new.difference(marked).union(MARKS, (piece[:-1] for piece in marked))))
         for at in range(0, len(new), TOGETHER):
             self._learn(new[at : at + TOGETHER])
         self.known.update((piece, self.known[piece[:-1]] + self.known[piece[-1]]) for piece in marked)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
+    def _unknown(self, pieces: set[str]) -> set[str]:
+        """The new ones of ``pieces``; those met long ago are taken over."""
+        pieces = pieces.difference(self.known)
+        met = self.older.keys() & pieces
+        self.known.update((piece, self.older[piece]) for piece in met)
+        return pieces - met
+
     def _learn(self, pieces: list[str]) -> None:
         found = self.tokenizer.encode(" ".join(pieces), add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()

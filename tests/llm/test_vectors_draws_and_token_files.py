@@ -148,3 +148,16 @@ def test_token_files_of_few_rows_and_of_none(spark, scratch, tokenizer_file):
     found = token_files.read_token_files(spark, f"{scratch}/three").collect()
     assert [row.doc_id for row in sorted(found, key=lambda row: row.start)] == [None, "x", "x"]
     assert token_files.read_token_files(spark, f"{scratch}/none").collect() == []
+
+
+def test_encoder_remembers_common_words_and_forgets_rare_ones(tokenizer_file, monkeypatch):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read(), most_pieces=40)
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (learned.extend(pieces), learn(pieces)))
+    for n in range(100):
+        text = f"common words, rare{n} other{n}."
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want
+        assert len(encoder.known) + len(encoder.older) < 60
+    assert learned.count("common") == learned.count("words") == 1
