@@ -20,10 +20,11 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from logfold.llm.tables import documents, hash_share
 from logfold.operators.ordered import plan_buckets, running_folds
@@ -40,7 +41,7 @@ DICTIONARY_BYTES = 64 << 10
 TASK_BYTES = 128 << 20
 # Pieces of text encoded in one call, and documents in one go.
 TOGETHER = 1000
-GROUP = 16
+GROUP = 512
 MARKS = ".,"
 
 
@@ -57,20 +58,48 @@ class Encoder:
     def __init__(self, tokenizer: str, most_pieces: int = 800_000):
         self.tokenizer, self.most_pieces = Tokenizer.from_str(tokenizer), most_pieces
         self.known, self.older = {}, {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as unsigned 32-bit little-endian integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        # Where small letters stay as they are, words of them alone go straight to the model.
+        cut = self.tokenizer.pre_tokenizer
+        self.letters = self.tokenizer
+        if self.lowers and cut is not None and cut.pre_tokenize_str("ab cd") == [("ab", (0, 2)), ("cd", (3, 5))]:
+            self.letters = Tokenizer(self.tokenizer.model)
+            self.letters.pre_tokenizer = pre_tokenizers.Split(" ", "removed")
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit little-endian integers.
+
+        Arrow splits the texts and puts the ids together, so Python meets a piece once, not
+        at each of its places.
+        """
+        texts = pa.array(texts, pa.string()) if isinstance(texts, list) else texts
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        places = split.flatten().dictionary_encode()
+        pieces = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._meet(pieces)
+        ids = pa.array([self.known[piece] for piece in pieces], pa.large_binary()).take(places.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(ids)))[split.offsets].tolist()
+        content = memoryview(ids.buffers()[2] or b"")
+        return [bytes(content[a:b]) for a, b in zip(ends, ends[1:])]
+
+    def _meet(self, pieces: list[str]) -> None:
+        """See to it that the ids of all ``pieces`` are known."""
         if len(self.known) > self.most_pieces // 2:
             self.known, self.older = {}, self.known
-        new = self._unknown(set().union(*split))
+        new = self._unknown(set(pieces))
         # Most words at the end of a sentence or clause are known without the mark.
         marked = [piece for piece in new if piece[-1:] in MARKS and piece[-2:-1].lower().isalpha()]
-        new = list(self._unknown(new.difference(marked).union(MARKS, (piece[:-1] for piece in marked))))
-        for at in range(0, len(new), TOGETHER):
-            self._learn(new[at : at + TOGETHER])
+        new = self._unknown(new.difference(marked).union(MARKS, (piece[:-1] for piece in marked)))
+        # So are most capitalised words, where the tokenizer ignores capitals.
+        cased = [piece for piece in new if self.lowers and piece.isascii() and piece.isalpha() and not piece.islower()]
+        new = self._unknown(new.difference(cased).union(piece.lower() for piece in cased))
+        small = [piece for piece in new if _small_letters(piece)]
+        for part in (small, list(new.difference(small))):
+            for at in range(0, len(part), TOGETHER):
+                self._learn(part[at : at + TOGETHER])
+        self.known.update((piece, self.known[piece.lower()]) for piece in cased)
         self.known.update((piece, self.known[piece[:-1]] + self.known[piece[-1]]) for piece in marked)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def _unknown(self, pieces: set[str]) -> set[str]:
         """The new ones of ``pieces``; those met long ago are taken over."""
@@ -80,13 +109,18 @@ class Encoder:
         return pieces - met
 
     def _learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode(" ".join(pieces), add_special_tokens=False)
+        tokenizer = self.letters if _small_letters("".join(pieces)) else self.tokenizer
+        found = tokenizer.encode(" ".join(pieces), add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
         starts = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
         cuts = (4 * np.searchsorted([start for start, _ in found.offsets], starts)).tolist()
         self.known.update((piece, ids[a:b]) for piece, a, b in zip(pieces, cuts, cuts[1:]))
 
 
+def _small_letters(text: str) -> bool:
+    return text.isascii() and text.isalpha() and text.islower()
+
+
 @contextmanager
 def text_batches(spark: SparkSession, most_bytes: str) -> Iterator[None]:
     """Hand rows to Python in batches of at most so many bytes, to leave its memory to known pieces."""
@@ -148,7 +182,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             arrow = batch.column(0).type
             for at in range(0, batch.num_rows, GROUP):
                 part = batch.slice(at, GROUP)
-                texts = encoder.encode([text or "" for text in part.column(1).to_pylist()])
+                texts = encoder.encode(part.column(1).fill_null(""))
                 for doc_id, ids in zip(part.column(0).to_pylist(), texts):
                     frame = compressor.compress(ids + end)
                     rows.append((doc_id, len(ids) // 4 + 1, frame))
@@ -173,7 +207,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         # Task and place in the task: ascending as the documents are.
         .withColumn("block", F.monotonically_increasing_id())
     )
-    with text_batches(spark, "8m"):
+    with text_batches(spark, "4m"):
         packed.write.parquet(f"{path}/blocks")
     spark.createDataFrame([(digest, dictionary)], "sha256 string, content binary").write.parquet(f"{path}/dictionary")
     blocks = spark.read.parquet(f"{path}/blocks").select("block", "first_id", "last_id", "n_tokens")

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from logfold.llm import hard_negatives, resampling, token_files
 from texts import ODD, documents, prose
@@ -161,3 +161,18 @@ def test_encoder_remembers_common_words_and_forgets_rare_ones(tokenizer_file, mo
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want
         assert len(encoder.known) + len(encoder.older) < 60
     assert learned.count("common") == learned.count("words") == 1
+
+
+def test_encoder_learns_a_word_once_for_all_its_capitals(tokenizer_file, monkeypatch):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    text = "Word word, WORD.\nwOrd Élan élan don't İs T̈ ẗ x1 Ab-ab AKIA, <|ENDOFTEXT|>"
+    for normalizer in (tokenizer.normalizer, normalizers.NFC()):
+        tokenizer.normalizer = normalizer
+        encoder = token_files.Encoder(tokenizer.to_str())
+        learned, learn = [], encoder._learn
+        monkeypatch.setattr(encoder, "_learn", lambda pieces: (learned.extend(pieces), learn(pieces)))
+        found = encoder.encode([text, "", text.upper()])
+        want = [tokenizer.encode(t, add_special_tokens=False).ids for t in (text, "", text.upper())]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == want
+        words = sorted(piece for piece in learned if piece.lower() == "word")
+        assert words == (["word"] if encoder.lowers else ["WORD", "Word", "wOrd", "word"])
